@@ -1,0 +1,54 @@
+"""Versioned state tables for streaming jobs.
+
+Each micro-batch writes the rows of the keys it touched to ``<table>/batch=<id>``,
+overwriting only that folder, so a batch that is replayed after a failure rewrites
+the same rows and nothing is counted twice. The current table is, per key, the
+row of the highest batch (a row with ``present = false`` is a deletion). Every
+batch writes work proportional to what it touched, never the whole table.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+class VersionedTable:
+    """A table of per-batch versions under ``path``, keyed by ``keys``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str):
+        self.spark, self.path, self.keys, self.schema = spark, path, list(keys), schema
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
+
+    def versions(self, before: int | None = None) -> DataFrame:
+        """Every version (with its ``batch``), optionally only batches before ``before``."""
+        if not _exists(self.spark, self.path):
+            return self.spark.createDataFrame([], f"{self.schema}, batch bigint")
+        df = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.path).parquet(self.path)
+        return df if before is None else df.where(F.col("batch") < before)
+
+    def latest(self, before: int | None = None) -> DataFrame:
+        """The newest version per key."""
+        w = Window.partitionBy(*self.keys).orderBy(F.col("batch").desc())
+        return (self.versions(before).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+                .drop("_rn"))
+
+
+def run_until_caught_up(stream_df: DataFrame, batch_fn, checkpoint: str, max_files: int | None = None):
+    """Process everything available now with ``foreachBatch`` and stop; progress is kept in ``checkpoint``."""
+    writer = stream_df.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
