@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from .. import RATE_RUB_PER_HOUR
 
-NBSP = " "
-RUBLE = "₽"
+NBSP = "\u00a0"
+RUBLE = "\u20bd"
 
 
 def cost_rub(minutes, rate: int = RATE_RUB_PER_HOUR) -> Column:
