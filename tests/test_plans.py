@@ -1,6 +1,5 @@
 """Plan checks: no Python UDFs (except the entry log replay), no cartesian products, scans pruned."""
 
-
 import pytest
 
 from timebill.plans import queries as q
