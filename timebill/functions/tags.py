@@ -19,9 +19,12 @@ def tag_names(tags) -> Column:
     t = F.col(tags) if isinstance(tags, str) else tags
     # Raw compact text of each element (objects keep their key order).
     texts = F.from_json(t, "array<string>")
-    # The same elements as variants, to tell strings from objects and read typed names.
+    # The same elements as variants, to tell strings from objects and read typed names. Zipping the two
+    # arrays evaluates each parse once per row rather than once per element.
     typed = F.try_variant_get(F.try_parse_json(t), "$", "array<variant>")
-    return F.coalesce(F.transform(texts, lambda text, i: _element_name(text, F.element_at(typed, i + 1))),
+    typed = F.coalesce(typed, F.array_repeat(F.lit(None).cast("variant"), F.size(texts)))
+    pairs = F.arrays_zip(texts.alias("text"), typed.alias("value"))
+    return F.coalesce(F.transform(pairs, lambda p: _element_name(p["text"], p["value"])),
                       F.array().cast("array<string>"))
 
 
@@ -36,11 +39,11 @@ def _element_name(text: Column, element: Column) -> Column:
 
 def tags_label(tags) -> Column:
     """Tag names joined by ', ', or a dash when there are none."""
-    names = tag_names(tags)
-    return F.when(F.size(names) == 0, F.lit("—")).otherwise(F.array_join(names, ", "))
+    names = F.coalesce(F.nullif(tag_names(tags), F.array().cast("array<string>")), F.array(F.lit("—")))
+    return F.array_join(names, ", ")
 
 
 def group_tags(tags) -> Column:
     """Tag names for grouping: the names, or ['No Tags'] for a line without tags."""
     names = tag_names(tags)
-    return F.when(F.size(names) == 0, F.array(F.lit(NO_TAGS))).otherwise(names)
+    return F.coalesce(F.nullif(names, F.array().cast("array<string>")), F.array(F.lit(NO_TAGS)))

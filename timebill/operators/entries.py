@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import date_label, entry_time_label, leading_int, total_label, trim_unicode
+from .ordering import rank_within
 
 SUMMARY_COLUMNS = ["card_id", "entries_count", "total_hours", "total_minutes", "total_minutes_all",
                    "last_entry_date"]
@@ -64,10 +65,15 @@ def card_entry_totals(entries: DataFrame) -> DataFrame:
 
 
 def time_entry_history(entries: DataFrame) -> DataFrame:
-    """Each card's entries, newest work date first (ties by id), with time and date labels."""
-    w = Window.partitionBy("card_id").orderBy(F.col("date").desc(), F.col("id").asc())
-    return entries.select(
-        "id", "card_id", F.row_number().over(w).alias("rank"), "hours", "minutes",
+    """Each card's entries, newest work date first (ties by id), with time and date labels.
+
+    Ranked with ``rank_within``, so a card holding a large share of all entries is
+    spread over several tasks rather than sorted in one.
+    """
+    ranked = rank_within(entries.select("id", "card_id", "hours", "minutes", "date", "description"), "card_id",
+                         [F.col("date").desc(), F.col("id").asc()])
+    return ranked.select(
+        "id", "card_id", "rank", "hours", "minutes",
         entry_time_label("hours", "minutes").alias("time_label"),
         date_label("date").alias("date_label"), "description",
     )
@@ -183,8 +189,11 @@ def update_time_entries(entries: DataFrame, changes: DataFrame) -> tuple[DataFra
     stamps updated_at with its changed_at even when no value changes.
     """
     patches = distinct_changes(changes).where(F.col("op") == "update")
-    first = Window.partitionBy("id").orderBy("seq")
-    ranked = patches.withColumn("_n", F.row_number().over(first))
+    # The first patch per id by aggregation (combined map-side), so an id with many patches is no hot task.
+    firsts = patches.groupBy(F.col("id").alias("_fid")).agg(F.min("seq").alias("_first_seq"))
+    ranked = (patches.join(firsts, patches["id"] == firsts["_fid"])
+              .withColumn("_n", F.when(F.col("seq") == F.col("_first_seq"), 1).otherwise(2))
+              .drop("_fid", "_first_seq"))
     cur = entries.select(*[F.col(c).alias(f"_o_{c}") for c in ENTRY_COLUMNS])
     joined = ranked.join(cur, ranked["id"] == cur["_o_id"], "left")
     merged = {c: F.coalesce(F.col(c), F.col(f"_o_{c}")) for c in ("hours", "minutes", "description", "date")}

@@ -23,3 +23,50 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     ranked = local.join(F.broadcast(offsets), "_part")
     return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
         "_part", "_local", "_offset")
+
+
+def _range_parted(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+    """Rows range-partitioned by (key, order), tagged with their partition.
+
+    Range bounds may fall inside one key, so a key holding a large share of all rows
+    is spread over several partitions instead of landing in one task.
+    """
+    return df.repartitionByRange(F.col(key), *order).withColumn("_part", F.spark_partition_id())
+
+
+def rank_within(df: DataFrame, key: str, order: list[Column], name: str = "rank") -> DataFrame:
+    """Add a 1-based row number within each ``key`` under ``order`` (a total order within the key).
+
+    Equivalent to ``row_number() OVER (PARTITION BY key ORDER BY order)`` without
+    sending all rows of a key to one task: rows are numbered inside each range
+    partition, then offset by the key's row counts in earlier partitions.
+    """
+    parted = _range_parted(df, key, order)
+    local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(*order)))
+    counts = parted.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", key, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    ranked = local.join(offsets, ["_part", key])
+    return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_part", "_local", "_offset")
+
+
+def previous_within(df: DataFrame, key: str, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``lag(value) OVER (PARTITION BY key ORDER BY order)`` as ``name``, plus ``_first`` (no earlier row).
+
+    Like ``rank_within``, a hot key is spread over range partitions; the first row of
+    a key in a partition takes the last value of that key in the nearest earlier partition.
+    """
+    parted = _range_parted(df, key, order)
+    w = Window.partitionBy("_part", key).orderBy(*order)
+    local = (parted.withColumn("_lag", F.lag(value).over(w))
+             .withColumn("_head", F.row_number().over(w) == 1))
+    last = parted.groupBy("_part", key).agg(
+        F.max_by(F.col(value), F.struct(*order)).alias("_last"))
+    before = Window.partitionBy(key).orderBy("_part")
+    bounds = last.select("_part", key, F.lag("_last").over(before).alias("_carry"),
+                         (F.row_number().over(before) == 1).alias("_first_part"))
+    joined = local.join(bounds, ["_part", key])
+    return (joined.withColumn(name, F.when(F.col("_head"), F.col("_carry")).otherwise(F.col("_lag")))
+            .withColumn("_first", F.col("_head") & F.col("_first_part"))
+            .drop("_part", "_lag", "_head", "_carry", "_first_part"))

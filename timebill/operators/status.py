@@ -8,10 +8,11 @@ the greatest seq among all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .invoices import STATUSES
+from .ordering import previous_within
 
 
 def judged_changes(changes: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -69,10 +70,10 @@ def preview_status_changes(changes: DataFrame, invoices: DataFrame) -> DataFrame
     """For each accepted change in seq order: the status before it and what it would do to the cards."""
     acc = accepted_changes(changes, invoices)
     stored = invoices.select(F.col("id").alias("invoice_id"), F.col("status").alias("_stored"))
-    w = Window.partitionBy("invoice_id").orderBy("seq")
-    prev = F.lag("status").over(w)
-    first = F.row_number().over(w) == 1
-    j = acc.join(stored, "invoice_id").withColumn("old_status", F.when(first, F.col("_stored")).otherwise(prev))
+    # The previous accepted change of the same invoice, without sending a busy invoice to one task.
+    prev = previous_within(acc, "invoice_id", [F.col("seq")], "status", "_prev")
+    j = prev.join(stored, "invoice_id").withColumn(
+        "old_status", F.when(F.col("_first"), F.col("_stored")).otherwise(F.col("_prev")))
     old, new = F.col("old_status"), F.col("status")
     action = (F.when(old.eqNullSafe(new), F.lit("noop")).when(new == "paid", F.lit("archive"))
               .when(old.eqNullSafe(F.lit("paid")), F.lit("unarchive")).otherwise(F.lit("status_only")))
