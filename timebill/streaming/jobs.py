@@ -20,12 +20,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import entries as entry_ops
+from ..functions import total_label
 from ..operators import cards as card_ops
+from ..operators import entries as entry_ops
 from ..operators import status as status_ops
 from ..operators.entry_log import replay_touched
 from ..sources.schemas import ENTRY_CHANGES, ENTRY_SUBMISSIONS, STATUS_CHANGES
-from .state import VersionedTable
+from .state import VersionedTable, path_exists
 
 ENTRY_SCHEMA = ("id string, card_id bigint, hours int, minutes int, description string, date date, "
                 "created_at timestamp, updated_at timestamp")
@@ -39,38 +40,92 @@ def _ddl(struct) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in struct.fields)
 
 
+CELL_SCHEMA = ("card_id bigint, date date, n bigint, hours bigint, minutes bigint, total bigint")
+ENTRY_COLS = [c.split(" ")[0] for c in ENTRY_SCHEMA.split(", ")]
+SUMMARY_COLS = [c.split(" ")[0] for c in SUMMARY_SCHEMA.split(", ")]
+BOARD_COLS = [c.split(" ")[0] for c in BOARD_SCHEMA.split(", ")]
+
+
+def _cells(entries: DataFrame, sign: int = 1) -> DataFrame:
+    """Per (card, work date): entry count and sums, signed so old rows can be subtracted."""
+    s = F.lit(sign)
+    return entries.groupBy("card_id", "date").agg(
+        (F.count(F.lit(1)) * s).alias("n"), (F.sum(F.col("hours").cast("bigint")) * s).alias("hours"),
+        (F.sum(F.col("minutes").cast("bigint")) * s).alias("minutes"),
+        (F.sum(entry_ops.entry_minutes()) * s).alias("total"))
+
+
+def _summary_from_cells(cells: DataFrame) -> DataFrame:
+    live = cells.where(F.col("n") > 0)
+    return live.groupBy("card_id").agg(
+        F.sum("n").cast("bigint").alias("entries_count"), F.sum("hours").cast("bigint").alias("total_hours"),
+        F.sum("minutes").cast("bigint").alias("total_minutes"),
+        F.sum("total").cast("bigint").alias("total_minutes_all"), F.max("date").alias("last_entry_date"))
+
+
 class EntryChangeStream:
-    """Keeps entries, per-card summaries and (with ``cards``) per-board totals current under the write log."""
+    """Keeps entries, per-card summaries and (with ``cards``) per-board totals current under the write log.
+
+    Summaries are maintained through per-(card, work date) cells: a batch turns the
+    old and new rows of the entries it touched into signed cell deltas, so a card
+    with very many entries costs one cell per work date, not one row per entry, and
+    the latest work date stays exact when entries are deleted. Board totals move by
+    the summed logged-minute deltas of their visible cards.
+    """
 
     def __init__(self, spark: SparkSession, base_entries: DataFrame, state_dir: str, cards: DataFrame | None = None):
         self.spark, self.base, self.cards = spark, base_entries, cards
+        self.state_dir = state_dir
         self.log = VersionedTable(spark, os.path.join(state_dir, "log"), ["seq"], _ddl(ENTRY_CHANGES))
         self.entries = VersionedTable(spark, os.path.join(state_dir, "entries"), ["id"],
                                       ENTRY_SCHEMA + ", present boolean")
+        self.cells = VersionedTable(spark, os.path.join(state_dir, "cells"), ["card_id", "date"], CELL_SCHEMA)
         self.summary = VersionedTable(spark, os.path.join(state_dir, "summary"), ["card_id"],
                                       SUMMARY_SCHEMA + ", present boolean")
         self.boards = VersionedTable(spark, os.path.join(state_dir, "boards"), ["board_id"],
                                      BOARD_SCHEMA + ", present boolean")
+        self._initialise()
+
+    def _init_path(self, name: str) -> str:
+        return os.path.join(self.state_dir, "initial", name)
+
+    def _initialise(self) -> None:
+        """Write the starting cells, summaries and board totals once; a restart finds them in place."""
+        if not path_exists(self.spark, self._init_path("cells")):
+            _cells(self.base).write.mode("overwrite").parquet(self._init_path("cells"))
+        self.base_cells = self.spark.read.schema(CELL_SCHEMA).parquet(self._init_path("cells"))
+        if not path_exists(self.spark, self._init_path("summary")):
+            _summary_from_cells(self.base_cells).write.mode("overwrite").parquet(self._init_path("summary"))
+        self.base_summary = self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._init_path("summary"))
+        if self.cards is not None:
+            if not path_exists(self.spark, self._init_path("boards")):
+                vis = card_ops.visible_cards(self.cards, ["board_id", "time_spent_sum"])
+                timed = vis.join(self.base_summary.select(F.col("card_id").alias("id"), "total_minutes_all"), "id",
+                                 "left").select("board_id", F.coalesce("time_spent_sum", F.lit(0)).alias("s"),
+                                                F.coalesce("total_minutes_all", F.lit(0)).alias("k"))
+                totals = timed.groupBy("board_id").agg(F.sum("s").cast("bigint").alias("source_minutes"),
+                                                       F.sum("k").cast("bigint").alias("tracked_minutes"))
+                _board_row(totals).write.mode("overwrite").parquet(self._init_path("boards"))
+            self.base_boards = self.spark.read.schema(BOARD_SCHEMA).parquet(self._init_path("boards"))
 
     # Current views ------------------------------------------------------------------------
-    def current_entries(self, before: int | None = None) -> DataFrame:
-        latest = self.entries.latest(before)
-        cols = [c.split(" ")[0] for c in ENTRY_SCHEMA.split(", ")]
-        untouched = self.base.join(latest.select("id"), "id", "left_anti").select(*cols)
+    @staticmethod
+    def _overlay(base: DataFrame, latest: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+        untouched = base.join(latest.select(*keys), keys, "left_anti").select(*cols)
         return untouched.unionByName(latest.where(F.col("present")).select(*cols))
 
+    def current_entries(self, before: int | None = None) -> DataFrame:
+        return self._overlay(self.base, self.entries.latest(before), ["id"], ENTRY_COLS)
+
+    def current_cells(self, before: int | None = None) -> DataFrame:
+        latest = self.cells.latest(before).withColumn("present", F.lit(True))
+        return self._overlay(self.base_cells, latest, ["card_id", "date"], CELL_SCHEMA_COLS)
+
     def current_summary(self) -> DataFrame:
-        latest = self.summary.latest()
-        cols = [c.split(" ")[0] for c in SUMMARY_SCHEMA.split(", ")]
-        base = entry_ops.time_tracking_summary(self.base).join(latest.select("card_id"), "card_id", "left_anti")
-        return base.select(*cols).unionByName(latest.where(F.col("present")).select(*cols))
-
-    def current_board_totals(self) -> DataFrame:
-        latest = self.boards.latest()
-        cols = [c.split(" ")[0] for c in BOARD_SCHEMA.split(", ")]
-        base = card_ops.board_time_totals(self.cards, self.base).join(latest.select("board_id"), "board_id",
-                                                                       "left_anti")
-        return base.select(*cols).unionByName(latest.where(F.col("present")).select(*cols))
+        return self._overlay(self.base_summary, self.summary.latest(), ["card_id"], SUMMARY_COLS)
+
+    def current_board_totals(self, before: int | None = None) -> DataFrame:
+        return self._overlay(self.base_boards, self.boards.latest(before), ["board_id"], BOARD_COLS)
 
     # One micro-batch --------------------------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -82,28 +137,53 @@ class EntryChangeStream:
         if touched.isEmpty():
             return
         history = logged.join(touched, "id", "left_semi").drop("batch")
-        before = self.current_entries(before=batch_id).join(touched, "id", "left_semi")
-        final = replay_touched(self.base, history).where(F.col("kind") == "row")
-        cols = [c.split(" ")[0] for c in ENTRY_SCHEMA.split(", ")]
-        versions = touched.join(final.select(*cols), "id", "left").withColumn(
-            "present", F.col("card_id").isNotNull())
+        old_rows = self.current_entries(before=batch_id).join(touched, "id", "left_semi")
+        final = replay_touched(self.base, history).where(F.col("kind") == "row").select(*ENTRY_COLS)
+        versions = touched.join(final, "id", "left").withColumn("present", F.col("card_id").isNotNull())
         self.entries.write(versions, batch_id)
-        written = self.entries.versions().where(F.col("batch") == batch_id)
-        affected = (before.select("card_id").unionByName(written.where(F.col("present")).select("card_id"))
-                    .distinct())
-        current = self.current_entries()
-        sums = entry_ops.time_tracking_summary(current.join(affected, "card_id", "left_semi"))
+        new_rows = self.entries.versions().where((F.col("batch") == batch_id) & F.col("present")).select(*ENTRY_COLS)
+
+        delta = (_cells(new_rows).unionByName(_cells(old_rows, -1))
+                 .groupBy("card_id", "date").agg(*[F.sum(c).alias(c) for c in ("n", "hours", "minutes", "total")])
+                 .where((F.col("n") != 0) | (F.col("total") != 0) | (F.col("hours") != 0) | (F.col("minutes") != 0)))
+        delta = self._stage(delta, batch_id, "cell_delta")
+        keys = delta.select("card_id", "date")
+        before_cells = self.current_cells(before=batch_id).join(keys, ["card_id", "date"], "left_semi")
+        cells = (before_cells.unionByName(delta).groupBy("card_id", "date")
+                 .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n", "hours", "minutes", "total")]))
+        self.cells.write(cells, batch_id)
+
+        affected = delta.select("card_id").distinct()
+        card_cells = self.current_cells().join(affected, "card_id", "left_semi")
+        sums = _summary_from_cells(card_cells)
         self.summary.write(affected.join(sums, "card_id", "left").withColumn(
             "present", F.col("entries_count").isNotNull()), batch_id)
+
         if self.cards is not None:
-            vis = card_ops.visible_cards(self.cards, ["board_id", "time_spent_sum"])
-            boards = vis.join(affected.withColumnRenamed("card_id", "id"), "id", "left_semi").select(
-                "board_id").distinct()
-            vis_b = vis.join(boards, "board_id", "left_semi")
-            totals = card_ops.sum_card_time(
-                card_ops.with_card_time(vis_b, current.join(vis_b.select(F.col("id").alias("card_id")),
-                                                            "card_id", "left_semi")), ["board_id"])
-            self.boards.write(totals.withColumn("present", F.lit(True)), batch_id)
+            vis = card_ops.visible_cards(self.cards, ["board_id"]).withColumnRenamed("id", "card_id")
+            moved = (delta.groupBy("card_id").agg(F.sum("total").alias("_d")).join(vis, "card_id")
+                     .groupBy("board_id").agg(F.sum("_d").alias("_d")))
+            old = self.current_board_totals(before=batch_id).join(moved, "board_id")
+            totals = old.select("board_id", "source_minutes",
+                                (F.col("tracked_minutes") + F.col("_d")).cast("bigint").alias("tracked_minutes"))
+            self.boards.write(_board_row(totals).withColumn("present", F.lit(True)), batch_id)
+
+    def _stage(self, df: DataFrame, batch_id: int, name: str) -> DataFrame:
+        path = os.path.join(self.state_dir, "staging", name, f"batch={batch_id}")
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+
+CELL_SCHEMA_COLS = [c.split(" ")[0] for c in CELL_SCHEMA.split(", ")]
+
+
+def _board_row(totals: DataFrame) -> DataFrame:
+    """Board totals with total, label and both-sources flag from source and tracked minutes."""
+    total = (F.col("source_minutes") + F.col("tracked_minutes")).cast("bigint")
+    return totals.select(
+        "board_id", "source_minutes", "tracked_minutes", total.alias("total_minutes"),
+        total_label(total).alias("total_label"),
+        ((F.col("source_minutes") > 0) & (F.col("tracked_minutes") > 0)).alias("both_sources"))
 
 
 class StatusChangeStream:

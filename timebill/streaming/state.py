@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
@@ -32,7 +32,7 @@ class VersionedTable:
 
     def versions(self, before: int | None = None) -> DataFrame:
         """Every version (with its ``batch``), optionally only batches before ``before``."""
-        if not _exists(self.spark, self.path):
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], f"{self.schema}, batch bigint")
         df = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.path).parquet(self.path)
         return df if before is None else df.where(F.col("batch") < before)
