@@ -70,3 +70,10 @@ def test_shared_card_follows_latest_change(spark):
                       4: (False, "bad_status", 0)}
     preview = {r["seq"]: (r["old_status"], r["action"]) for r in status_ops.preview_status_changes(changes, inv).collect()}
     assert preview == {1: ("draft", "archive"), 2: ("draft", "status_only")}
+
+
+def test_invoice_with_cards_nests_lines(spark):
+    inv = invoices_df(spark, [("A", "draft", TS, 6, 2), ("E", "draft", TS, 90, 2)])
+    lines = lines_df(spark, [("A", 9, 3, "[]"), ("A", 2, 3, "[]")])
+    got = {r["id"]: [c["card_id"] for c in r["cards"]] for r in inv_ops.invoice_with_cards(inv, lines).collect()}
+    assert got == {"A": [2, 9], "E": []}

@@ -141,6 +141,20 @@ def invoice_summary(invoices: DataFrame, lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("line_time_spent"), F.lit(0)).cast("bigint").alias("total_time_spent"))
 
 
+def invoice_with_cards(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each header with its lines nested as an array ordered by card id; an invoice without lines gets [].
+
+    One invoice's lines live in one row, so this suits per-invoice delivery; the flat
+    line tables remain the main output for whole-table work.
+    """
+    cols = [c for c in LINE_COLUMNS if c != "invoice_id"]
+    nested = lines.groupBy(F.col("invoice_id").alias("_iid")).agg(
+        F.array_sort(F.collect_list(F.struct(*cols))).alias("cards"))
+    empty = F.array().cast(nested.schema["cards"].dataType)
+    j = invoices.join(nested, invoices["id"] == nested["_iid"], "left")
+    return j.select(*HEADER_COLUMNS, F.coalesce(F.col("cards"), empty).alias("cards"))
+
+
 def invoice_amount(invoices: DataFrame, lines: DataFrame, rate: int = RATE_RUB_PER_HOUR) -> DataFrame:
     """Per invoice: billed minutes from its lines and the amount, rounded once per invoice."""
     t = line_totals(lines)

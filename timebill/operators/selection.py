@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .cards import billable_cards, latest_cards, sum_card_time, with_card_time
+from .cards import billable_cards, latest_cards, with_card_time
 
 
 def distinct_selection(selection: DataFrame) -> DataFrame:

@@ -254,6 +254,11 @@ def invoice_summary(spark: SparkSession, base: str) -> DataFrame:
     return inv_ops.invoice_summary(t.invoices, t.invoice_cards)
 
 
+def invoice_with_cards(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return inv_ops.invoice_with_cards(t.invoices, t.invoice_cards)
+
+
 def invoice_amount(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return inv_ops.invoice_amount(t.invoices, t.invoice_cards)

@@ -1,6 +1,6 @@
 """Declared schemas, readers and writers."""
 
 from . import schemas
-from .tables import Tables, read_json_table, read_table, table_path, write_table
+from .tables import Tables, read_json_table, read_table, table_path, write_json_table, write_table
 
-__all__ = ["schemas", "Tables", "read_json_table", "read_table", "table_path", "write_table"]
+__all__ = ["schemas", "Tables", "read_json_table", "read_table", "table_path", "write_json_table", "write_table"]

@@ -25,6 +25,10 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
+# ISO-8601 timestamps with microseconds and offset, as the JSON exports carry them.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+
+
 def read_json_table(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
     """Read a JSON export of a table with its declared schema.
 
@@ -32,7 +36,12 @@ def read_json_table(spark: SparkSession, path: str, name: str, multi_line: bool
     fields such as tags stay text, because their elements mix objects and strings.
     """
     return (spark.read.schema(schemas.TABLES[name]).option("multiLine", multi_line)
-            .option("mode", "PERMISSIVE").json(path))
+            .option("mode", "PERMISSIVE").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path))
+
+
+def write_json_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a table as JSON lines, keeping microseconds in timestamps."""
+    df.write.mode(mode).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
