@@ -5,38 +5,50 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import utc_timestamp
 from ..sources.schemas import REQUIRED, TABLES
 from .invoices import STATUSES
 
-VIOLATION_COLUMNS = ["table_name", "row_id", "rule", "column_name"]
+def _row_rules(df: DataFrame, table: str, rules: list[tuple[str, str | None, Column]]) -> DataFrame:
+    """Every (rule, column) whose condition holds on a row, from a single scan of the table."""
+    hits = F.array_compact(F.array(*[
+        F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column).cast("string").alias("column_name")))
+        for rule, column, cond in rules]))
+    return df.select(F.col("id").cast("string").alias("row_id"), F.explode(hits).alias("_v")).select(
+        F.lit(table).alias("table_name"), "row_id", "_v.rule", "_v.column_name")
 
 
-def _violations(df: DataFrame, table: str, rule: str, column: str | None = None) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.col("id").cast("string").alias("row_id"),
-                     F.lit(rule).alias("rule"), F.lit(column).cast("string").alias("column_name"))
+def _duplicates(df: DataFrame, table: str) -> DataFrame:
+    dup = df.where(F.col("id").isNotNull()).groupBy("id").count().where(F.col("count") > 1)
+    return dup.select(F.lit(table).alias("table_name"), F.col("id").cast("string").alias("row_id"),
+                      F.lit("duplicate_id").alias("rule"), F.lit(None).cast("string").alias("column_name"))
 
 
 def constraint_violations(invoices: DataFrame, lines: DataFrame, entries: DataFrame) -> DataFrame:
-    """Every row of the billing tables that breaks a key, required column, check or reference."""
-    tables = {"invoices": invoices, "invoice_cards": lines, "time_entries": entries}
-    parts = []
-    for name, df in tables.items():
-        dup = df.where(F.col("id").isNotNull()).groupBy("id").count().where(F.col("count") > 1)
-        parts.append(_violations(dup, name, "duplicate_id"))
-        for column in REQUIRED[name]:
-            parts.append(_violations(df.where(F.col(column).isNull()), name, "required_null", column))
-    parts.append(_violations(invoices.where(F.col("status").isNotNull() & ~F.col("status").isin(list(STATUSES))),
-                             "invoices", "bad_status"))
+    """Every row of the billing tables that breaks a key, required column, check or reference.
+
+    Row-level rules are evaluated together in one pass per table; duplicate keys
+    need one aggregation per table and orphan lines one anti join.
+    """
+    def required(name):
+        return [("required_null", c, F.col(c).isNull()) for c in REQUIRED[name]]
+
+    h, m, st = F.col("hours"), F.col("minutes"), F.col("status")
+    parts = [
+        _row_rules(invoices, "invoices", required("invoices") + [
+            ("bad_status", None, st.isNotNull() & ~st.isin(list(STATUSES)))]),
+        _row_rules(lines, "invoice_cards", required("invoice_cards")),
+        _row_rules(entries, "time_entries", required("time_entries") + [
+            ("bad_hours", None, (h < 0) | (h > 23)), ("bad_minutes", None, (m < 0) | (m > 59)),
+            ("zero_time", None, (h == 0) & (m == 0))]),
+        _duplicates(invoices, "invoices"), _duplicates(lines, "invoice_cards"), _duplicates(entries, "time_entries"),
+    ]
     orphans = lines.join(invoices.select(F.col("id").alias("invoice_id")), "invoice_id", "left_anti")
-    parts.append(_violations(orphans, "invoice_cards", "orphan_line"))
-    h, m = F.col("hours"), F.col("minutes")
-    parts.append(_violations(entries.where((h < 0) | (h > 23)), "time_entries", "bad_hours"))
-    parts.append(_violations(entries.where((m < 0) | (m > 59)), "time_entries", "bad_minutes"))
-    parts.append(_violations(entries.where((h == 0) & (m == 0)), "time_entries", "zero_time"))
+    parts.append(orphans.select(F.lit("invoice_cards").alias("table_name"), F.col("id").cast("string").alias("row_id"),
+                                F.lit("orphan_line").alias("rule"), F.lit(None).cast("string").alias("column_name")))
     return reduce(DataFrame.unionByName, parts)
 
 
