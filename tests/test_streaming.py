@@ -46,9 +46,9 @@ def run_in_two_goes(spark, run, base, parts, state, **kw):
     return run(spark, base, incoming, state, max_files=1, **kw)
 
 
-@pytest.fixture(scope="module")
-def base():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def base(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 def test_time_summary_stream_equals_batch(spark, base):
