@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import RATE_RUB_PER_HOUR
 from ..functions import cost_rub, utc_timestamp
-from .cards import billable_cards, with_card_time
+from .cards import billable_cards, on_card_of_board, with_card_time
 from .entries import time_tracking_summary
 from .ordering import global_rank
 
@@ -46,8 +46,8 @@ def request_lines(requests: DataFrame, selection: DataFrame, cards: DataFrame, b
     resolved = resolve_space_board(requests, boards, spaces)
     picked = selection.select("request_id", "card_id").distinct()
     billable = billable_cards(cards, ["board_id", "title", "time_spent_sum", "tags", "created"])
-    cand = (picked.join(resolved.select("request_id", "board_id"), "request_id")
-            .join(billable.withColumnRenamed("id", "card_id"), ["card_id", "board_id"]))
+    cand = on_card_of_board(picked.join(resolved.select("request_id", "board_id"), "request_id"),
+                            billable)
     timed = with_card_time(cand.withColumnRenamed("card_id", "id"), entries)
     return timed.select(
         F.concat(F.col("request_id"), F.lit(":"), F.col("id").cast("string")).alias("id"),

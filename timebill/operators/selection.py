@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .cards import billable_cards, latest_cards, with_card_time
+from .cards import billable_cards, latest_cards, on_card_of_board, with_card_time
 
 
 def distinct_selection(selection: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def request_boards(selection: DataFrame) -> DataFrame:
 def selected_cards(selection: DataFrame, cards: DataFrame, columns=("state", "archived")) -> DataFrame:
     """Selected ids resolved to live cards of the selection row's board; others are dropped."""
     live = (latest_cards(cards, ["board_id", "condition", *columns]).where(F.col("condition") == 1)
-            .select(F.col("id").alias("card_id"), "board_id", *columns))
-    return distinct_selection(selection).join(live, ["card_id", "board_id"]).select(
-        "request_id", "card_id", "board_id", *columns)
+            .select("id", "board_id", *columns))
+    return on_card_of_board(distinct_selection(selection), live).select("request_id", "card_id", "board_id",
+                                                                         *columns)
 
 
 def selection_time_totals(selection: DataFrame, cards: DataFrame, entries: DataFrame) -> DataFrame:
@@ -44,8 +44,7 @@ def selection_coverage(selection: DataFrame, cards: DataFrame) -> DataFrame:
     billable = billable_cards(cards, ["board_id"])
     per_board = billable.groupBy("board_id").agg(F.count(F.lit(1)).alias("billable_count"))
     picked = selection.select("request_id", "card_id").distinct().join(reqs, "request_id")
-    flagged = picked.join(billable.select(F.col("id").alias("card_id"), "board_id", F.lit(True).alias("_b")),
-                          ["card_id", "board_id"], "left")
+    flagged = on_card_of_board(picked, billable.select("id", "board_id", F.lit(True).alias("_b")), "left")
     counts = flagged.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("selected_count"),
         F.count_if(F.col("_b").isNotNull()).alias("selected_billable"))
@@ -66,8 +65,7 @@ def toggle_selection(selection: DataFrame, toggles: DataFrame, cards: DataFrame)
     Order does not matter: a card ends selected when its start membership plus its
     number of flips is odd. One aggregation on (request_id, card_id), combined map-side.
     """
-    billable = billable_cards(cards, ["board_id"]).select(F.col("id").alias("card_id"), "board_id")
-    flips = toggles.join(billable, ["card_id", "board_id"], "left_semi").select(
+    flips = on_card_of_board(toggles, billable_cards(cards, ["board_id"]), "left_semi").select(
         "request_id", "card_id", F.lit(1).alias("_n"))
     start = selection.select("request_id", "card_id").distinct().withColumn("_n", F.lit(1))
     return (start.unionByName(flips).groupBy("request_id", "card_id").agg(F.sum("_n").alias("_n"))
