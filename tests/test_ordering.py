@@ -1,45 +1,43 @@
-"""Distributed ranks and lags equal their single-window versions, also when one key holds most rows."""
+"""Bucketed ranks and lags equal their single-window versions, also when one key holds most rows."""
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from timebill.operators.ordering import global_rank, previous_within, rank_within
+from timebill.operators.ordering import previous_within, rank_within
 
 
 @pytest.fixture()
 def skewed(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    # Key 1 holds three quarters of the rows, so it spans several range partitions.
-    df = spark.range(4000).select(
+    # Key 1 holds three quarters of the rows; v repeats and may be null.
+    return spark.range(4000).select(
         F.when(F.col("id") % 4 != 0, F.lit(1)).otherwise(F.col("id") % 37).cast("bigint").alias("k"),
-        (F.col("id") * 7919 % 4001).alias("v"), F.col("id").alias("u"))
-    yield df
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.col("id") * 7919 % 401).alias("v"),
+        F.col("id").alias("u"))
 
 
-def test_rank_within_matches_window(skewed):
+def pairs(df, *cols):
+    return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+
+
+def test_rank_within_key_matches_window(skewed):
     order = [F.col("v").desc(), F.col("u").asc()]
     want = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
-    got = rank_within(skewed, "k", order)
-    parts = skewed.repartitionByRange(F.col("k"), *order).where("k = 1").select(
-        F.spark_partition_id()).distinct().count()
-    assert parts > 1
-    assert sorted(map(tuple, got.select("u", "rank").collect())) == sorted(
-        map(tuple, want.select("u", "rank").collect()))
+    levels = [[(F.floor(F.col("v") / 50), "desc")], [(F.col("v"), "desc"), (F.floor(F.col("u") / 100), "asc")]]
+    got = rank_within(skewed, ["k"], order, levels)
+    assert pairs(got, "u", "rank") == pairs(want, "u", "rank")
+
+
+def test_global_rank_matches_window(skewed):
+    order = [F.col("v").desc_nulls_first(), F.col("u").asc()]
+    want = skewed.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    levels = [[(F.floor(F.col("v") / 100), "desc_nulls_first")], [(F.col("v"), "desc_nulls_first")]]
+    got = rank_within(skewed, [], order, levels)
+    assert pairs(got, "u", "rank") == pairs(want, "u", "rank")
 
 
 def test_previous_within_matches_lag(skewed):
     w = Window.partitionBy("k").orderBy("u")
     want = skewed.withColumn("p", F.lag("v").over(w)).withColumn("f", F.row_number().over(w) == 1)
-    got = previous_within(skewed, "k", [F.col("u")], "v", "p").withColumnRenamed("_first", "f")
-    assert sorted(map(tuple, got.select("u", "p", "f").collect())) == sorted(
-        map(tuple, want.select("u", "p", "f").collect()))
-
-
-def test_global_rank_matches_window(skewed):
-    order = [F.col("v").asc(), F.col("u").asc()]
-    want = skewed.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    got = global_rank(skewed, order)
-    assert sorted(map(tuple, got.select("u", "rank").collect())) == sorted(
-        map(tuple, want.select("u", "rank").collect()))
+    got = previous_within(skewed, ["k"], "u", "v", "p", F.floor(F.col("u") / 64)).withColumnRenamed("_first", "f")
+    assert pairs(got, "u", "p", "f") == pairs(want, "u", "p", "f")

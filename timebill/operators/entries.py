@@ -67,13 +67,14 @@ def card_entry_totals(entries: DataFrame) -> DataFrame:
 def time_entry_history(entries: DataFrame) -> DataFrame:
     """Each card's entries, newest work date first (ties by id), with time and date labels.
 
-    Ranked with ``rank_within``, so a card holding a large share of all entries is
-    spread over several tasks rather than sorted in one.
+    Ranked within the card through buckets of work date and id prefix, so a card
+    holding a large share of all entries is spread over many small groups.
     """
-    ranked = rank_within(entries.select("id", "card_id", "hours", "minutes", "date", "description"), "card_id",
-                         [F.col("date").desc(), F.col("id").asc()])
+    ranked = rank_within(entries.select("id", "card_id", "hours", "minutes", "date", "description"), ["card_id"],
+                         [F.col("date").desc(), F.col("id").asc()],
+                         [[(F.col("date"), "desc")], [(F.substring("id", 1, 2), "asc")]])
     return ranked.select(
-        "id", "card_id", "rank", "hours", "minutes",
+        "id", "card_id", F.col("rank").cast("int").alias("rank"), "hours", "minutes",
         entry_time_label("hours", "minutes").alias("time_label"),
         date_label("date").alias("date_label"), "description",
     )

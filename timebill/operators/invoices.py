@@ -9,7 +9,7 @@ from .. import RATE_RUB_PER_HOUR
 from ..functions import cost_rub, utc_timestamp
 from .cards import billable_cards, on_card_of_board, with_card_time
 from .entries import time_tracking_summary
-from .ordering import global_rank
+from .ordering import rank_within
 
 STATUSES = ("draft", "sent", "paid")
 HEADER_COLUMNS = ["id", "space_id", "space_title", "board_id", "board_title", "total_time_spent", "total_cards",
@@ -181,8 +181,16 @@ def list_order():
 
 
 def list_invoices(invoices: DataFrame) -> DataFrame:
-    """All invoices with their rank in listing order."""
-    return global_rank(invoices.select("id", "created_at", "status"), list_order()).select(
+    """All invoices with their rank in listing order.
+
+    The global rank is built from day buckets, then (creation time, id prefix)
+    buckets within a day, so no task holds more than one small bucket even when
+    many invoices share a creation time.
+    """
+    created = F.col("created_at")
+    levels = [[(F.date_trunc("day", created), "desc_nulls_first")],
+              [(created, "desc_nulls_first"), (F.substring("id", 1, 2), "asc")]]
+    return rank_within(invoices.select("id", "created_at", "status"), [], list_order(), levels).select(
         "id", "rank", "created_at", "status")
 
 

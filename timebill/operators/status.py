@@ -71,7 +71,7 @@ def preview_status_changes(changes: DataFrame, invoices: DataFrame) -> DataFrame
     acc = accepted_changes(changes, invoices)
     stored = invoices.select(F.col("id").alias("invoice_id"), F.col("status").alias("_stored"))
     # The previous accepted change of the same invoice, without sending a busy invoice to one task.
-    prev = previous_within(acc, "invoice_id", [F.col("seq")], "status", "_prev")
+    prev = previous_within(acc, ["invoice_id"], "seq", "status", "_prev", F.floor(F.col("seq") / F.lit(4096)))
     j = prev.join(stored, "invoice_id").withColumn(
         "old_status", F.when(F.col("_first"), F.col("_stored")).otherwise(F.col("_prev")))
     old, new = F.col("old_status"), F.col("status")
