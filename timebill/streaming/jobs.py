@@ -46,6 +46,20 @@ SUMMARY_COLS = [c.split(" ")[0] for c in SUMMARY_SCHEMA.split(", ")]
 BOARD_COLS = [c.split(" ")[0] for c in BOARD_SCHEMA.split(", ")]
 
 
+# The stream's starting tables are stored in hash buckets, so that a batch reads only the buckets of the
+# keys it touches. Their number follows the session's shuffle parallelism, within these bounds.
+MIN_BUCKETS, MAX_BUCKETS = 1, 1024
+
+
+def _bucket(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _buckets_of(keys: DataFrame, col: str, buckets: int) -> list[int]:
+    """The distinct buckets of ``keys`` (at most ``buckets`` small numbers, so collecting them is bounded)."""
+    return [r[0] for r in keys.select(_bucket(col, buckets).alias("b")).distinct().collect()]
+
+
 def _cells(entries: DataFrame, sign: int = 1) -> DataFrame:
     """Per (card, work date): entry count and sums, signed so old rows can be subtracted."""
     s = F.lit(sign)
@@ -90,10 +104,24 @@ class EntryChangeStream:
         return os.path.join(self.state_dir, "initial", name)
 
     def _initialise(self) -> None:
-        """Write the starting cells, summaries and board totals once; a restart finds them in place."""
+        """Write the starting entries and cells (hash-bucketed by entry id and card id), summaries and board
+        totals once; a restart finds them in place."""
+        if not path_exists(self.spark, self._init_path("buckets")):
+            wanted = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            count = min(MAX_BUCKETS, max(MIN_BUCKETS, wanted))
+            self.spark.createDataFrame([(count,)], "buckets int").write.mode("overwrite").parquet(
+                self._init_path("buckets"))
+        self.buckets = self.spark.read.parquet(self._init_path("buckets")).first()["buckets"]
+        n = self.buckets
+        if not path_exists(self.spark, self._init_path("entries")):
+            (self.base.select(*ENTRY_COLS).withColumn("_bucket", _bucket("id", n)).repartition(n, "_bucket")
+             .write.partitionBy("_bucket").mode("overwrite").parquet(self._init_path("entries")))
+        self.base_indexed = self.spark.read.parquet(self._init_path("entries"))
         if not path_exists(self.spark, self._init_path("cells")):
-            _cells(self.base).write.mode("overwrite").parquet(self._init_path("cells"))
-        self.base_cells = self.spark.read.schema(CELL_SCHEMA).parquet(self._init_path("cells"))
+            (_cells(self.base).withColumn("_bucket", _bucket("card_id", n)).repartition(n, "_bucket")
+             .write.partitionBy("_bucket").mode("overwrite").parquet(self._init_path("cells")))
+        self.cells_indexed = self.spark.read.parquet(self._init_path("cells"))
+        self.base_cells = self.cells_indexed.select(*CELL_SCHEMA_COLS)
         if not path_exists(self.spark, self._init_path("summary")):
             _summary_from_cells(self.base_cells).write.mode("overwrite").parquet(self._init_path("summary"))
         self.base_summary = self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._init_path("summary"))
@@ -127,6 +155,18 @@ class EntryChangeStream:
     def current_board_totals(self, before: int | None = None) -> DataFrame:
         return self._overlay(self.base_boards, self.boards.latest(before), ["board_id"], BOARD_COLS)
 
+    def _base_entries_of(self, ids: DataFrame, buckets: list[int]) -> DataFrame:
+        """Starting rows of the entry ids in ``ids`` (whose buckets are ``buckets``), reading only those buckets."""
+        rows = self.base_indexed.where(F.col("_bucket").isin(buckets))
+        return rows.join(ids, "id", "left_semi").select(*ENTRY_COLS)
+
+    def _cells_of(self, cards: DataFrame, buckets: list[int], before: int | None = None) -> DataFrame:
+        """Current cells of the card ids in ``cards`` (in ``buckets``), reading only those starting buckets."""
+        base = (self.cells_indexed.where(F.col("_bucket").isin(buckets))
+                .join(cards, "card_id", "left_semi").select(*CELL_SCHEMA_COLS))
+        latest = self.cells.latest(before).join(cards, "card_id", "left_semi").withColumn("present", F.lit(True))
+        return self._overlay(base, latest, ["card_id", "date"], CELL_SCHEMA_COLS)
+
     # One micro-batch --------------------------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.log.versions(before=batch_id).select("seq")
@@ -134,11 +174,14 @@ class EntryChangeStream:
         self.log.write(new, batch_id)
         logged = self.log.versions().where(F.col("batch") <= batch_id)
         touched = logged.where(F.col("batch") == batch_id).select("id").distinct()
-        if touched.isEmpty():
+        touched_buckets = _buckets_of(touched, "id", self.buckets)
+        if not touched_buckets:
             return
         history = logged.join(touched, "id", "left_semi").drop("batch")
-        old_rows = self.current_entries(before=batch_id).join(touched, "id", "left_semi")
-        final = replay_touched(self.base, history).where(F.col("kind") == "row").select(*ENTRY_COLS)
+        start_rows = self._base_entries_of(touched, touched_buckets)
+        old_rows = self._overlay(start_rows, self.entries.latest(before=batch_id).join(touched, "id", "left_semi"),
+                                 ["id"], ENTRY_COLS)
+        final = replay_touched(start_rows, history).where(F.col("kind") == "row").select(*ENTRY_COLS)
         versions = touched.join(final, "id", "left").withColumn("present", F.col("card_id").isNotNull())
         self.entries.write(versions, batch_id)
         new_rows = self.entries.versions().where((F.col("batch") == batch_id) & F.col("present")).select(*ENTRY_COLS)
@@ -148,13 +191,15 @@ class EntryChangeStream:
                  .where((F.col("n") != 0) | (F.col("total") != 0) | (F.col("hours") != 0) | (F.col("minutes") != 0)))
         delta = self._stage(delta, batch_id, "cell_delta")
         keys = delta.select("card_id", "date")
-        before_cells = self.current_cells(before=batch_id).join(keys, ["card_id", "date"], "left_semi")
+        affected = delta.select("card_id").distinct()
+        card_buckets = _buckets_of(affected, "card_id", self.buckets)
+        before_cells = self._cells_of(affected, card_buckets, before=batch_id).join(keys, ["card_id", "date"],
+                                                                                    "left_semi")
         cells = (before_cells.unionByName(delta).groupBy("card_id", "date")
                  .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n", "hours", "minutes", "total")]))
         self.cells.write(cells, batch_id)
 
-        affected = delta.select("card_id").distinct()
-        card_cells = self.current_cells().join(affected, "card_id", "left_semi")
+        card_cells = self._cells_of(affected, card_buckets)
         sums = _summary_from_cells(card_cells)
         self.summary.write(affected.join(sums, "card_id", "left").withColumn(
             "present", F.col("entries_count").isNotNull()), batch_id)
