@@ -42,6 +42,22 @@ def test_create_invoices_is_repeatable_and_totals_agree(spark, tables):
         "exists", "unknown_board", "unknown_space", "no_billable_cards"}
 
 
+def test_create_invoices_completes_a_run_that_stopped_after_the_lines(spark, tables):
+    t = tables
+    run = tempfile.mkdtemp(prefix="invoices-resume-")
+    lines_path = os.path.join(run, "invoice_cards")
+    first = jobs.InvoiceStore(os.path.join(run, "invoices-first"), lines_path, t.invoices)
+    args = (spark, t.invoice_requests, t.selection, t.cards, t.boards, t.spaces, t.time_entries)
+    made = jobs.create_invoices(*args, first, "2026-03-01T00:00:00Z", os.path.join(run, "w1"))["rows"].count()
+    # The same lines, but a header table that never got written: as if the first run stopped after the lines.
+    resumed = jobs.InvoiceStore(os.path.join(run, "invoices-resumed"), lines_path, t.invoices)
+    jobs.create_invoices(*args, resumed, "2026-03-01T00:00:00Z", os.path.join(run, "w2"))
+    lines = spark.read.parquet(lines_path)
+    assert lines.count() == made == lines.select("id").distinct().count()
+    headers = spark.read.parquet(resumed.invoices_path)
+    assert inv_ops.invoice_total_mismatches(headers, lines).count() == 0
+
+
 def test_ingest_rerun_appends_nothing(spark, tables):
     t = tables
     run = tempfile.mkdtemp(prefix="ingest-")

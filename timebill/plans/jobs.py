@@ -66,7 +66,10 @@ def create_invoices(spark: SparkSession, requests: DataFrame, selection: DataFra
     rows = inv_ops.create_invoice_rows(requests, selection, cards, boards, spaces, entries, now)
     rows = rows.join(present.withColumnRenamed("id", "invoice_id"), "invoice_id", "left_anti")
     staged = stage(rows, os.path.join(work_dir, "new_invoice_rows"))
-    inv_ops.lines_from_rows(staged).write.mode("append").parquet(store.lines_path)
+    # A run that stopped between the two writes left lines without headers: skip those line ids.
+    written_lines = read_or_empty(spark, store.lines_path, "invoice_cards").select("id")
+    (inv_ops.lines_from_rows(staged).join(written_lines, "id", "left_anti")
+     .write.mode("append").parquet(store.lines_path))
     inv_ops.headers_from_rows(staged).write.mode("append").parquet(store.invoices_path)
     made = staged.select("invoice_id").distinct()
     skipped = present.withColumnRenamed("id", "invoice_id").join(
