@@ -60,6 +60,36 @@ def _buckets_of(keys: DataFrame, col: str, buckets: int) -> list[int]:
     return [r[0] for r in keys.select(_bucket(col, buckets).alias("b")).distinct().collect()]
 
 
+def bucket_count(spark: SparkSession, state_dir: str) -> int:
+    """The bucket count of a state folder: chosen once from the shuffle parallelism, then kept for restarts."""
+    path = os.path.join(state_dir, "initial", "buckets")
+    if not path_exists(spark, path):
+        wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.createDataFrame([(min(MAX_BUCKETS, max(MIN_BUCKETS, wanted)),)], "buckets int").write.mode(
+            "overwrite").parquet(path)
+    return spark.read.parquet(path).first()["buckets"]
+
+
+class BucketedTable:
+    """A starting table written once into hash buckets of ``key``; lookups read only the buckets asked for."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int, source: DataFrame):
+        if not path_exists(spark, path):
+            (source.withColumn("_bucket", _bucket(key, buckets)).repartition(buckets, "_bucket")
+             .write.partitionBy("_bucket").mode("overwrite").parquet(path))
+        self.key, self.buckets = key, buckets
+        self.df = spark.read.parquet(path)
+        self.columns = [c for c in source.columns]
+
+    def all(self) -> DataFrame:
+        return self.df.select(*self.columns)
+
+    def lookup(self, keys: DataFrame, key_buckets: list[int]) -> DataFrame:
+        """Rows whose key is in ``keys``; ``key_buckets`` are those keys' buckets (from ``_buckets_of``)."""
+        return (self.df.where(F.col("_bucket").isin(key_buckets)).join(keys.select(self.key), self.key, "left_semi")
+                .select(*self.columns))
+
+
 def _cells(entries: DataFrame, sign: int = 1) -> DataFrame:
     """Per (card, work date): entry count and sums, signed so old rows can be subtracted."""
     s = F.lit(sign)
@@ -106,22 +136,12 @@ class EntryChangeStream:
     def _initialise(self) -> None:
         """Write the starting entries and cells (hash-bucketed by entry id and card id), summaries and board
         totals once; a restart finds them in place."""
-        if not path_exists(self.spark, self._init_path("buckets")):
-            wanted = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            count = min(MAX_BUCKETS, max(MIN_BUCKETS, wanted))
-            self.spark.createDataFrame([(count,)], "buckets int").write.mode("overwrite").parquet(
-                self._init_path("buckets"))
-        self.buckets = self.spark.read.parquet(self._init_path("buckets")).first()["buckets"]
-        n = self.buckets
-        if not path_exists(self.spark, self._init_path("entries")):
-            (self.base.select(*ENTRY_COLS).withColumn("_bucket", _bucket("id", n)).repartition(n, "_bucket")
-             .write.partitionBy("_bucket").mode("overwrite").parquet(self._init_path("entries")))
-        self.base_indexed = self.spark.read.parquet(self._init_path("entries"))
-        if not path_exists(self.spark, self._init_path("cells")):
-            (_cells(self.base).withColumn("_bucket", _bucket("card_id", n)).repartition(n, "_bucket")
-             .write.partitionBy("_bucket").mode("overwrite").parquet(self._init_path("cells")))
-        self.cells_indexed = self.spark.read.parquet(self._init_path("cells"))
-        self.base_cells = self.cells_indexed.select(*CELL_SCHEMA_COLS)
+        self.buckets = bucket_count(self.spark, self.state_dir)
+        self.base_entries = BucketedTable(self.spark, self._init_path("entries"), "id", self.buckets,
+                                          self.base.select(*ENTRY_COLS))
+        self.base_cells_table = BucketedTable(self.spark, self._init_path("cells"), "card_id", self.buckets,
+                                              _cells(self.base))
+        self.base_cells = self.base_cells_table.all()
         if not path_exists(self.spark, self._init_path("summary")):
             _summary_from_cells(self.base_cells).write.mode("overwrite").parquet(self._init_path("summary"))
         self.base_summary = self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._init_path("summary"))
@@ -155,15 +175,9 @@ class EntryChangeStream:
     def current_board_totals(self, before: int | None = None) -> DataFrame:
         return self._overlay(self.base_boards, self.boards.latest(before), ["board_id"], BOARD_COLS)
 
-    def _base_entries_of(self, ids: DataFrame, buckets: list[int]) -> DataFrame:
-        """Starting rows of the entry ids in ``ids`` (whose buckets are ``buckets``), reading only those buckets."""
-        rows = self.base_indexed.where(F.col("_bucket").isin(buckets))
-        return rows.join(ids, "id", "left_semi").select(*ENTRY_COLS)
-
     def _cells_of(self, cards: DataFrame, buckets: list[int], before: int | None = None) -> DataFrame:
         """Current cells of the card ids in ``cards`` (in ``buckets``), reading only those starting buckets."""
-        base = (self.cells_indexed.where(F.col("_bucket").isin(buckets))
-                .join(cards, "card_id", "left_semi").select(*CELL_SCHEMA_COLS))
+        base = self.base_cells_table.lookup(cards, buckets)
         latest = self.cells.latest(before).join(cards, "card_id", "left_semi").withColumn("present", F.lit(True))
         return self._overlay(base, latest, ["card_id", "date"], CELL_SCHEMA_COLS)
 
@@ -178,7 +192,7 @@ class EntryChangeStream:
         if not touched_buckets:
             return
         history = logged.join(touched, "id", "left_semi").drop("batch")
-        start_rows = self._base_entries_of(touched, touched_buckets)
+        start_rows = self.base_entries.lookup(touched, touched_buckets)
         old_rows = self._overlay(start_rows, self.entries.latest(before=batch_id).join(touched, "id", "left_semi"),
                                  ["id"], ENTRY_COLS)
         final = replay_touched(start_rows, history).where(F.col("kind") == "row").select(*ENTRY_COLS)
@@ -292,6 +306,10 @@ class SubmissionStream:
         self.log = VersionedTable(spark, os.path.join(state_dir, "log"), ["row_key"],
                                   _ddl(ENTRY_SUBMISSIONS) + ", row_key string")
         self.reports = VersionedTable(spark, os.path.join(state_dir, "reports"), ["id"], self.REPORT)
+        self.buckets = bucket_count(spark, state_dir)
+        # The ids stored when the stream began, hash-bucketed so a batch checks only its own ids' buckets.
+        self.stored_ids = BucketedTable(spark, os.path.join(state_dir, "initial", "stored_ids"), "id", self.buckets,
+                                        stored.select("id").distinct())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         cols = ENTRY_SUBMISSIONS.fieldNames()
@@ -301,10 +319,12 @@ class SubmissionStream:
         self.log.write(keyed.join(seen, "row_key", "left_anti"), batch_id)
         logged = self.log.versions().where(F.col("batch") <= batch_id)
         touched = logged.where(F.col("batch") == batch_id).select("id").distinct()
-        if touched.isEmpty():
+        touched_buckets = _buckets_of(touched, "id", self.buckets)
+        if not touched_buckets:
             return
         rows = logged.join(touched, "id", "left_semi").select(*cols)
-        self.reports.write(entry_ops.ingest_report(rows, self.stored), batch_id)
+        known = self.stored_ids.lookup(touched, touched_buckets)
+        self.reports.write(entry_ops.ingest_report(rows, known), batch_id)
 
     def current_report(self) -> DataFrame:
         return self.reports.latest().select("id", "card_id", "hours_value", "minutes_value", "description", "date",
