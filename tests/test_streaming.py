@@ -59,6 +59,11 @@ def test_time_summary_stream_equals_batch(spark, base):
     nxt, _ = apply_entry_changes(t.time_entries, t.entry_changes)
     assert rows_of(job.current_summary()) == rows_of(entry_ops.time_tracking_summary(nxt))
     assert rows_of(job.current_entries()) == rows_of(nxt)
+    # The per-(card, work date) cells the summaries are kept from agree with the entries themselves.
+    cells = job.current_cells().where("n > 0").select("card_id", "date", "n", "total")
+    want_cells = nxt.groupBy("card_id", "date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("hours") * 60 + F.col("minutes")).alias("total"))
+    assert rows_of(cells) == rows_of(want_cells)
     want_boards = card_ops.sum_card_time(
         card_ops.with_card_time(card_ops.visible_cards(t.cards, ["board_id", "time_spent_sum"]), nxt), ["board_id"])
     assert rows_of(job.current_board_totals()) == rows_of(want_boards)
