@@ -20,6 +20,8 @@ def normalize(value):
         return ("ts", int(value.timestamp() * 1_000_000))
     if isinstance(value, dt.date):
         return ("d", value.isoformat())
+    if isinstance(value, dict):
+        return tuple(normalize(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, Decimal):

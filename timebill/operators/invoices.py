@@ -148,8 +148,9 @@ def invoice_with_cards(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     line tables remain the main output for whole-table work.
     """
     cols = [c for c in LINE_COLUMNS if c != "invoice_id"]
+    keyed = F.struct(F.col("card_id").alias("k1"), F.col("id").alias("k2"), F.struct(*cols).alias("line"))
     nested = lines.groupBy(F.col("invoice_id").alias("_iid")).agg(
-        F.array_sort(F.collect_list(F.struct(*cols))).alias("cards"))
+        F.transform(F.array_sort(F.collect_list(keyed)), lambda x: x["line"]).alias("cards"))
     empty = F.array().cast(nested.schema["cards"].dataType)
     j = invoices.join(nested, invoices["id"] == nested["_iid"], "left")
     return j.select(*HEADER_COLUMNS, F.coalesce(F.col("cards"), empty).alias("cards"))
