@@ -18,20 +18,13 @@ from pyspark.sql import functions as F
 from ..operators import cards as card_ops
 from ..operators import entries as entry_ops
 from ..operators import entry_log, invoices as inv_ops, reports, status as status_ops
-from ..sources import schemas
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+from ..sources import path_exists, schemas
 
 
 def read_or_empty(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The table at ``path``, or an empty one with the table's schema when nothing is there yet."""
     schema = schemas.TABLES[table]
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 

@@ -15,6 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from . import schemas
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` inside a folder of tables (``<base>/<name>.parquet``)."""
     return os.path.join(base_dir, f"{name}.parquet")

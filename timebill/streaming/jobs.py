@@ -26,7 +26,8 @@ from ..operators import entries as entry_ops
 from ..operators import status as status_ops
 from ..operators.entry_log import replay_touched
 from ..sources.schemas import ENTRY_CHANGES, ENTRY_SUBMISSIONS, STATUS_CHANGES
-from .state import VersionedTable, path_exists
+from ..sources import path_exists
+from .state import VersionedTable
 
 ENTRY_SCHEMA = ("id string, card_id bigint, hours int, minutes int, description string, date date, "
                 "created_at timestamp, updated_at timestamp")
