@@ -15,7 +15,7 @@ from .invoices import STATUSES
 from .ordering import previous_within
 
 
-def judged_changes(changes: DataFrame, invoices: DataFrame) -> DataFrame:
+def checked_changes(changes: DataFrame, invoices: DataFrame) -> DataFrame:
     """One row per distinct seq with accepted and reason (unknown_invoice checked before bad_status)."""
     ids = invoices.select(F.col("id").alias("invoice_id"), F.lit(True).alias("_known"))
     j = changes.dropDuplicates(["seq"]).join(ids, "invoice_id", "left")
@@ -26,7 +26,7 @@ def judged_changes(changes: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def accepted_changes(changes: DataFrame, invoices: DataFrame) -> DataFrame:
-    return judged_changes(changes, invoices).where(F.col("accepted")).drop("accepted", "reason")
+    return checked_changes(changes, invoices).where(F.col("accepted")).drop("accepted", "reason")
 
 
 def latest_change_per_invoice(accepted: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def preview_status_changes(changes: DataFrame, invoices: DataFrame) -> DataFrame
 def settle_report(changes: DataFrame, invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Outcome of every distinct status change: accepted, reason and the invoice's line count."""
     counts = lines.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("_lines"))
-    j = judged_changes(changes, invoices).join(counts, "invoice_id", "left")
+    j = checked_changes(changes, invoices).join(counts, "invoice_id", "left")
     return j.select("seq", "invoice_id", "status", "accepted", "reason",
                     F.when(F.col("accepted"), F.coalesce(F.col("_lines"), F.lit(0))).otherwise(F.lit(0))
                     .cast("bigint").alias("lines"))

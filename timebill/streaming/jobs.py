@@ -261,8 +261,8 @@ class StatusChangeStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.log.versions(before=batch_id).select("seq")
         new = batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
-        judged = status_ops.judged_changes(new, self.invoices)
-        self.log.write(judged.select("seq", "invoice_id", "status", "changed_at", "accepted", "reason"), batch_id)
+        checked = status_ops.checked_changes(new, self.invoices)
+        self.log.write(checked.select("seq", "invoice_id", "status", "changed_at", "accepted", "reason"), batch_id)
         logged = self.log.versions().where((F.col("batch") <= batch_id) & F.col("accepted"))
         fresh = logged.where(F.col("batch") == batch_id)
         if fresh.isEmpty():
