@@ -11,6 +11,7 @@ from timebill.operators import entries as entry_ops
 from timebill.operators import status as status_ops
 from timebill.operators.entry_log import apply_entry_changes
 from timebill.sources import Tables, table_path
+from timebill.streaming import state
 from timebill.streaming.queries import run_entry_changes, run_status_changes, run_submissions
 
 from .compare import rows_of
@@ -46,9 +47,16 @@ def run_in_two_goes(spark, run, base, parts, state, **kw):
     return run(spark, base, incoming, state, max_files=1, **kw)
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=[("sf0.01", None), ("odd", None), ("sf0.01", 16 * 1024)],
+                ids=["sf0.01", "odd", "sf0.01-many-buckets"])
 def base(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    """A tables folder; the third case shrinks state buckets so the starting tables split into many."""
+    folder, bucket_bytes = request.param
+    original = state.BUCKET_BYTES
+    if bucket_bytes:
+        state.BUCKET_BYTES = bucket_bytes
+    yield os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    state.BUCKET_BYTES = original
 
 
 def test_time_summary_stream_equals_batch(spark, base):
@@ -56,6 +64,7 @@ def test_time_summary_stream_equals_batch(spark, base):
     _, parts = split_into_files(spark, base, "entry_changes", "seq")
     job = run_in_two_goes(spark, run_entry_changes, base, parts, tempfile.mkdtemp(prefix="state-"),
                           with_boards=True)
+    assert job.buckets > 1 or state.BUCKET_BYTES >= 1024 * 1024
     nxt, _ = apply_entry_changes(t.time_entries, t.entry_changes)
     assert rows_of(job.current_summary()) == rows_of(entry_ops.time_tracking_summary(nxt))
     assert rows_of(job.current_entries()) == rows_of(nxt)

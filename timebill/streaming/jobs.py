@@ -9,8 +9,9 @@ All three follow one pattern inside ``foreachBatch``:
    so arrival order, late rows and backdated work dates cannot change the result;
 4. write new versions of only the touched keys (``state.VersionedTable``).
 
-No watermark is used: every change counts, however late or backdated, and the
-state kept per key is its log, not an open window.
+State is split into hash buckets of the touched key, so a batch reads only the
+buckets of the keys it touches. No watermark is used: every change counts, however
+late or backdated, and the state kept per key is its log, not an open window.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ from ..operators import cards as card_ops
 from ..operators import entries as entry_ops
 from ..operators import status as status_ops
 from ..operators.entry_log import replay_touched
-from ..sources.schemas import ENTRY_CHANGES, ENTRY_SUBMISSIONS, STATUS_CHANGES
 from ..sources import path_exists
-from .state import VersionedTable
+from ..sources.schemas import ENTRY_CHANGES, ENTRY_SUBMISSIONS, STATUS_CHANGES
+from .state import BucketedTable, VersionedTable, bucket_count, buckets_of
 
 ENTRY_SCHEMA = ("id string, card_id bigint, hours int, minutes int, description string, date date, "
                 "created_at timestamp, updated_at timestamp")
@@ -35,60 +36,19 @@ SUMMARY_SCHEMA = ("card_id bigint, entries_count bigint, total_hours bigint, tot
                   "total_minutes_all bigint, last_entry_date date")
 BOARD_SCHEMA = ("board_id bigint, source_minutes bigint, tracked_minutes bigint, total_minutes bigint, "
                 "total_label string, both_sources boolean")
+CELL_SCHEMA = "card_id bigint, date date, n bigint, hours bigint, minutes bigint, total bigint"
 
 
-def _ddl(struct) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in struct.fields)
-
-
-CELL_SCHEMA = ("card_id bigint, date date, n bigint, hours bigint, minutes bigint, total bigint")
-ENTRY_COLS = [c.split(" ")[0] for c in ENTRY_SCHEMA.split(", ")]
-SUMMARY_COLS = [c.split(" ")[0] for c in SUMMARY_SCHEMA.split(", ")]
-BOARD_COLS = [c.split(" ")[0] for c in BOARD_SCHEMA.split(", ")]
-
-
-# The stream's starting tables are stored in hash buckets, so that a batch reads only the buckets of the
-# keys it touches. Their number follows the session's shuffle parallelism, within these bounds.
-MIN_BUCKETS, MAX_BUCKETS = 1, 1024
-
-
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def _buckets_of(keys: DataFrame, col: str, buckets: int) -> list[int]:
-    """The distinct buckets of ``keys`` (at most ``buckets`` small numbers, so collecting them is bounded)."""
-    return [r[0] for r in keys.select(_bucket(col, buckets).alias("b")).distinct().collect()]
+def _names(schema: str) -> list[str]:
+    return [c.split(" ")[0] for c in schema.split(", ")]
 
 
-def bucket_count(spark: SparkSession, state_dir: str) -> int:
-    """The bucket count of a state folder: chosen once from the shuffle parallelism, then kept for restarts."""
-    path = os.path.join(state_dir, "initial", "buckets")
-    if not path_exists(spark, path):
-        wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spark.createDataFrame([(min(MAX_BUCKETS, max(MIN_BUCKETS, wanted)),)], "buckets int").write.mode(
-            "overwrite").parquet(path)
-    return spark.read.parquet(path).first()["buckets"]
-
-
-class BucketedTable:
-    """A starting table written once into hash buckets of ``key``; lookups read only the buckets asked for."""
-
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int, source: DataFrame):
-        if not path_exists(spark, path):
-            (source.withColumn("_bucket", _bucket(key, buckets)).repartition(buckets, "_bucket")
-             .write.partitionBy("_bucket").mode("overwrite").parquet(path))
-        self.key, self.buckets = key, buckets
-        self.df = spark.read.parquet(path)
-        self.columns = [c for c in source.columns]
+def _ddl(struct) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in struct.fields)
 
-    def all(self) -> DataFrame:
-        return self.df.select(*self.columns)
 
-    def lookup(self, keys: DataFrame, key_buckets: list[int]) -> DataFrame:
-        """Rows whose key is in ``keys``; ``key_buckets`` are those keys' buckets (from ``_buckets_of``)."""
-        return (self.df.where(F.col("_bucket").isin(key_buckets)).join(keys.select(self.key), self.key, "left_semi")
-                .select(*self.columns))
+ENTRY_COLS, SUMMARY_COLS, BOARD_COLS, CELL_COLS = (_names(s) for s in (ENTRY_SCHEMA, SUMMARY_SCHEMA, BOARD_SCHEMA,
+                                                                       CELL_SCHEMA))
 
 
 def _cells(entries: DataFrame, sign: int = 1) -> DataFrame:
@@ -108,6 +68,21 @@ def _summary_from_cells(cells: DataFrame) -> DataFrame:
         F.sum("total").cast("bigint").alias("total_minutes_all"), F.max("date").alias("last_entry_date"))
 
 
+def _board_row(totals: DataFrame) -> DataFrame:
+    """Board totals with total, label and both-sources flag from source and tracked minutes."""
+    total = (F.col("source_minutes") + F.col("tracked_minutes")).cast("bigint")
+    return totals.select(
+        "board_id", "source_minutes", "tracked_minutes", total.alias("total_minutes"),
+        total_label(total).alias("total_label"),
+        ((F.col("source_minutes") > 0) & (F.col("tracked_minutes") > 0)).alias("both_sources"))
+
+
+def _overlay(base: DataFrame, latest: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """Starting rows whose keys have no version, plus the present latest versions."""
+    untouched = base.join(latest.select(*keys), keys, "left_anti").select(*cols)
+    return untouched.unionByName(latest.where(F.col("present")).select(*cols))
+
+
 class EntryChangeStream:
     """Keeps entries, per-card summaries and (with ``cards``) per-board totals current under the write log.
 
@@ -119,103 +94,102 @@ class EntryChangeStream:
     """
 
     def __init__(self, spark: SparkSession, base_entries: DataFrame, state_dir: str, cards: DataFrame | None = None):
-        self.spark, self.base, self.cards = spark, base_entries, cards
-        self.state_dir = state_dir
-        self.log = VersionedTable(spark, os.path.join(state_dir, "log"), ["seq"], _ddl(ENTRY_CHANGES))
-        self.entries = VersionedTable(spark, os.path.join(state_dir, "entries"), ["id"],
-                                      ENTRY_SCHEMA + ", present boolean")
-        self.cells = VersionedTable(spark, os.path.join(state_dir, "cells"), ["card_id", "date"], CELL_SCHEMA)
-        self.summary = VersionedTable(spark, os.path.join(state_dir, "summary"), ["card_id"],
-                                      SUMMARY_SCHEMA + ", present boolean")
-        self.boards = VersionedTable(spark, os.path.join(state_dir, "boards"), ["board_id"],
-                                     BOARD_SCHEMA + ", present boolean")
+        self.spark, self.base, self.cards, self.state_dir = spark, base_entries, cards, state_dir
+        n = self.buckets = bucket_count(spark, state_dir, base_entries)
+        self.log = VersionedTable(spark, self._path("log"), ["seq"], _ddl(ENTRY_CHANGES), "id", n)
+        self.entries = VersionedTable(spark, self._path("entries"), ["id"], ENTRY_SCHEMA + ", present boolean",
+                                      "id", n)
+        self.cells = VersionedTable(spark, self._path("cells"), ["card_id", "date"], CELL_SCHEMA, "card_id", n)
+        self.summary = VersionedTable(spark, self._path("summary"), ["card_id"], SUMMARY_SCHEMA + ", present boolean",
+                                      "card_id", n)
+        self.boards = VersionedTable(spark, self._path("boards"), ["board_id"], BOARD_SCHEMA + ", present boolean",
+                                     "board_id", n)
         self._initialise()
 
-    def _init_path(self, name: str) -> str:
-        return os.path.join(self.state_dir, "initial", name)
+    def _path(self, *parts: str) -> str:
+        return os.path.join(self.state_dir, *parts)
 
     def _initialise(self) -> None:
-        """Write the starting entries and cells (hash-bucketed by entry id and card id), summaries and board
-        totals once; a restart finds them in place."""
-        self.buckets = bucket_count(self.spark, self.state_dir)
-        self.base_entries = BucketedTable(self.spark, self._init_path("entries"), "id", self.buckets,
+        """Write the starting entries and cells (bucketed by entry id and card id), summaries and board totals
+        once; a restart finds them in place."""
+        n = self.buckets
+        self.base_entries = BucketedTable(self.spark, self._path("initial", "entries"), "id", n,
                                           self.base.select(*ENTRY_COLS))
-        self.base_cells_table = BucketedTable(self.spark, self._init_path("cells"), "card_id", self.buckets,
-                                              _cells(self.base))
-        self.base_cells = self.base_cells_table.all()
-        if not path_exists(self.spark, self._init_path("summary")):
-            _summary_from_cells(self.base_cells).write.mode("overwrite").parquet(self._init_path("summary"))
-        self.base_summary = self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._init_path("summary"))
+        self.base_cells = BucketedTable(self.spark, self._path("initial", "cells"), "card_id", n, _cells(self.base))
+        summary_path = self._path("initial", "summary")
+        if not path_exists(self.spark, summary_path):
+            _summary_from_cells(self.base_cells.all()).write.mode("overwrite").parquet(summary_path)
+        self.base_summary = self.spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path)
         if self.cards is not None:
-            if not path_exists(self.spark, self._init_path("boards")):
+            boards_path = self._path("initial", "boards")
+            if not path_exists(self.spark, boards_path):
                 vis = card_ops.visible_cards(self.cards, ["board_id", "time_spent_sum"])
-                timed = vis.join(self.base_summary.select(F.col("card_id").alias("id"), "total_minutes_all"), "id",
-                                 "left").select("board_id", F.coalesce("time_spent_sum", F.lit(0)).alias("s"),
-                                                F.coalesce("total_minutes_all", F.lit(0)).alias("k"))
+                tracked = self.base_summary.select(F.col("card_id").alias("id"), "total_minutes_all")
+                timed = vis.join(tracked, "id", "left").select(
+                    "board_id", F.coalesce("time_spent_sum", F.lit(0)).alias("s"),
+                    F.coalesce("total_minutes_all", F.lit(0)).alias("k"))
                 totals = timed.groupBy("board_id").agg(F.sum("s").cast("bigint").alias("source_minutes"),
                                                        F.sum("k").cast("bigint").alias("tracked_minutes"))
-                _board_row(totals).write.mode("overwrite").parquet(self._init_path("boards"))
-            self.base_boards = self.spark.read.schema(BOARD_SCHEMA).parquet(self._init_path("boards"))
+                _board_row(totals).write.mode("overwrite").parquet(boards_path)
+            self.base_boards = self.spark.read.schema(BOARD_SCHEMA).parquet(boards_path)
 
     # Current views ------------------------------------------------------------------------
-    @staticmethod
-    def _overlay(base: DataFrame, latest: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-        untouched = base.join(latest.select(*keys), keys, "left_anti").select(*cols)
-        return untouched.unionByName(latest.where(F.col("present")).select(*cols))
-
-    def current_entries(self, before: int | None = None) -> DataFrame:
-        return self._overlay(self.base, self.entries.latest(before), ["id"], ENTRY_COLS)
+    def current_entries(self) -> DataFrame:
+        return _overlay(self.base, self.entries.latest(), ["id"], ENTRY_COLS)
 
-    def current_cells(self, before: int | None = None) -> DataFrame:
-        latest = self.cells.latest(before).withColumn("present", F.lit(True))
-        return self._overlay(self.base_cells, latest, ["card_id", "date"], CELL_SCHEMA_COLS)
+    def current_cells(self) -> DataFrame:
+        latest = self.cells.latest().withColumn("present", F.lit(True))
+        return _overlay(self.base_cells.all(), latest, ["card_id", "date"], CELL_COLS)
 
     def current_summary(self) -> DataFrame:
-        return self._overlay(self.base_summary, self.summary.latest(), ["card_id"], SUMMARY_COLS)
+        return _overlay(self.base_summary, self.summary.latest(), ["card_id"], SUMMARY_COLS)
 
     def current_board_totals(self, before: int | None = None) -> DataFrame:
-        return self._overlay(self.base_boards, self.boards.latest(before), ["board_id"], BOARD_COLS)
+        return _overlay(self.base_boards, self.boards.latest(before), ["board_id"], BOARD_COLS)
 
     def _cells_of(self, cards: DataFrame, buckets: list[int], before: int | None = None) -> DataFrame:
-        """Current cells of the card ids in ``cards`` (in ``buckets``), reading only those starting buckets."""
-        base = self.base_cells_table.lookup(cards, buckets)
-        latest = self.cells.latest(before).join(cards, "card_id", "left_semi").withColumn("present", F.lit(True))
-        return self._overlay(base, latest, ["card_id", "date"], CELL_SCHEMA_COLS)
+        """Current cells of the card ids in ``cards`` (whose buckets are ``buckets``)."""
+        latest = (self.cells.latest(before, buckets).join(cards, "card_id", "left_semi")
+                  .withColumn("present", F.lit(True)))
+        return _overlay(self.base_cells.lookup(cards, buckets), latest, ["card_id", "date"], CELL_COLS)
 
     # One micro-batch --------------------------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.log.versions(before=batch_id).select("seq")
-        new = entry_ops.distinct_changes(batch).join(seen, "seq", "left_anti")
-        self.log.write(new, batch_id)
-        logged = self.log.versions().where(F.col("batch") <= batch_id)
+        n = self.buckets
+        batch_buckets = buckets_of(batch.select("id"), "id", n)
+        if not batch_buckets:
+            return
+        seen = self.log.versions(before=batch_id, buckets=batch_buckets).select("seq")
+        self.log.write(entry_ops.distinct_changes(batch).join(seen, "seq", "left_anti"), batch_id)
+        logged = self.log.versions(buckets=batch_buckets).where(F.col("batch") <= batch_id)
         touched = logged.where(F.col("batch") == batch_id).select("id").distinct()
-        touched_buckets = _buckets_of(touched, "id", self.buckets)
+        touched_buckets = buckets_of(touched, "id", n)
         if not touched_buckets:
             return
         history = logged.join(touched, "id", "left_semi").drop("batch")
         start_rows = self.base_entries.lookup(touched, touched_buckets)
-        old_rows = self._overlay(start_rows, self.entries.latest(before=batch_id).join(touched, "id", "left_semi"),
-                                 ["id"], ENTRY_COLS)
+        earlier = self.entries.latest(batch_id, touched_buckets).join(touched, "id", "left_semi")
+        old_rows = _overlay(start_rows, earlier, ["id"], ENTRY_COLS)
         final = replay_touched(start_rows, history).where(F.col("kind") == "row").select(*ENTRY_COLS)
-        versions = touched.join(final, "id", "left").withColumn("present", F.col("card_id").isNotNull())
-        self.entries.write(versions, batch_id)
-        new_rows = self.entries.versions().where((F.col("batch") == batch_id) & F.col("present")).select(*ENTRY_COLS)
+        self.entries.write(touched.join(final, "id", "left").withColumn("present", F.col("card_id").isNotNull()),
+                           batch_id)
+        new_rows = (self.entries.versions(buckets=touched_buckets)
+                    .where((F.col("batch") == batch_id) & F.col("present")).select(*ENTRY_COLS))
 
         delta = (_cells(new_rows).unionByName(_cells(old_rows, -1))
                  .groupBy("card_id", "date").agg(*[F.sum(c).alias(c) for c in ("n", "hours", "minutes", "total")])
                  .where((F.col("n") != 0) | (F.col("total") != 0) | (F.col("hours") != 0) | (F.col("minutes") != 0)))
         delta = self._stage(delta, batch_id, "cell_delta")
-        keys = delta.select("card_id", "date")
         affected = delta.select("card_id").distinct()
-        card_buckets = _buckets_of(affected, "card_id", self.buckets)
-        before_cells = self._cells_of(affected, card_buckets, before=batch_id).join(keys, ["card_id", "date"],
-                                                                                    "left_semi")
+        card_buckets = buckets_of(affected, "card_id", n)
+        if not card_buckets:
+            return
+        before_cells = self._cells_of(affected, card_buckets, before=batch_id).join(
+            delta.select("card_id", "date"), ["card_id", "date"], "left_semi")
         cells = (before_cells.unionByName(delta).groupBy("card_id", "date")
                  .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n", "hours", "minutes", "total")]))
         self.cells.write(cells, batch_id)
-
-        card_cells = self._cells_of(affected, card_buckets)
-        sums = _summary_from_cells(card_cells)
+        sums = _summary_from_cells(self._cells_of(affected, card_buckets))
         self.summary.write(affected.join(sums, "card_id", "left").withColumn(
             "present", F.col("entries_count").isNotNull()), batch_id)
 
@@ -229,41 +203,34 @@ class EntryChangeStream:
             self.boards.write(_board_row(totals).withColumn("present", F.lit(True)), batch_id)
 
     def _stage(self, df: DataFrame, batch_id: int, name: str) -> DataFrame:
-        path = os.path.join(self.state_dir, "staging", name, f"batch={batch_id}")
+        path = self._path("staging", name, f"batch={batch_id}")
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
 
-CELL_SCHEMA_COLS = [c.split(" ")[0] for c in CELL_SCHEMA.split(", ")]
-
-
-def _board_row(totals: DataFrame) -> DataFrame:
-    """Board totals with total, label and both-sources flag from source and tracked minutes."""
-    total = (F.col("source_minutes") + F.col("tracked_minutes")).cast("bigint")
-    return totals.select(
-        "board_id", "source_minutes", "tracked_minutes", total.alias("total_minutes"),
-        total_label(total).alias("total_label"),
-        ((F.col("source_minutes") > 0) & (F.col("tracked_minutes") > 0)).alias("both_sources"))
-
-
 class StatusChangeStream:
     """Keeps invoice statuses current and emits card commands under a stream of status changes."""
 
     def __init__(self, spark: SparkSession, invoices: DataFrame, lines: DataFrame, state_dir: str):
         self.spark, self.invoices, self.lines = spark, invoices, lines
+        n = self.buckets = bucket_count(spark, state_dir, lines)
         self.log = VersionedTable(spark, os.path.join(state_dir, "log"), ["seq"],
-                                  _ddl(STATUS_CHANGES) + ", accepted boolean, reason string")
+                                  _ddl(STATUS_CHANGES) + ", accepted boolean, reason string", "invoice_id", n)
         self.status = VersionedTable(spark, os.path.join(state_dir, "status"), ["id"],
-                                     "id string, seq bigint, status string, updated_at timestamp")
+                                     "id string, seq bigint, status string, updated_at timestamp", "id", n)
         self.outbox = VersionedTable(spark, os.path.join(state_dir, "outbox"), ["card_id"],
-                                     "card_id bigint, seq bigint, invoice_id string, target_condition int")
+                                     "card_id bigint, seq bigint, invoice_id string, target_condition int",
+                                     "card_id", n)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.log.versions(before=batch_id).select("seq")
+        batch_buckets = buckets_of(batch.select("invoice_id"), "invoice_id", self.buckets)
+        if not batch_buckets:
+            return
+        seen = self.log.versions(before=batch_id, buckets=batch_buckets).select("seq")
         new = batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
         checked = status_ops.checked_changes(new, self.invoices)
         self.log.write(checked.select("seq", "invoice_id", "status", "changed_at", "accepted", "reason"), batch_id)
-        logged = self.log.versions().where((F.col("batch") <= batch_id) & F.col("accepted"))
+        logged = self.log.versions(buckets=batch_buckets).where((F.col("batch") <= batch_id) & F.col("accepted"))
         fresh = logged.where(F.col("batch") == batch_id)
         if fresh.isEmpty():
             return
@@ -304,23 +271,25 @@ class SubmissionStream:
 
     def __init__(self, spark: SparkSession, stored: DataFrame, state_dir: str):
         self.spark, self.stored = spark, stored
+        n = self.buckets = bucket_count(spark, state_dir, stored)
         self.log = VersionedTable(spark, os.path.join(state_dir, "log"), ["row_key"],
-                                  _ddl(ENTRY_SUBMISSIONS) + ", row_key string")
-        self.reports = VersionedTable(spark, os.path.join(state_dir, "reports"), ["id"], self.REPORT)
-        self.buckets = bucket_count(spark, state_dir)
-        # The ids stored when the stream began, hash-bucketed so a batch checks only its own ids' buckets.
-        self.stored_ids = BucketedTable(spark, os.path.join(state_dir, "initial", "stored_ids"), "id", self.buckets,
+                                  _ddl(ENTRY_SUBMISSIONS) + ", row_key string", "id", n)
+        self.reports = VersionedTable(spark, os.path.join(state_dir, "reports"), ["id"], self.REPORT, "id", n)
+        # The ids stored when the stream began, bucketed so a batch checks only its own ids' buckets.
+        self.stored_ids = BucketedTable(spark, os.path.join(state_dir, "initial", "stored_ids"), "id", n,
                                         stored.select("id").distinct())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         cols = ENTRY_SUBMISSIONS.fieldNames()
-        keyed = batch.select(*cols).distinct().withColumn(
-            "row_key", F.sha2(F.to_json(F.struct(*cols)), 256))
-        seen = self.log.versions(before=batch_id).select("row_key")
+        batch_buckets = buckets_of(batch.select("id"), "id", self.buckets)
+        if not batch_buckets:
+            return
+        keyed = batch.select(*cols).distinct().withColumn("row_key", F.sha2(F.to_json(F.struct(*cols)), 256))
+        seen = self.log.versions(before=batch_id, buckets=batch_buckets).select("row_key")
         self.log.write(keyed.join(seen, "row_key", "left_anti"), batch_id)
-        logged = self.log.versions().where(F.col("batch") <= batch_id)
+        logged = self.log.versions(buckets=batch_buckets).where(F.col("batch") <= batch_id)
         touched = logged.where(F.col("batch") == batch_id).select("id").distinct()
-        touched_buckets = _buckets_of(touched, "id", self.buckets)
+        touched_buckets = buckets_of(touched, "id", self.buckets)
         if not touched_buckets:
             return
         rows = logged.join(touched, "id", "left_semi").select(*cols)
@@ -333,8 +302,7 @@ class SubmissionStream:
 
     def stored_entries(self) -> DataFrame:
         """The entries stored so far: the starting table plus accepted submissions."""
-        added = entry_ops.accepted_entries(self.reports.latest())
-        return self.stored.unionByName(added)
+        return self.stored.unionByName(entry_ops.accepted_entries(self.reports.latest()))
 
     def quarantine(self) -> DataFrame:
         return self.reports.latest().where(~F.col("accepted"))

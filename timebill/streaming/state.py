@@ -1,10 +1,14 @@
-"""Versioned state tables for streaming jobs.
+"""Versioned and bucketed state tables for streaming jobs.
 
 Each micro-batch writes the rows of the keys it touched to ``<table>/batch=<id>``,
 overwriting only that folder, so a batch that is replayed after a failure rewrites
 the same rows and nothing is counted twice. The current table is, per key, the
 row of the highest batch (a row with ``present = false`` is a deletion). Every
 batch writes work proportional to what it touched, never the whole table.
+
+Rows are also split into hash buckets of one key column (``_bucket=<n>`` folders),
+so a batch reads only the buckets of the keys it touches, in the starting tables
+and in every earlier version alike.
 """
 
 from __future__ import annotations
@@ -17,27 +21,85 @@ from pyspark.sql import functions as F
 from ..sources import path_exists
 
 
+# Buckets hold about this many bytes of the starting table each, within these bounds; the count is kept
+# for restarts.
+BUCKET_BYTES = 64 * 1024 * 1024
+MIN_BUCKETS, MAX_BUCKETS = 1, 1024
+
+
+def bucket_of(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def buckets_of(keys: DataFrame, col: str, buckets: int) -> list[int]:
+    """The distinct buckets of ``keys`` (at most ``buckets`` small numbers, so collecting them is bounded)."""
+    return [r[0] for r in keys.select(bucket_of(col, buckets).alias("b")).distinct().collect()]
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for a scan), without running it."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def bucket_count(spark: SparkSession, state_dir: str, sized_by: DataFrame) -> int:
+    """The bucket count of a state folder, chosen once from the size of the starting table, then kept."""
+    path = os.path.join(state_dir, "initial", "buckets")
+    if not path_exists(spark, path):
+        wanted = -(-estimated_bytes(sized_by) // BUCKET_BYTES)
+        spark.createDataFrame([(min(MAX_BUCKETS, max(MIN_BUCKETS, wanted)),)], "buckets int").write.mode(
+            "overwrite").parquet(path)
+    return spark.read.parquet(path).first()["buckets"]
+
+
+class BucketedTable:
+    """A starting table written once into hash buckets of ``key``; lookups read only the buckets asked for."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int, source: DataFrame):
+        if not path_exists(spark, path):
+            (source.withColumn("_bucket", bucket_of(key, buckets)).repartition(buckets, "_bucket")
+             .write.partitionBy("_bucket").mode("overwrite").parquet(path))
+        self.key, self.buckets = key, buckets
+        self.df = spark.read.parquet(path)
+        self.columns = list(source.columns)
+
+    def all(self) -> DataFrame:
+        return self.df.select(*self.columns)
+
+    def lookup(self, keys: DataFrame, key_buckets: list[int]) -> DataFrame:
+        """Rows whose key is in ``keys``; ``key_buckets`` are those keys' buckets (from ``buckets_of``)."""
+        return (self.df.where(F.col("_bucket").isin(key_buckets)).join(keys.select(self.key), self.key, "left_semi")
+                .select(*self.columns))
+
+
 class VersionedTable:
-    """A table of per-batch versions under ``path``, keyed by ``keys``."""
+    """A table of per-batch versions under ``path``, keyed by ``keys`` and bucketed by ``bucket_key``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str, bucket_key: str,
+                 buckets: int):
         self.spark, self.path, self.keys, self.schema = spark, path, list(keys), schema
+        self.bucket_key, self.buckets = bucket_key, buckets
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
+        (df.withColumn("_bucket", bucket_of(self.bucket_key, self.buckets)).write.partitionBy("_bucket")
+         .mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}")))
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """Every version (with its ``batch``), optionally only batches before ``before``."""
+    def versions(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """Every version (with its ``batch``); optionally only batches before ``before`` and only ``buckets``."""
+        schema = f"{self.schema}, batch bigint, _bucket int"
         if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], f"{self.schema}, batch bigint")
-        df = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.path).parquet(self.path)
-        return df if before is None else df.where(F.col("batch") < before)
+            return self.spark.createDataFrame([], schema).drop("_bucket")
+        df = self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
+        if before is not None:
+            df = df.where(F.col("batch") < before)
+        if buckets is not None:
+            df = df.where(F.col("_bucket").isin(buckets))
+        return df.drop("_bucket")
 
-    def latest(self, before: int | None = None) -> DataFrame:
+    def latest(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
         """The newest version per key."""
         w = Window.partitionBy(*self.keys).orderBy(F.col("batch").desc())
-        return (self.versions(before).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-                .drop("_rn"))
+        return (self.versions(before, buckets).withColumn("_rn", F.row_number().over(w))
+                .where(F.col("_rn") == 1).drop("_rn"))
 
 
 def run_until_caught_up(stream_df: DataFrame, batch_fn, checkpoint: str, max_files: int | None = None):
