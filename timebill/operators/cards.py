@@ -33,14 +33,14 @@ def on_card_of_board(left: DataFrame, cards_: DataFrame, how: str = "inner") ->
     """Join rows carrying (card_id, board_id) to current cards carrying (id, board_id) on the card
     and the same board.
 
-    Only the card id is the join key; the board comparison is written as a
-    difference so it stays a condition on matched pairs. The join then reuses the
+    Only the card id is the join key; the board comparison is wrapped so the
+    planner keeps it as a condition on matched pairs rather than a second key. The join then reuses the
     partitioning by card id that taking the current card per id already produced,
     instead of shuffling both sides again by (card, board), and a board holding a
     large share of all cards is spread by card id.
     """
     right = cards_.withColumnRenamed("board_id", "_card_board")
-    cond = (left["card_id"] == right["id"]) & ((left["board_id"] - right["_card_board"]) == 0)
+    cond = (left["card_id"] == right["id"]) & F.coalesce(left["board_id"] == right["_card_board"], F.lit(False))
     joined = left.join(right, cond, how)
     if how in ("left_semi", "left_anti"):
         return joined
