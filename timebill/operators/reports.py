@@ -128,7 +128,6 @@ def invoice_documents(invoices: DataFrame, lines: DataFrame, rate: int = RATE_RU
         F.concat(F.lit("Rate: "), currency_label(F.col("rate")), F.lit("/h")),
         F.concat(F.lit("Amount: "), F.col("amount_label")),
         F.concat(F.lit("Notes: "), F.coalesce(F.col("notes"), F.lit(DASH))),
-        F.array_join(F.coalesce(F.transform("_groups", lambda g: g["text"]), F.array().cast("array<string>")),
-                     "\n"),
+        F.coalesce(F.array_join(F.transform("_groups", lambda g: g["text"]), "\n"), F.lit("Lines: none")),
     )
     return doc.select(F.col("id").alias("invoice_id"), text.alias("document"))
