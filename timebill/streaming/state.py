@@ -42,13 +42,23 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def bucket_count(spark: SparkSession, state_dir: str, sized_by: DataFrame) -> int:
-    """The bucket count of a state folder, chosen once from the size of the starting table, then kept."""
-    path = os.path.join(state_dir, "initial", "buckets")
-    if not path_exists(spark, path):
-        wanted = -(-estimated_bytes(sized_by) // BUCKET_BYTES)
-        spark.createDataFrame([(min(MAX_BUCKETS, max(MIN_BUCKETS, wanted)),)], "buckets int").write.mode(
-            "overwrite").parquet(path)
-    return spark.read.parquet(path).first()["buckets"]
+    """The bucket count of a state folder, chosen once from the size of the starting table, then kept.
+
+    It is recorded as the name of an empty folder (``initial/buckets-<n>``), so a
+    restart reads it from a file listing without running a job.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(os.path.join(state_dir, "initial"))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(folder):
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("buckets-"):
+                return int(name.removeprefix("buckets-"))
+    wanted = -(-estimated_bytes(sized_by) // BUCKET_BYTES)
+    count = min(MAX_BUCKETS, max(MIN_BUCKETS, wanted))
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(os.path.join(state_dir, "initial", f"buckets-{count}")))
+    return count
 
 
 class BucketedTable:
