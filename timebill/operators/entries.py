@@ -148,7 +148,10 @@ def ingest_report(submissions: DataFrame, stored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_versions"),
         F.first(F.struct("card_id", "hours_value", "minutes_value", "description", "date", "submitted_at",
                          "errors")).alias("_row"))
-    known = stored.select(F.col("id").alias("_sid")).distinct()
+    # Only stored ids that were submitted matter: filter the (large) stored table by the submitted ids
+    # before removing repeats, so it is never deduplicated as a whole.
+    submitted = per_id.select(F.col("id").alias("_sid"))
+    known = stored.select(F.col("id").alias("_sid")).join(submitted, "_sid", "left_semi").distinct()
     joined = per_id.join(known, per_id["id"] == known["_sid"], "left")
     dup = F.col("_versions") > 1
     errors = F.when(dup, F.array(F.lit("duplicate"))).otherwise(
