@@ -1,4 +1,5 @@
-"""Jobs that change tables. Each writes new paths and never overwrites a path it reads.
+"""Jobs that change tables. Each writes new paths: it never overwrites a path it reads, and refuses
+to write over an existing output path.
 
 Plain Parquet has no transactions spanning two tables, so jobs rely on write order
 and stable ids: an invoice's id is its request id and a line's id is
@@ -30,8 +31,8 @@ def read_or_empty(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once and read it back: the result is computed once and its lineage is cut."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` once to a new ``path`` and read it back: computed once, lineage cut."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -91,8 +92,8 @@ def apply_entry_changes(spark: SparkSession, entries: DataFrame, changes: DataFr
                         rejects_path: str) -> DataFrame:
     """Replay the write log and write the next entries table and the rejected changes."""
     nxt, rejected = entry_log.apply_entry_changes(entries, changes)
-    nxt.write.mode("overwrite").parquet(next_path)
-    rejected.write.mode("overwrite").parquet(rejects_path)
+    nxt.write.mode("errorifexists").parquet(next_path)
+    rejected.write.mode("errorifexists").parquet(rejects_path)
     return spark.read.schema(schemas.TIME_ENTRIES).parquet(next_path)
 
 
@@ -100,7 +101,7 @@ def update_time_entries(spark: SparkSession, entries: DataFrame, changes: DataFr
                         work_dir: str) -> DataFrame:
     """Apply patches, write the next entries table, and return the outcome per patch."""
     report, nxt = entry_ops.update_time_entries(entries, changes)
-    nxt.write.mode("overwrite").parquet(next_path)
+    nxt.write.mode("errorifexists").parquet(next_path)
     return stage(report, os.path.join(work_dir, "patch_outcomes"))
 
 
@@ -108,7 +109,7 @@ def delete_time_entries(spark: SparkSession, entries: DataFrame, changes: DataFr
                         work_dir: str) -> DataFrame:
     """Delete requested entries, write the next entries table, and return the removed rows."""
     removed, nxt = entry_ops.delete_time_entries(entries, changes)
-    nxt.write.mode("overwrite").parquet(next_path)
+    nxt.write.mode("errorifexists").parquet(next_path)
     return stage(removed, os.path.join(work_dir, "removed_entries"))
 
 
@@ -120,10 +121,10 @@ def settle_status_changes(spark: SparkSession, changes: DataFrame, invoices: Dat
     flow does, so an interrupted run leaves the invoice in its old status.
     """
     commands = stage(status_ops.card_commands(changes, invoices, lines), os.path.join(out_dir, "card_commands"))
-    card_ops.apply_card_commands(cards, commands).write.mode("overwrite").parquet(os.path.join(out_dir, "cards"))
-    status_ops.next_invoices(invoices, changes).write.mode("overwrite").parquet(os.path.join(out_dir, "invoices"))
+    card_ops.apply_card_commands(cards, commands).write.mode("errorifexists").parquet(os.path.join(out_dir, "cards"))
+    status_ops.next_invoices(invoices, changes).write.mode("errorifexists").parquet(os.path.join(out_dir, "invoices"))
     report = stage(status_ops.settle_report(changes, invoices, lines), os.path.join(out_dir, "report"))
-    report.where(~F.col("accepted")).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
+    report.where(~F.col("accepted")).write.mode("errorifexists").parquet(os.path.join(out_dir, "rejected"))
     return report
 
 
@@ -144,5 +145,5 @@ def delete_invoices(spark: SparkSession, invoices: DataFrame, lines: DataFrame,
 def export_invoice_documents(spark: SparkSession, invoices: DataFrame, lines: DataFrame, out_path: str) -> DataFrame:
     """Write one printable text document per invoice as JSON records (invoice_id, document)."""
     docs = reports.invoice_documents(invoices, lines)
-    docs.write.mode("overwrite").json(out_path)
+    docs.write.mode("errorifexists").json(out_path)
     return spark.read.schema("invoice_id string, document string").json(out_path)

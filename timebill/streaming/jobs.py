@@ -28,7 +28,7 @@ from ..operators import status as status_ops
 from ..operators.entry_log import replay_touched
 from ..sources import path_exists
 from ..sources.schemas import ENTRY_CHANGES, ENTRY_SUBMISSIONS, STATUS_CHANGES
-from .state import BucketedTable, VersionedTable, bucket_count, buckets_of
+from .state import BucketedTable, VersionedTable, bucket_count, buckets_of, write_once
 
 ENTRY_SCHEMA = ("id string, card_id bigint, hours int, minutes int, description string, date date, "
                 "created_at timestamp, updated_at timestamp")
@@ -118,7 +118,7 @@ class EntryChangeStream:
         self.base_cells = BucketedTable(self.spark, self._path("initial", "cells"), "card_id", n, _cells(self.base))
         summary_path = self._path("initial", "summary")
         if not path_exists(self.spark, summary_path):
-            _summary_from_cells(self.base_cells.all()).write.mode("overwrite").parquet(summary_path)
+            _summary_from_cells(self.base_cells.all()).write.mode("errorifexists").parquet(summary_path)
         self.base_summary = self.spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path)
         if self.cards is not None:
             boards_path = self._path("initial", "boards")
@@ -130,7 +130,7 @@ class EntryChangeStream:
                     F.coalesce("total_minutes_all", F.lit(0)).alias("k"))
                 totals = timed.groupBy("board_id").agg(F.sum("s").cast("bigint").alias("source_minutes"),
                                                        F.sum("k").cast("bigint").alias("tracked_minutes"))
-                _board_row(totals).write.mode("overwrite").parquet(boards_path)
+                _board_row(totals).write.mode("errorifexists").parquet(boards_path)
             self.base_boards = self.spark.read.schema(BOARD_SCHEMA).parquet(boards_path)
 
     # Current views ------------------------------------------------------------------------
@@ -204,7 +204,7 @@ class EntryChangeStream:
 
     def _stage(self, df: DataFrame, batch_id: int, name: str) -> DataFrame:
         path = self._path("staging", name, f"batch={batch_id}")
-        df.write.mode("overwrite").parquet(path)
+        write_once(df.write, path, self.spark)
         return self.spark.read.parquet(path)
 
 

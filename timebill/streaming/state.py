@@ -36,6 +36,17 @@ def buckets_of(keys: DataFrame, col: str, buckets: int) -> list[int]:
     return [r[0] for r in keys.select(bucket_of(col, buckets).alias("b")).distinct().collect()]
 
 
+def write_once(writer, path: str, spark: SparkSession) -> None:
+    """Write to ``path`` unless a committed write (``_SUCCESS``) is already there.
+
+    A write that failed before its commit left only hidden temporary files, which
+    readers skip, so the new attempt appends next to them.
+    """
+    if path_exists(spark, os.path.join(path, "_SUCCESS")):
+        return
+    writer.mode("append").parquet(path)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` (file sizes for a scan), without running it."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -67,7 +78,7 @@ class BucketedTable:
     def __init__(self, spark: SparkSession, path: str, key: str, buckets: int, source: DataFrame):
         if not path_exists(spark, path):
             (source.withColumn("_bucket", bucket_of(key, buckets)).repartition(buckets, "_bucket")
-             .write.partitionBy("_bucket").mode("overwrite").parquet(path))
+             .write.partitionBy("_bucket").mode("errorifexists").parquet(path))
         self.key, self.buckets = key, buckets
         self.df = spark.read.parquet(path)
         self.columns = list(source.columns)
@@ -90,8 +101,10 @@ class VersionedTable:
         self.bucket_key, self.buckets = bucket_key, buckets
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("_bucket", bucket_of(self.bucket_key, self.buckets)).write.partitionBy("_bucket")
-         .mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}")))
+        """Write a batch's versions once. A replayed batch whose versions were committed keeps them (the
+        replay would write the same rows); nothing already written is removed."""
+        write_once(df.withColumn("_bucket", bucket_of(self.bucket_key, self.buckets)).write.partitionBy("_bucket"),
+                   os.path.join(self.path, f"batch={batch_id}"), self.spark)
 
     def versions(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
         """Every version (with its ``batch``); optionally only batches before ``before`` and only ``buckets``."""
