@@ -1,0 +1,30 @@
+"""Stream state tables: written once per batch, newest version wins, buckets prune reads."""
+
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from timebill.streaming.state import BucketedTable, VersionedTable, buckets_of
+
+
+def test_versions_are_written_once_and_latest_wins(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="state-"), "t")
+    table = VersionedTable(spark, path, ["k"], "k bigint, v string, present boolean", "k", 4)
+    table.write(spark.createDataFrame([(1, "a", True), (2, "b", True)], "k bigint, v string, present boolean"), 0)
+    # A replay of batch 0 keeps what batch 0 committed.
+    table.write(spark.createDataFrame([(1, "zzz", True)], "k bigint, v string, present boolean"), 0)
+    table.write(spark.createDataFrame([(2, "c", False)], "k bigint, v string, present boolean"), 1)
+    latest = {r["k"]: (r["v"], r["present"], r["batch"]) for r in table.latest().collect()}
+    assert latest == {1: ("a", True, 0), 2: ("c", False, 1)}
+    assert table.latest(before=1).where("k = 2").first()["v"] == "b"
+
+
+def test_bucket_reads_return_only_asked_keys(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="bucketed-"), "t")
+    source = spark.range(1000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    table = BucketedTable(spark, path, "k", 16, source)
+    keys = spark.createDataFrame([(3,), (500,), (5000,)], "k bigint")
+    got = {r["k"]: r["v"] for r in table.lookup(keys, buckets_of(keys, "k", 16)).collect()}
+    assert got == {3: 6, 500: 1000}
+    assert table.all().count() == 1000
