@@ -27,3 +27,14 @@ def test_card_scan_reads_only_needed_columns(spark, sf001):
 def test_card_summary_pushes_its_filter_to_the_scan(spark, sf001):
     plan = q.card_time_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(card_id), EqualTo(card_id," in plan
+
+
+def test_library_avoids_slow_or_unsafe_calls():
+    import pathlib
+
+    import timebill
+
+    root = pathlib.Path(timebill.__file__).parent
+    source = "\n".join(p.read_text() for p in root.rglob("*.py"))
+    for banned in ("localCheckpoint", ".rdd", "@udf", "F.udf(", "pandas_udf", 'mode("overwrite")'):
+        assert banned not in source, banned
