@@ -34,37 +34,45 @@ OPEN_STATUSES = ("draft", "sent")
 # --- cards -------------------------------------------------------------------------------
 
 def latest_cards(spark: SparkSession, base: str) -> DataFrame:
+    """One current row per card (the greatest updated), all columns as stored."""
     return card_ops.latest_cards(Tables(spark, base).cards).select(*CARDS.fieldNames())
 
 
 def visible_cards(spark: SparkSession, base: str) -> DataFrame:
+    """Live cards that are not archived."""
     return card_ops.visible_cards(Tables(spark, base).cards)
 
 
 def billable_cards(spark: SparkSession, base: str) -> DataFrame:
+    """Visible cards in state Done, whatever time they carry."""
     return card_ops.billable_cards(Tables(spark, base).cards)
 
 
 def card_total_time(spark: SparkSession, base: str) -> DataFrame:
+    """Per card: tracker minutes, logged minutes and their total."""
     t = Tables(spark, base)
     return card_ops.card_total_time(t.cards, t.time_entries)
 
 
 def card_report(spark: SparkSession, base: str) -> DataFrame:
+    """One display row per visible card."""
     t = Tables(spark, base)
     return card_ops.card_report(t.cards, t.time_entries)
 
 
 def board_time_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per board: minutes over its visible cards, with a label."""
     t = Tables(spark, base)
     return card_ops.board_time_totals(t.cards, t.time_entries)
 
 
 def scan_live_cards(spark: SparkSession, base: str, board_id: int | None = None) -> DataFrame:
+    """Live cards of ``board_id``, or of every board when it is null or 0."""
     return card_ops.live_cards(Tables(spark, base).cards, board_id)
 
 
 def get_extended_cards(spark: SparkSession, base: str) -> DataFrame:
+    """Full current records of the selected cards, live or not."""
     t = Tables(spark, base)
     return card_ops.extended_cards(t.cards, t.selection)
 
@@ -87,10 +95,12 @@ def get_board_missing(spark: SparkSession, base: str, board_ids=None) -> DataFra
 
 
 def scan_spaces(spark: SparkSession, base: str) -> DataFrame:
+    """All spaces, read with their declared schema."""
     return Tables(spark, base).spaces
 
 
 def scan_boards(spark: SparkSession, base: str, space_id: int | None = DEFAULT_SPACE_ID) -> DataFrame:
+    """Boards of ``space_id``; null or 0 gives none."""
     cols = ["id", "space_id", "title", "description", "created", "updated"]
     boards = Tables(spark, base).boards.select(*cols)
     if not space_id:
@@ -111,31 +121,37 @@ def scan_billing_tables(spark: SparkSession, base: str) -> DataFrame:
 # --- selections ------------------------------------------------------------------------------
 
 def selected_cards(spark: SparkSession, base: str) -> DataFrame:
+    """Each request's selected ids resolved to live cards of its board."""
     t = Tables(spark, base)
     return sel_ops.selected_cards(t.selection, t.cards)
 
 
 def selection_time_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per request: summed minutes over its selected cards."""
     t = Tables(spark, base)
     return sel_ops.selection_time_totals(t.selection, t.cards, t.time_entries)
 
 
 def selection_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per request: selected, billable and selected-billable counts."""
     t = Tables(spark, base)
     return sel_ops.selection_coverage(t.selection, t.cards)
 
 
 def toggle_selection(spark: SparkSession, base: str) -> DataFrame:
+    """Selections after applying checkbox toggles of billable cards."""
     t = Tables(spark, base)
     return sel_ops.toggle_selection(t.selection, t.selection_toggles, t.cards)
 
 
 def toggle_select_all(spark: SparkSession, base: str) -> DataFrame:
+    """Selections after select-all (or clear-all when everything is selected)."""
     t = Tables(spark, base)
     return sel_ops.toggle_select_all(t.selection, t.cards)
 
 
 def summaries_for_cards(spark: SparkSession, base: str) -> DataFrame:
+    """Time summaries of the cards picked for billing."""
     t = Tables(spark, base)
     return entry_ops.summaries_for_cards(t.time_entries, t.selection)
 
@@ -143,36 +159,44 @@ def summaries_for_cards(spark: SparkSession, base: str) -> DataFrame:
 # --- time entries ----------------------------------------------------------------------------
 
 def time_tracking_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per card with entries: count, raw sums and the latest work date."""
     return entry_ops.time_tracking_summary(Tables(spark, base).time_entries)
 
 
 def card_time_summary(spark: SparkSession, base: str, card_id: int = DEFAULT_CARD_ID) -> DataFrame:
+    """The time summary of one card (no row when it has no entries)."""
     return entry_ops.card_time_summary(Tables(spark, base).time_entries, card_id)
 
 
 def card_entry_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per card: logged minutes carried into hours and minutes, with a label."""
     return entry_ops.card_entry_totals(Tables(spark, base).time_entries)
 
 
 def time_entry_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each card's entries, newest work date first, with labels."""
     return entry_ops.time_entry_history(Tables(spark, base).time_entries)
 
 
 def entries_with_card_title(spark: SparkSession, base: str) -> DataFrame:
+    """Every entry with its live card's title or 'Unknown Card'."""
     t = Tables(spark, base)
     return entry_ops.entries_with_card_title(t.time_entries, t.cards)
 
 
 def unknown_card_time(spark: SparkSession, base: str) -> DataFrame:
+    """Time logged on card ids missing from the export."""
     t = Tables(spark, base)
     return entry_ops.unknown_card_time(t.time_entries, t.cards)
 
 
 def normalize_time_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Submitted entries with typed values cleaned."""
     return entry_ops.normalize_submissions(Tables(spark, base).entry_submissions)
 
 
 def validate_time_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Submitted entries with every broken rule listed."""
     return entry_ops.validate_submissions(Tables(spark, base).entry_submissions).drop("description")
 
 
@@ -186,18 +210,21 @@ def ingest_time_entries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def update_time_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Apply field patches to stored entries; outcome per patch."""
     t = Tables(spark, base)
     run = new_run_dir(spark, "update-entries")
     return jobs.update_time_entries(spark, t.time_entries, t.entry_changes, os.path.join(run, "time_entries"), run)
 
 
 def delete_time_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Delete entries by id; the removed rows."""
     t = Tables(spark, base)
     run = new_run_dir(spark, "delete-entries")
     return jobs.delete_time_entries(spark, t.time_entries, t.entry_changes, os.path.join(run, "time_entries"), run)
 
 
 def apply_entry_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the ordered write log; the next entries table."""
     t = Tables(spark, base)
     run = new_run_dir(spark, "entry-log")
     return jobs.apply_entry_changes(spark, t.time_entries, t.entry_changes, os.path.join(run, "time_entries"),
@@ -207,21 +234,25 @@ def apply_entry_changes(spark: SparkSession, base: str) -> DataFrame:
 # --- invoices --------------------------------------------------------------------------------
 
 def resolve_space_board(spark: SparkSession, base: str) -> DataFrame:
+    """Billing requests with their board and space titles."""
     t = Tables(spark, base)
     return inv_ops.resolve_space_board(t.invoice_requests, t.boards, t.spaces).drop("notes")
 
 
 def invoice_line_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """The frozen lines each billing request would make."""
     t = Tables(spark, base)
     return inv_ops.request_lines(t.invoice_requests, t.selection, t.cards, t.boards, t.spaces, t.time_entries)
 
 
 def invoice_header_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per request: the card count and minutes its header would store."""
     lines = invoice_line_snapshot(spark, base)
     return inv_ops.header_totals(lines).withColumnRenamed("invoice_id", "request_id")
 
 
 def board_invoice_preview(spark: SparkSession, base: str) -> DataFrame:
+    """Per board: what its billable cards would be invoiced for now."""
     t = Tables(spark, base)
     return reports.board_invoice_preview(t.cards, t.boards, t.spaces, t.time_entries)
 
@@ -237,95 +268,114 @@ def create_invoices(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFram
 
 
 def get_invoice(spark: SparkSession, base: str) -> DataFrame:
+    """Headers for the invoice ids named by status changes, missing ids flagged."""
     t = Tables(spark, base)
     return inv_ops.get_invoices(t.invoices, t.status_changes.select(F.col("invoice_id").alias("requested_id")))
 
 
 def invoices_by_status(spark: SparkSession, base: str, statuses=OPEN_STATUSES) -> DataFrame:
+    """Invoices whose status is one of ``statuses``."""
     return inv_ops.invoices_by_status(Tables(spark, base).invoices, statuses)
 
 
 def list_invoices(spark: SparkSession, base: str) -> DataFrame:
+    """All invoices ranked newest first, missing creation times first."""
     return inv_ops.list_invoices(Tables(spark, base).invoices)
 
 
 def invoice_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Headers with totals recomputed from their lines."""
     t = Tables(spark, base)
     return inv_ops.invoice_summary(t.invoices, t.invoice_cards)
 
 
 def invoice_with_cards(spark: SparkSession, base: str) -> DataFrame:
+    """Headers with their lines nested in card id order."""
     t = Tables(spark, base)
     return inv_ops.invoice_with_cards(t.invoices, t.invoice_cards)
 
 
 def invoice_amount(spark: SparkSession, base: str) -> DataFrame:
+    """Per invoice: billed minutes and rubles from its lines."""
     t = Tables(spark, base)
     return inv_ops.invoice_amount(t.invoices, t.invoice_cards)
 
 
 def invoice_total_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    """Invoices whose stored totals differ from their lines."""
     t = Tables(spark, base)
     return inv_ops.invoice_total_mismatches(t.invoices, t.invoice_cards)
 
 
 def multiply_billed_cards(spark: SparkSession, base: str) -> DataFrame:
+    """Cards billed on two or more invoices."""
     t = Tables(spark, base)
     return inv_ops.multiply_billed_cards(t.invoices, t.invoice_cards)
 
 
 def card_billing_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per billed card: invoice count, minutes, latest invoice and status."""
     t = Tables(spark, base)
     return inv_ops.card_billing_history(t.invoices, t.invoice_cards)
 
 
 def board_billing_by_status(spark: SparkSession, base: str) -> DataFrame:
+    """Per board and status: invoices, minutes and rubles."""
     t = Tables(spark, base)
     return inv_ops.board_billing_by_status(t.invoices, t.invoice_cards)
 
 
 def uninvoiced_billable_cards(spark: SparkSession, base: str) -> DataFrame:
+    """Billable cards on no existing invoice, with their time."""
     t = Tables(spark, base)
     return inv_ops.uninvoiced_billable_cards(t.cards, t.time_entries, t.invoices, t.invoice_cards)
 
 
 def snapshot_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Lines whose frozen logged minutes no longer match the card."""
     t = Tables(spark, base)
     return inv_ops.snapshot_drift(t.invoices, t.invoice_cards, t.time_entries)
 
 
 def invoice_line_report(spark: SparkSession, base: str) -> DataFrame:
+    """One printable row per invoice line."""
     t = Tables(spark, base)
     return reports.invoice_line_report(t.invoices, t.invoice_cards)
 
 
 def invoice_header_report(spark: SparkSession, base: str) -> DataFrame:
+    """One display row per invoice."""
     t = Tables(spark, base)
     return reports.invoice_header_report(t.invoices, t.invoice_cards)
 
 
 def invoice_tag_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Per invoice and tag: occurrences and card ids."""
     t = Tables(spark, base)
     return reports.invoice_tag_groups(t.invoices, t.invoice_cards)
 
 
 def tag_group_order(spark: SparkSession, base: str) -> DataFrame:
+    """Per invoice: tag groups ranked by first appearance."""
     t = Tables(spark, base)
     return reports.tag_group_order(t.invoices, t.invoice_cards)
 
 
 def billed_minutes_by_tag(spark: SparkSession, base: str) -> DataFrame:
+    """Per tag: occurrences and billed minutes across invoices."""
     t = Tables(spark, base)
     return reports.billed_minutes_by_tag(t.invoices, t.invoice_cards)
 
 
 def export_invoice_documents(spark: SparkSession, base: str) -> DataFrame:
+    """One printable text document per invoice, written as JSON records."""
     t = Tables(spark, base)
     run = new_run_dir(spark, "invoice-documents")
     return jobs.export_invoice_documents(spark, t.invoices, t.invoice_cards, os.path.join(run, "documents"))
 
 
 def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Rows that break the stored schema's rules."""
     t = Tables(spark, base)
     return checks.constraint_violations(t.invoices, t.invoice_cards, t.time_entries)
 
@@ -339,6 +389,7 @@ def apply_defaults(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFrame
 
 
 def migrate_invoice_cards(spark: SparkSession, base: str) -> DataFrame:
+    """Lines in the current layout, written to a new table."""
     t = Tables(spark, base)
     run = new_run_dir(spark, "migrate-lines")
     out = jobs.migrate_invoice_cards(spark, t.invoice_cards, os.path.join(run, "invoice_cards"))
@@ -358,27 +409,32 @@ def delete_invoices(spark: SparkSession, base: str, invoice_ids=None) -> DataFra
 # --- status changes --------------------------------------------------------------------------
 
 def update_invoice_status(spark: SparkSession, base: str) -> DataFrame:
+    """Invoice statuses after the requested changes."""
     t = Tables(spark, base)
     return status_ops.next_invoices(t.invoices, t.status_changes).select("id", "status", "updated_at")
 
 
 def card_commands(spark: SparkSession, base: str) -> DataFrame:
+    """One archive or restore command per invoiced card."""
     t = Tables(spark, base)
     return status_ops.card_commands(t.status_changes, t.invoices, t.invoice_cards)
 
 
 def apply_card_commands(spark: SparkSession, base: str) -> DataFrame:
+    """The card table after the winning commands."""
     t = Tables(spark, base)
     commands = status_ops.card_commands(t.status_changes, t.invoices, t.invoice_cards)
     return card_ops.apply_card_commands(t.cards, commands).select("id", "condition", "archived")
 
 
 def preview_status_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Dry run of each accepted status change."""
     t = Tables(spark, base)
     return status_ops.preview_status_changes(t.status_changes, t.invoices)
 
 
 def settle_status_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Apply status changes and card commands; outcome per change."""
     t = Tables(spark, base)
     run = new_run_dir(spark, "settle")
     return jobs.settle_status_changes(spark, t.status_changes, t.invoices, t.invoice_cards, t.cards, run)
