@@ -13,8 +13,9 @@ from timebill.llm.staging import staged
 from timebill.llm.suffix_array import permuted_repeats, suffix_array
 from timebill.llm.text_arrays import SubstringHashes, bounded_slices, text_bytes
 
-ANCHOR = 24  # bytes; every passage of the least length holds one anchor, its substring with the smallest hash
+ANCHOR = 16  # bytes; every passage of the least length holds one anchor, its substring with the smallest hash
 LONGEST_RUN = 256
+MARK_BITS = 20
 SHARD_BYTES = 4 << 20
 # Anchors with more unlike surroundings than this are split further, so that no shard outgrows a task.
 CROWDED = 20_000
@@ -43,19 +44,46 @@ def _passages(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return least[starts].view(np.int64), hashes.of(starts, ends).view(np.int64), starts, ends
 
 
+def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
+    """The anchors that more than one document holds; each batch of documents is counted before it is shuffled."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in bounded_slices(batches, "text", 8 << 20):
+            data, offsets = text_bytes(rows.column("text"))
+            anchor, _, starts, _ = _passages(data, offsets, length)
+            text = np.searchsorted(offsets, starts, side="right") - 1
+            order = np.argsort(anchor, kind="stable")
+            anchor, text = anchor[order], text[order]
+            first = np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)]
+            last = np.append(first[1:], True)[:len(anchor)]
+            yield pa.RecordBatch.from_arrays([pa.array(anchor[first]), pa.array(1 + (text[first] != text[last]))],
+                                             ["anchor", "holders"])
+
+    return (docs.select("text").mapInArrow(count, "anchor long, holders long").groupBy("anchor")
+            .agg(F.sum("holders").alias("holders")).filter("holders > 1").select("anchor"))
+
+
 def segments(docs: DataFrame, length: int) -> DataFrame:
-    """``anchor``, ``content``, ``doc_id``, ``mark``, ``start`` and ``size`` of every document's segments."""
+    """``anchor``, ``content``, ``doc_id`` and ``place`` of every document's segments.
+
+    ``place`` packs the start, the size and the document's mark into one number, as all segments are shuffled.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_slices(batches, "text"):
             data, offsets = text_bytes(rows.column("text"))
             anchor, content, starts, ends = _passages(data, offsets, length)
             text = np.searchsorted(offsets, starts, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(content), *(rows.column(name).take(pa.array(text)) for name in ("doc_id", "mark")),
-                 pa.array((starts - offsets[text]).astype(np.int32)), pa.array((ends - starts).astype(np.int32))],
-                ["anchor", "content", "doc_id", "mark", "start", "size"])
+                [pa.array(anchor), pa.array(content), rows.column("doc_id").take(pa.array(text)),
+                 pa.array((starts - offsets[text]) << 32 | (ends - starts) << MARK_BITS | rows.column("mark").to_numpy()[text])],
+                ["anchor", "content", "doc_id", "place"])
+
+    return docs.mapInArrow(cut, "anchor long, content long, doc_id long, place long")
+
 
-    return docs.mapInArrow(cut, "anchor long, content long, doc_id long, mark long, start int, size int")
+def _unpacked(place: Column) -> list[Column]:
+    """``mark``, ``start`` and ``size`` of a segment."""
+    return [place.bitwiseAND((1 << MARK_BITS) - 1).alias("mark"), F.shiftright(place, 32).cast("int").alias("start"),
+            F.shiftright(place, MARK_BITS).bitwiseAND((1 << 32 - MARK_BITS) - 1).cast("int").alias("size")]
 
 
 def _with_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -105,17 +133,15 @@ def repeats_in_shard(pieces: list[bytes], doc_ids: np.ndarray, length: int) -> t
 
 def _repeats(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``mark``, ``start`` and ``size`` of stretches that repeat what a smaller document holds."""
-    cut = segments(docs, length)
-    shared = (cut.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .filter("low < high").select("anchor"))
-    cut = staged(cut.join(shared, "anchor"), "segments")
+    cut = staged(segments(docs, length).join(shared_anchors(docs, length), "anchor"), "segments")
     # Equal segments need no comparison: all but those of the smallest document are repeats as a whole.
     contents = staged(cut.groupBy("anchor", "content").agg(
-        F.min(F.struct("doc_id", "mark", "start", "size")).alias("first")), "contents")
+        F.min(F.struct("doc_id", "place")).alias("first")), "contents")
     copies = (cut.join(contents, ["anchor", "content"]).filter(F.col("doc_id") > F.col("first.doc_id"))
-              .select("doc_id", "mark", "start", "size"))
+              .select("doc_id", *_unpacked(F.col("place"))))
     rivals = contents.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
-    wanted = contents.join(rivals, "anchor").select("anchor", "first.*", (F.col("n") > CROWDED).alias("crowded"))
+    wanted = contents.join(rivals, "anchor").select(
+        "anchor", "first.doc_id", *_unpacked(F.col("first.place")), (F.col("n") > CROWDED).alias("crowded"))
     pieces = staged(_with_texts(docs, wanted, length), "pieces")
 
     total = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
@@ -141,7 +167,7 @@ def _repeats(docs: DataFrame, length: int) -> DataFrame:
 
 def _mark(text: Column) -> Column:
     """Tells rows apart that share an id but not their text."""
-    return F.xxhash64(text)
+    return F.xxhash64(text).bitwiseAND((1 << MARK_BITS) - 1)
 
 
 def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -152,7 +178,8 @@ def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     cross documents, and passages are judged on the texts as given. A null text is empty. Rows that repeat an
     id do not repeat each other; a row without an id neither loses bytes nor causes others to.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("mark", _mark(F.col("text")))
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.withColumn("mark", _mark(F.col("text")))
     stretches = (_repeats(docs.filter("doc_id IS NOT NULL"), length).groupBy("doc_id", "mark")
                  .agg(F.collect_list(F.struct("start", "size")).alias("repeats")))
 
