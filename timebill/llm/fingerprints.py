@@ -38,7 +38,7 @@ def _phrases(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     last = np.append(text[1:] != text[:-1], True)[:len(starts)]
     closes = last | (breaks[follows] > breaks[ends])
     words = hashes.of(starts, ends)
-    repeats = np.append(False, words[1:] == words[:-1])[:len(words)]
+    repeats = np.append(False, (words[1:] == words[:-1]) & ~closes[:-1])[:len(words)]
     cut = np.flatnonzero(closes | repeats | (words % np.uint64(PHRASE) == 0))
     stop = np.where(last, offsets[text + 1], follows)[cut]
     text = text[cut]

@@ -26,7 +26,6 @@ FIRST_NAMES = {
 }
 SYLLABLES = {"latin": "ba be bo da de do ka ke ko la le lo ma me mo na ne no ra re ro sa se so ta te to va ve vo za zo".split(),
              "cyrillic": "ба бе бо да де до ка ке ко ла ле ло ма ме мо на не но ра ре ро са се со та те то ва ве во за зо".split()}
-TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora Господин Госпожа"
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora Господин Госпожа".split()
 _LIST_OF = {name: key for key, names in FIRST_NAMES.items() for name in names}
 
@@ -147,7 +146,7 @@ def coded_entities(text: str) -> set[tuple[str, str]]:
         return " "
 
     def name(match: re.Match) -> str:
-        names = [match["last"]] + [match["given"].strip()] * bool(match["given"])
+        names = [match["last"], *(match["given"] or "").split()]
         found.update(("surname", name.lower()) for name in names if name not in _LIST_OF)
         return match[0]
 
