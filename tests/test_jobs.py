@@ -67,10 +67,13 @@ def test_ingest_rerun_appends_nothing(spark, tables):
     accepted = report.where("accepted").count()
     assert report.count() == t.entry_submissions.select("id").distinct().count()
     assert spark.read.parquet(added).count() == accepted
+    refused = spark.read.parquet(quarantine).count()
+    assert refused == report.count() - accepted
     stored = t.time_entries.unionByName(spark.read.schema(t.time_entries.schema).parquet(added))
     again = jobs.ingest_time_entries(spark, t.entry_submissions, stored, added, quarantine, os.path.join(run, "w2"))
     assert again.where("accepted").count() == 0
     assert spark.read.parquet(added).count() == accepted
+    assert spark.read.parquet(quarantine).count() == refused
 
 
 def test_migration_is_idempotent(spark, tables):

@@ -17,5 +17,7 @@ def utc_timestamp(value) -> Column:
             value = value.replace(tzinfo=timezone.utc)
         return F.lit(value.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")).cast("timestamp")
     text = str(value)
+    if len(text) == len("2026-03-01"):
+        text += "T00:00:00"
     has_zone = text.endswith("Z") or "+" in text[10:] or text[10:].count("-") > 0
     return F.lit(text if has_zone else text + "Z").cast("timestamp")

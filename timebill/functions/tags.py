@@ -17,6 +17,9 @@ def tag_names(tags) -> Column:
     gives its compact JSON text. Names are kept exactly (case, spaces, Unicode).
     """
     t = F.col(tags) if isinstance(tags, str) else tags
+    # The parsers ignore text after the value. Set before another element, only a whole value gives two elements.
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]"))), "$", "array<variant>")
+    t = F.when(F.size(pair) == 2, t)
     # Raw compact text of each element (objects keep their key order).
     texts = F.from_json(t, "array<string>")
     # The same elements as variants, to tell strings from objects and read typed names. Zipping the two

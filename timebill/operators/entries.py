@@ -39,16 +39,15 @@ def card_time_summary(entries: DataFrame, card_id: int) -> DataFrame:
 
 
 def summaries_for_cards(entries: DataFrame, ids: DataFrame) -> DataFrame:
-    """Summaries of the cards in ``ids`` (column ``card_id``). Filters entries before aggregating."""
+    """Summaries of the cards in ``ids`` (column ``card_id``). Entries are summed first, so a busy card is one row in the join."""
     wanted = ids.select("card_id").where(F.col("card_id").isNotNull()).distinct()
-    return time_tracking_summary(entries.join(wanted, "card_id", "left_semi"))
+    return time_tracking_summary(entries).join(wanted, "card_id", "left_semi")
 
 
 def unknown_card_time(entries: DataFrame, cards: DataFrame) -> DataFrame:
     """Time logged on card ids that match no card row in the export."""
     known = cards.select(F.col("id").alias("card_id"))
-    orphans = entries.join(known, "card_id", "left_anti")
-    return time_tracking_summary(orphans).select("card_id", "entries_count", "total_minutes_all",
+    return time_tracking_summary(entries).join(known, "card_id", "left_anti").select("card_id", "entries_count", "total_minutes_all",
                                                  "last_entry_date")
 
 

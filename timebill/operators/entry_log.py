@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ FOLD_INPUT = ["id", "seq", "op", "card_id", "hours", "minutes", "description", "
               "created_at", "updated_at"]
 
 FOLD_OUTPUT = ("kind string, id string, seq long, reason string, card_id long, hours int, minutes int, "
-               "description string, date date, created_at timestamp, updated_at timestamp")
+               "description string, date date, created_at long, updated_at long")
 
 
 def _valid(hours, minutes, date) -> bool:
@@ -36,17 +36,6 @@ def _valid(hours, minutes, date) -> bool:
     return 0 <= hours <= 23 and 0 <= minutes <= 59 and not (hours == 0 and minutes == 0)
 
 
-def _value(v):
-    """A plain Python value from a pandas cell: missing values become None, numbers become int."""
-    if v is None or v is pd.NaT or v is pd.NA:
-        return None
-    if isinstance(v, float):
-        return None if v != v else int(v)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return v.item()
-    return v
-
-
 class _Replayer:
     """Folds one entry id at a time over rows sorted by (id, seq), stored row (seq null) first."""
 
@@ -106,26 +95,16 @@ class _Replayer:
         if reason is not None:
             self._emit(kind="rejected", id=rec["id"], seq=rec["seq"], reason=reason)
 
-    def flush(self, final: bool) -> pd.DataFrame:
+    def flush(self, final: bool) -> pa.RecordBatch:
         if final:
             self._close()
         cols, self.out = self.out, {n: [] for n in OUTPUT_NAMES}
-        return pd.DataFrame({
-            "kind": pd.Series(cols["kind"], dtype="object"),
-            "id": pd.Series(cols["id"], dtype="object"),
-            "seq": pd.array(cols["seq"], dtype="Int64"),
-            "reason": pd.Series(cols["reason"], dtype="object"),
-            "card_id": pd.array(cols["card_id"], dtype="Int64"),
-            "hours": pd.array(cols["hours"], dtype="Int32"),
-            "minutes": pd.array(cols["minutes"], dtype="Int32"),
-            "description": pd.Series(cols["description"], dtype="object"),
-            "date": pd.Series(cols["date"], dtype="object"),
-            "created_at": pd.to_datetime(pd.Series(cols["created_at"], dtype="object")),
-            "updated_at": pd.to_datetime(pd.Series(cols["updated_at"], dtype="object")),
-        })
+        return pa.RecordBatch.from_pydict(cols, schema=OUTPUT_SCHEMA)
 
 
 OUTPUT_NAMES = [f.split(" ")[0] for f in FOLD_OUTPUT.split(", ")]
+_ARROW_TYPES = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "date": pa.date32()}
+OUTPUT_SCHEMA = pa.schema([(n, _ARROW_TYPES[t]) for n, t in (f.split(" ") for f in FOLD_OUTPUT.split(", "))])
 
 
 def replay_sorted(batches):
@@ -136,9 +115,8 @@ def replay_sorted(batches):
     """
     replayer = _Replayer()
     for batch in batches:
-        lists = {c: batch[c].tolist() for c in FOLD_INPUT}
-        for i in range(len(batch)):
-            replayer.step({c: _value(lists[c][i]) for c in FOLD_INPUT})
+        for record in batch.to_pylist():
+            replayer.step(record)
         yield replayer.flush(final=False)
     yield replayer.flush(final=True)
 
@@ -158,7 +136,10 @@ def replay_touched(entries: DataFrame, changes: DataFrame) -> DataFrame:
         "hours", "minutes", "description", "date", F.lit(None).cast("timestamp").alias("changed_at"),
         "created_at", "updated_at")
     rows = log.unionByName(stored).repartition("id").sortWithinPartitions("id", F.col("seq").asc_nulls_first())
-    return rows.mapInPandas(replay_sorted, FOLD_OUTPUT)
+    # Timestamps pass through the fold as microseconds, so that no session time zone can move them.
+    times = ("changed_at", "created_at", "updated_at")
+    folded = rows.withColumns({c: F.unix_micros(c) for c in times}).mapInArrow(replay_sorted, FOLD_OUTPUT)
+    return folded.withColumns({c: F.timestamp_micros(c) for c in times[1:]})
 
 
 def apply_entry_changes(entries: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -79,11 +79,17 @@ def ingest_time_entries(spark: SparkSession, submissions: DataFrame, stored: Dat
     """Validate submissions, append accepted ones to ``entries_path``, quarantine the rest.
 
     ``stored`` is every entry stored so far (including what ``entries_path`` holds).
-    A rerun finds its own earlier rows stored and appends nothing.
+    A rerun appends nothing: ids that either table holds already are not quarantined again.
     """
     report = stage(entry_ops.ingest_report(submissions, stored), os.path.join(work_dir, "ingest_report"))
+    held = read_or_empty(spark, entries_path, "time_entries").select("id")
+    if path_exists(spark, quarantine_path):
+        held = held.union(spark.read.schema(report.schema).parquet(quarantine_path).select("id"))
+    held = stage(held.distinct().withColumnRenamed("id", "held_id"), os.path.join(work_dir, "held_ids"))
     entry_ops.accepted_entries(report).write.mode("append").parquet(entries_path)
-    report.where(~F.col("accepted")).write.mode("append").parquet(quarantine_path)
+    refused = report.where(~F.col("accepted"))
+    (refused.join(held, refused["id"].eqNullSafe(held["held_id"]), "left_anti")
+     .write.mode("append").parquet(quarantine_path))
     return report.select("id", "card_id", "hours_value", "minutes_value", "description", "date", "accepted",
                          "errors")
 

@@ -397,9 +397,9 @@ def migrate_invoice_cards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delete_invoices(spark: SparkSession, base: str, invoice_ids=None) -> DataFrame:
-    """Delete ``invoice_ids``, by default the invoices that status requests ask to void."""
+    """Delete ``invoice_ids``, by default those named in the stored deletion requests."""
     t = Tables(spark, base)
-    ids = (t.status_changes.where(F.col("status") == "void").select("invoice_id") if invoice_ids is None
+    ids = (t.invoice_deletions.select("invoice_id").dropna() if invoice_ids is None
            else spark.createDataFrame([(str(i),) for i in invoice_ids], "invoice_id string"))
     run = new_run_dir(spark, "delete-invoices")
     _headers, lines = jobs.delete_invoices(spark, t.invoices, t.invoice_cards, ids, run)

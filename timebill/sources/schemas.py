@@ -70,6 +70,8 @@ INVOICE_CARDS = _fields(
 STATUS_CHANGES = _fields(("seq", LongType()), ("invoice_id", StringType()), ("status", StringType()),
                          ("changed_at", TimestampType()))
 
+INVOICE_DELETIONS = _fields(("seq", LongType()), ("invoice_id", StringType()), ("requested_at", TimestampType()))
+
 INVOICE_REQUESTS = _fields(("request_id", StringType()), ("board_id", LongType()), ("notes", StringType()),
                            ("requested_at", TimestampType()))
 
@@ -88,6 +90,7 @@ TABLES = {
     "invoices": INVOICES,
     "invoice_cards": INVOICE_CARDS,
     "status_changes": STATUS_CHANGES,
+    "invoice_deletions": INVOICE_DELETIONS,
     "invoice_requests": INVOICE_REQUESTS,
     "selection": SELECTION,
     "selection_toggles": SELECTION_TOGGLES,

@@ -102,6 +102,10 @@ class Tables:
     def status_changes(self) -> DataFrame:
         return self.read("status_changes")
 
+    @cached_property
+    def invoice_deletions(self) -> DataFrame:
+        return self.read("invoice_deletions")
+
     @cached_property
     def invoice_requests(self) -> DataFrame:
         return self.read("invoice_requests")
