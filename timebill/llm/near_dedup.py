@@ -116,7 +116,8 @@ def _links(docs: DataFrame, sets: DataFrame, star_rounds: int = 6) -> DataFrame:
 
     A list of n nodes has n * n / 2 pairs, which a large group of near copies would not survive. So each round
     tests only the pairs of one node of a list with those not connected to it yet. When few unconnected pairs
-    are left, all of them are tested, so that no link between two components is missed.
+    are left, or a round no longer connects half of them, all that are left are tested, so that no link between
+    two components is missed.
     """
     lists = staged(inverted_lists(sets), "lists")
     lists = staged(lists.join(lists.groupBy("value").count().filter("count > 1").select("value"), "value"), "lists")
@@ -129,7 +130,7 @@ def _links(docs: DataFrame, sets: DataFrame, star_rounds: int = 6) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(members, "node", "left_semi")
     full_sets = staged(texts.mapInArrow(full, "node long, full binary").join(sets.select("node", "sketch"), "node"), "sets")
-    links, component = None, members.select("node", F.col("node").alias("component"))
+    links, pairs_before, component = None, None, members.select("node", F.col("node").alias("component"))
     for turn in range(star_rounds + 1):
         placed = lists.join(component, "node")
         parts = placed.groupBy("value", "component").count()
@@ -140,7 +141,9 @@ def _links(docs: DataFrame, sets: DataFrame, star_rounds: int = 6) -> DataFrame:
         if not rows_left:
             break
         placed = placed.join(lists_left.select("value"), "value")
-        last = turn == star_rounds or pairs_left <= 4 * rows_left
+        last = (turn == star_rounds or pairs_left <= 4 * rows_left
+                or (pairs_before is not None and 2 * pairs_left > pairs_before))
+        pairs_before = pairs_left
         if last:
             hubs = placed.select("value", F.col("node").alias("hub"), F.col("component").alias("hub_component"))
         else:
