@@ -117,3 +117,8 @@ def test_delete_is_idempotent(spark):
     assert [r["id"] for r in removed.collect()] == ["b"]
     removed2, nxt2 = entry_ops.delete_time_entries(nxt, changes)
     assert removed2.count() == 0 and nxt2.count() == 1
+
+
+def test_replay_reports_only_changes_that_break_a_rule(spark):
+    _, rejected = apply_entry_changes(*_made_up_entries(spark))
+    assert {(r["seq"], r["reason"]) for r in rejected.collect()} == {(1, "invalid"), (3, "unknown_id")}

@@ -1,152 +1,92 @@
 """Replay of the ordered time-entry write log (inserts, updates, deletes) onto stored entries.
 
-Each change sees every earlier change on the same entry, so the replay is a
-sequential fold per entry id. Entries are independent of each other: the job
-shuffles only the change log and the stored rows of the ids it touches, folds
-each id's history in seq order, and passes every untouched entry through with an
-anti join, so the large entries table never leaves the JVM.
+Each change sees every earlier change on the same entry, so an entry's history is sorted by ``seq`` and folded
+by one Spark expression. Entries are independent of each other: only the change log and the stored rows of the
+ids it touches are shuffled, and every untouched entry passes through an anti join.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .entries import ENTRY_COLUMNS, distinct_changes
-
-# Ship the fold to Python workers by value, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-KNOWN_OPS = ("insert", "update", "delete")
-
-FOLD_INPUT = ["id", "seq", "op", "card_id", "hours", "minutes", "description", "date", "changed_at",
-              "created_at", "updated_at"]
-
-FOLD_OUTPUT = ("kind string, id string, seq long, reason string, card_id long, hours int, minutes int, "
-               "description string, date date, created_at long, updated_at long")
-
-
-def _valid(hours, minutes, date) -> bool:
-    if hours is None or minutes is None or date is None:
-        return False
-    return 0 <= hours <= 23 and 0 <= minutes <= 59 and not (hours == 0 and minutes == 0)
-
-
-class _Replayer:
-    """Folds one entry id at a time over rows sorted by (id, seq), stored row (seq null) first."""
-
-    def __init__(self):
-        self.current_id = None
-        self.state = None
-        self.out = {n: [] for n in OUTPUT_NAMES}
-
-    def _emit(self, **row):
-        for n in OUTPUT_NAMES:
-            self.out[n].append(row.get(n))
-
-    def _close(self):
-        if self.current_id is not None and self.state is not None:
-            self._emit(kind="row", **self.state)
-        self.current_id, self.state = None, None
-
-    def step(self, rec: dict):
-        if rec["id"] != self.current_id:
-            self._close()
-            self.current_id = rec["id"]
-        if rec["seq"] is None:
-            self.state = {c: rec[c] for c in ENTRY_COLUMNS}
-            return
-        op, state, reason = rec["op"], self.state, None
-        if op == "insert":
-            if state is not None:
-                reason = "exists"
-            elif rec["card_id"] is None:
-                reason = "no_card"
-            elif not _valid(rec["hours"], rec["minutes"], rec["date"]):
-                reason = "invalid"
-            else:
-                self.state = {"id": rec["id"], "card_id": rec["card_id"], "hours": rec["hours"],
-                              "minutes": rec["minutes"], "description": rec["description"], "date": rec["date"],
-                              "created_at": rec["changed_at"], "updated_at": rec["changed_at"]}
-        elif op == "update":
-            if state is None:
-                reason = "unknown_id"
-            else:
-                merged = dict(state)
-                for c in ("hours", "minutes", "description", "date"):
-                    if rec[c] is not None:
-                        merged[c] = rec[c]
-                if _valid(merged["hours"], merged["minutes"], merged["date"]):
-                    merged["updated_at"] = rec["changed_at"]
-                    self.state = merged
-                else:
-                    reason = "invalid"
-        elif op == "delete":
-            if state is None:
-                reason = "unknown_id"
-            else:
-                self.state = None
-        else:
-            reason = "unknown_op"
-        if reason is not None:
-            self._emit(kind="rejected", id=rec["id"], seq=rec["seq"], reason=reason)
-
-    def flush(self, final: bool) -> pa.RecordBatch:
-        if final:
-            self._close()
-        cols, self.out = self.out, {n: [] for n in OUTPUT_NAMES}
-        return pa.RecordBatch.from_pydict(cols, schema=OUTPUT_SCHEMA)
-
-
-OUTPUT_NAMES = [f.split(" ")[0] for f in FOLD_OUTPUT.split(", ")]
-_ARROW_TYPES = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "date": pa.date32()}
-OUTPUT_SCHEMA = pa.schema([(n, _ARROW_TYPES[t]) for n, t in (f.split(" ") for f in FOLD_OUTPUT.split(", "))])
-
-
-def replay_sorted(batches):
-    """Fold a partition's rows, sorted by (id, seq) with each stored row first, batch by batch.
-
-    Only the entry being folded is held in memory, so an id with a very long
-    history streams through in Arrow batches instead of being collected.
-    """
-    replayer = _Replayer()
-    for batch in batches:
-        for record in batch.to_pylist():
-            replayer.step(record)
-        yield replayer.flush(final=False)
-    yield replayer.flush(final=True)
+from .entries import ENTRY_COLUMNS, distinct_changes, passes_entry_rules
+
+ROW = "struct<card_id: bigint, hours: int, minutes: int, description: string, date: date, created_at: timestamp, updated_at: timestamp>"
+REJECTED = "array<struct<seq: bigint, reason: string>>"
+PATCHED = ("hours", "minutes", "description", "date")
+
+
+def log_step() -> Column:
+    """A row of the write log, or a stored entry (``seq`` null), as one step of an entry's history."""
+    return F.struct("seq", "op", "card_id", *PATCHED, "changed_at", "created_at", "updated_at")
+
+
+def stored_steps(entries: DataFrame) -> DataFrame:
+    """Stored entries with the columns that a history's steps have."""
+    return entries.select(*ENTRY_COLUMNS, F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("op"),
+                          F.lit(None).cast("timestamp").alias("changed_at"))
+
+
+def change_steps(changes: DataFrame) -> DataFrame:
+    """Logged changes with the columns that a history's steps have."""
+    none = F.lit(None).cast("timestamp")
+    return changes.select("seq", "op", "id", "card_id", "hours", "minutes", "description", "date", "changed_at",
+                          none.alias("created_at"), none.alias("updated_at"))
+
+
+def replayed(history: Column) -> Column:
+    """The entry that a sorted history ends with (``row``, null if there is none) and the changes it ``rejected``."""
+    def step(state: Column, change: Column) -> Column:
+        row, op = state["row"], F.coalesce(change["op"], F.lit(""))
+        new = {c: change[c] for c in ("card_id", *PATCHED)} | {"created_at": change["changed_at"]}
+        patched = {c: F.coalesce(change[c], row[c]) for c in PATCHED}
+        patched = {"card_id": row["card_id"], **patched, "created_at": row["created_at"]}
+
+        def entry(values: dict[str, Column], updated_at: Column) -> Column:
+            return F.struct(*[v.alias(c) for c, v in values.items()], updated_at.alias("updated_at")).cast(ROW)
+
+        def broken(values: dict[str, Column]) -> Column:
+            return values["date"].isNull() | ~passes_entry_rules(values["hours"], values["minutes"])
+
+        reason = (F.when(change["seq"].isNull() | (op == "delete"), F.lit(None).cast("string"))
+                  .when(op == "insert", F.when(row.isNotNull(), "exists").when(change["card_id"].isNull(), "no_card")
+                        .when(broken(new), "invalid"))
+                  .when(op == "update", F.when(row.isNull(), "unknown_id").when(broken(patched), "invalid"))
+                  .otherwise("unknown_op"))
+        after = (F.when(change["seq"].isNull(), entry(new | {"created_at": change["created_at"]}, change["updated_at"]))
+                 .when(reason.isNotNull(), row)
+                 .when(op == "insert", entry(new, change["changed_at"]))
+                 .when(op == "update", entry(patched, change["changed_at"])))
+        refused = F.when(reason.isNull(), state["rejected"]).otherwise(
+            F.concat(state["rejected"], F.array(F.struct(change["seq"].alias("seq"), reason.alias("reason"))).cast(REJECTED)))
+        return F.struct(after.alias("row"), refused.alias("rejected"))
+
+    start = F.struct(F.lit(None).cast(ROW).alias("row"), F.array().cast(REJECTED).alias("rejected"))
+    return F.aggregate(history, start, step)
 
 
 def replay_touched(entries: DataFrame, changes: DataFrame) -> DataFrame:
-    """Fold the stored rows and distinct changes of every id named in ``changes``.
-
-    Returns rows of kind 'row' (the entry's final state) and 'rejected' (a change
-    that did not apply, with its reason).
-    """
-    log = distinct_changes(changes).select(
-        "id", "seq", "op", "card_id", "hours", "minutes", "description", "date", "changed_at",
-        F.lit(None).cast("timestamp").alias("created_at"), F.lit(None).cast("timestamp").alias("updated_at"))
-    touched = log.select("id").distinct()
-    stored = entries.join(touched, "id", "left_semi").select(
-        "id", F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("op"), "card_id",
-        "hours", "minutes", "description", "date", F.lit(None).cast("timestamp").alias("changed_at"),
-        "created_at", "updated_at")
-    rows = log.unionByName(stored).repartition("id").sortWithinPartitions("id", F.col("seq").asc_nulls_first())
-    # Timestamps pass through the fold as microseconds, so that no session time zone can move them.
-    times = ("changed_at", "created_at", "updated_at")
-    folded = rows.withColumns({c: F.unix_micros(c) for c in times}).mapInArrow(replay_sorted, FOLD_OUTPUT)
-    return folded.withColumns({c: F.timestamp_micros(c) for c in times[1:]})
+    """``id``, final ``row`` and ``rejected`` changes of every id named in ``changes``."""
+    log = distinct_changes(changes)
+    stored = entries.join(log.select("id").distinct(), "id", "left_semi")
+    steps = change_steps(log).unionByName(stored_steps(stored)).select("id", log_step().alias("step"))
+    histories = steps.groupBy("id").agg(F.sort_array(F.collect_list("step")).alias("history"))
+    return histories.select("id", replayed(F.col("history")).alias("end")).select("id", "end.row", "end.rejected")
+
+
+def next_entries(entries: DataFrame, changes: DataFrame, replay: DataFrame) -> DataFrame:
+    """The entries table after a replay: untouched entries and what the touched ones ended as."""
+    untouched = entries.join(changes.select("id").distinct(), "id", "left_anti").select(*ENTRY_COLUMNS)
+    return untouched.unionByName(replay.where(F.col("row").isNotNull()).select("id", "row.*").select(*ENTRY_COLUMNS))
+
+
+def rejected_changes(replay: DataFrame) -> DataFrame:
+    """``seq``, ``id`` and ``reason`` of every change that a replay rejected."""
+    return replay.select("id", F.explode("rejected").alias("r")).select("r.seq", "id", "r.reason")
 
 
 def apply_entry_changes(entries: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replay the write log; returns (next entries table, rejected changes with seq and reason)."""
-    folded = replay_touched(entries, changes)
-    touched = distinct_changes(changes).select("id").distinct()
-    untouched = entries.join(touched, "id", "left_anti").select(*ENTRY_COLUMNS)
-    final = folded.where(F.col("kind") == "row").select(*ENTRY_COLUMNS)
-    rejected = folded.where(F.col("kind") == "rejected").select("seq", "id", "reason")
-    return untouched.unionByName(final), rejected
+    replay = replay_touched(entries, changes)
+    return next_entries(entries, changes, replay), rejected_changes(replay)

@@ -95,11 +95,11 @@ def ingest_time_entries(spark: SparkSession, submissions: DataFrame, stored: Dat
 
 
 def apply_entry_changes(spark: SparkSession, entries: DataFrame, changes: DataFrame, next_path: str,
-                        rejects_path: str) -> DataFrame:
-    """Replay the write log and write the next entries table and the rejected changes."""
-    nxt, rejected = entry_log.apply_entry_changes(entries, changes)
-    nxt.write.mode("errorifexists").parquet(next_path)
-    rejected.write.mode("errorifexists").parquet(rejects_path)
+                        rejects_path: str, work_dir: str) -> DataFrame:
+    """Replay the write log once and write the next entries table and the rejected changes."""
+    replay = stage(entry_log.replay_touched(entries, changes), os.path.join(work_dir, "replay"))
+    entry_log.next_entries(entries, changes, replay).write.mode("errorifexists").parquet(next_path)
+    entry_log.rejected_changes(replay).write.mode("errorifexists").parquet(rejects_path)
     return spark.read.schema(schemas.TIME_ENTRIES).parquet(next_path)
 
 

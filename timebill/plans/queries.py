@@ -228,7 +228,7 @@ def apply_entry_changes(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     run = new_run_dir(spark, "entry-log")
     return jobs.apply_entry_changes(spark, t.time_entries, t.entry_changes, os.path.join(run, "time_entries"),
-                                    os.path.join(run, "rejected"))
+                                    os.path.join(run, "rejected"), run)
 
 
 # --- invoices --------------------------------------------------------------------------------
