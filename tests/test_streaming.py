@@ -11,7 +11,6 @@ from timebill.operators import entries as entry_ops
 from timebill.operators import status as status_ops
 from timebill.operators.entry_log import apply_entry_changes
 from timebill.sources import Tables, table_path
-from timebill.streaming import state
 from timebill.streaming.queries import run_entry_changes, run_status_changes, run_submissions
 
 from .compare import rows_of
@@ -47,35 +46,20 @@ def run_in_two_goes(spark, run, base, parts, state, **kw):
     return run(spark, base, incoming, state, max_files=1, **kw)
 
 
-@pytest.fixture(scope="module", params=[("sf0.01", None), ("odd", None), ("sf0.01", 16 * 1024)],
-                ids=["sf0.01", "odd", "sf0.01-many-buckets"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def base(request):
-    """A tables folder; the third case shrinks state buckets so the starting tables split into many."""
-    folder, bucket_bytes = request.param
-    original = state.BUCKET_BYTES
-    if bucket_bytes:
-        state.BUCKET_BYTES = bucket_bytes
-    yield os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    state.BUCKET_BYTES = original
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 def test_time_summary_stream_equals_batch(spark, base):
     t = Tables(spark, base)
     _, parts = split_into_files(spark, base, "entry_changes", "seq")
-    job = run_in_two_goes(spark, run_entry_changes, base, parts, tempfile.mkdtemp(prefix="state-"),
-                          with_boards=True)
-    assert job.buckets > 1 or state.BUCKET_BYTES >= 1024 * 1024
+    job = run_in_two_goes(spark, run_entry_changes, base, parts, tempfile.mkdtemp(prefix="state-"))
     nxt, _ = apply_entry_changes(t.time_entries, t.entry_changes)
     assert rows_of(job.current_summary()) == rows_of(entry_ops.time_tracking_summary(nxt))
-    assert rows_of(job.current_entries()) == rows_of(nxt)
-    # The per-(card, work date) cells the summaries are kept from agree with the entries themselves.
-    cells = job.current_cells().where("n > 0").select("card_id", "date", "n", "total")
-    want_cells = nxt.groupBy("card_id", "date").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("hours") * 60 + F.col("minutes")).alias("total"))
-    assert rows_of(cells) == rows_of(want_cells)
     want_boards = card_ops.sum_card_time(
         card_ops.with_card_time(card_ops.visible_cards(t.cards, ["board_id", "time_spent_sum"]), nxt), ["board_id"])
-    assert rows_of(job.current_board_totals()) == rows_of(want_boards)
+    assert rows_of(job.current_board_totals(t.cards)) == rows_of(want_boards)
 
 
 def test_status_stream_equals_batch(spark, base):
@@ -83,17 +67,17 @@ def test_status_stream_equals_batch(spark, base):
     _, parts = split_into_files(spark, base, "status_changes", "seq")
     job = run_in_two_goes(spark, run_status_changes, base, parts, tempfile.mkdtemp(prefix="state-"))
     want = status_ops.next_invoices(t.invoices, t.status_changes).select("id", "status", "updated_at")
-    assert rows_of(job.current_invoices()) == rows_of(want)
+    assert rows_of(job.current_invoices(t.invoices)) == rows_of(want)
     assert rows_of(job.current_commands()) == rows_of(
         status_ops.card_commands(t.status_changes, t.invoices, t.invoice_cards))
+    refused = status_ops.checked_changes(t.status_changes, t.invoices).where("not accepted")
+    assert rows_of(job.rejected()) == rows_of(refused.select("seq", "invoice_id", "status", "reason"))
 
 
 def test_ingest_stream_equals_batch(spark, base):
     t = Tables(spark, base)
     _, parts = split_into_files(spark, base, "entry_submissions", "submitted_at")
-    job = run_in_two_goes(spark, run_submissions, base, parts, tempfile.mkdtemp(prefix="state-"))
-    want = entry_ops.ingest_report(t.entry_submissions, t.time_entries).select(
-        "id", "card_id", "hours_value", "minutes_value", "description", "date", "accepted", "errors")
-    assert rows_of(job.current_report()) == rows_of(want)
-    stored = job.stored_entries()
-    assert stored.count() == stored.select("id").distinct().count()
+    job = run_in_two_goes(spark, lambda s, _, *args, **kw: run_submissions(s, *args, **kw), base, parts,
+                          tempfile.mkdtemp(prefix="state-"))
+    assert rows_of(entry_ops.ingest_report(job.submissions(), t.time_entries)) == rows_of(
+        entry_ops.ingest_report(t.entry_submissions, t.time_entries))

@@ -1,308 +1,168 @@
-"""Streaming jobs: per-card summaries and board totals over the entry write log, invoice statuses
-and card commands over status changes, and validated storage of entry submissions.
+"""Streaming jobs over the entry write log, invoice status changes and entry submissions.
 
-All three follow one pattern inside ``foreachBatch``:
+Each stream gathers what is known of a key (an entry, invoice or submission id) in Spark's own state store and
+appends what a micro-batch changed to a table; the current result is a view of that table. The starting tables
+flow through the same state, so a batch reads only its new rows. Every appended row follows from the state alone
+and says how far it reaches, so a replayed batch, a redelivered change or a late one alters nothing.
 
-1. drop rows already seen (redeliveries) by their key, and log the new ones;
-2. find the keys the batch touches (entry ids, invoice ids, submission ids);
-3. recompute those keys from the starting table plus their whole logged history,
-   so arrival order, late rows and backdated work dates cannot change the result;
-4. write new versions of only the touched keys (``state.VersionedTable``).
-
-State is split into hash buckets of the touched key, so a batch reads only the
-buckets of the keys it touches. No watermark is used: every change counts, however
-late or backdated, and the state kept per key is its log, not an open window.
+No watermark is used: every change counts, however late or backdated.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import total_label
 from ..operators import cards as card_ops
 from ..operators import entries as entry_ops
-from ..operators import status as status_ops
-from ..operators.entry_log import replay_touched
-from ..sources import path_exists
-from ..sources.schemas import ENTRY_CHANGES, ENTRY_SUBMISSIONS, STATUS_CHANGES
-from .state import BucketedTable, VersionedTable, bucket_count, buckets_of, write_once
-
-ENTRY_SCHEMA = ("id string, card_id bigint, hours int, minutes int, description string, date date, "
-                "created_at timestamp, updated_at timestamp")
-SUMMARY_SCHEMA = ("card_id bigint, entries_count bigint, total_hours bigint, total_minutes bigint, "
-                  "total_minutes_all bigint, last_entry_date date")
-BOARD_SCHEMA = ("board_id bigint, source_minutes bigint, tracked_minutes bigint, total_minutes bigint, "
-                "total_label string, both_sources boolean")
-CELL_SCHEMA = "card_id bigint, date date, n bigint, hours bigint, minutes bigint, total bigint"
-
-
-def _names(schema: str) -> list[str]:
-    return [c.split(" ")[0] for c in schema.split(", ")]
-
-
-def _ddl(struct) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in struct.fields)
-
-
-ENTRY_COLS, SUMMARY_COLS, BOARD_COLS, CELL_COLS = (_names(s) for s in (ENTRY_SCHEMA, SUMMARY_SCHEMA, BOARD_SCHEMA,
-                                                                       CELL_SCHEMA))
-
-
-def _cells(entries: DataFrame, sign: int = 1) -> DataFrame:
-    """Per (card, work date): entry count and sums, signed so old rows can be subtracted."""
-    s = F.lit(sign)
-    return entries.groupBy("card_id", "date").agg(
-        (F.count(F.lit(1)) * s).alias("n"), (F.sum(F.col("hours").cast("bigint")) * s).alias("hours"),
-        (F.sum(F.col("minutes").cast("bigint")) * s).alias("minutes"),
-        (F.sum(entry_ops.entry_minutes()) * s).alias("total"))
-
+from ..operators.entry_log import change_steps, log_step, replayed, stored_steps
+from ..operators.invoices import STATUSES
+from ..sources.schemas import ENTRY_SUBMISSIONS
 
-def _summary_from_cells(cells: DataFrame) -> DataFrame:
-    live = cells.where(F.col("n") > 0)
-    return live.groupBy("card_id").agg(
-        F.sum("n").cast("bigint").alias("entries_count"), F.sum("hours").cast("bigint").alias("total_hours"),
-        F.sum("minutes").cast("bigint").alias("total_minutes"),
-        F.sum("total").cast("bigint").alias("total_minutes_all"), F.max("date").alias("last_entry_date"))
+CELL_SUMS = ("n", "hours", "minutes", "total")
 
 
-def _board_row(totals: DataFrame) -> DataFrame:
-    """Board totals with total, label and both-sources flag from source and tracked minutes."""
-    total = (F.col("source_minutes") + F.col("tracked_minutes")).cast("bigint")
-    return totals.select(
-        "board_id", "source_minutes", "tracked_minutes", total.alias("total_minutes"),
-        total_label(total).alias("total_label"),
-        ((F.col("source_minutes") > 0) & (F.col("tracked_minutes") > 0)).alias("both_sources"))
-
-
-def _overlay(base: DataFrame, latest: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """Starting rows whose keys have no version, plus the present latest versions."""
-    untouched = base.join(latest.select(*keys), keys, "left_anti").select(*cols)
-    return untouched.unionByName(latest.where(F.col("present")).select(*cols))
+def run_until_caught_up(rows: DataFrame, write, state_dir: str) -> None:
+    """Process everything available now and stop; progress and state are kept in ``state_dir``."""
+    query = (rows.writeStream.outputMode("update").foreachBatch(write)
+             .option("checkpointLocation", os.path.join(state_dir, "progress")).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 class EntryChangeStream:
-    """Keeps entries, per-card summaries and (with ``cards``) per-board totals current under the write log.
+    """Keeps time per card and work date current while entries are inserted, updated and deleted.
 
-    Summaries are maintained through per-(card, work date) cells: a batch turns the
-    old and new rows of the entries it touched into signed cell deltas, so a card
-    with very many entries costs one cell per work date, not one row per entry, and
-    the latest work date stays exact when entries are deleted. Board totals move by
-    the summed logged-minute deltas of their visible cards.
+    The state holds every entry's history. A batch replays the histories it touched with and without its own
+    changes and appends the difference per card and work date, so a card with very many entries costs a row for
+    each work date, and its last work date stays exact when entries are deleted.
     """
 
-    def __init__(self, spark: SparkSession, base_entries: DataFrame, state_dir: str, cards: DataFrame | None = None):
-        self.spark, self.base, self.cards, self.state_dir = spark, base_entries, cards, state_dir
-        n = self.buckets = bucket_count(spark, state_dir, base_entries)
-        self.log = VersionedTable(spark, self._path("log"), ["seq"], _ddl(ENTRY_CHANGES), "id", n)
-        self.entries = VersionedTable(spark, self._path("entries"), ["id"], ENTRY_SCHEMA + ", present boolean",
-                                      "id", n)
-        self.cells = VersionedTable(spark, self._path("cells"), ["card_id", "date"], CELL_SCHEMA, "card_id", n)
-        self.summary = VersionedTable(spark, self._path("summary"), ["card_id"], SUMMARY_SCHEMA + ", present boolean",
-                                      "card_id", n)
-        self.boards = VersionedTable(spark, self._path("boards"), ["board_id"], BOARD_SCHEMA + ", present boolean",
-                                     "board_id", n)
-        self._initialise()
-
-    def _path(self, *parts: str) -> str:
-        return os.path.join(self.state_dir, *parts)
-
-    def _initialise(self) -> None:
-        """Write the starting entries and cells (bucketed by entry id and card id), summaries and board totals
-        once; a restart finds them in place."""
-        n = self.buckets
-        self.base_entries = BucketedTable(self.spark, self._path("initial", "entries"), "id", n,
-                                          self.base.select(*ENTRY_COLS))
-        self.base_cells = BucketedTable(self.spark, self._path("initial", "cells"), "card_id", n, _cells(self.base))
-        summary_path = self._path("initial", "summary")
-        if not path_exists(self.spark, summary_path):
-            _summary_from_cells(self.base_cells.all()).write.mode("errorifexists").parquet(summary_path)
-        self.base_summary = self.spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path)
-        if self.cards is not None:
-            boards_path = self._path("initial", "boards")
-            if not path_exists(self.spark, boards_path):
-                vis = card_ops.visible_cards(self.cards, ["board_id", "time_spent_sum"])
-                tracked = self.base_summary.select(F.col("card_id").alias("id"), "total_minutes_all")
-                timed = vis.join(tracked, "id", "left").select(
-                    "board_id", F.coalesce("time_spent_sum", F.lit(0)).alias("s"),
-                    F.coalesce("total_minutes_all", F.lit(0)).alias("k"))
-                totals = timed.groupBy("board_id").agg(F.sum("s").cast("bigint").alias("source_minutes"),
-                                                       F.sum("k").cast("bigint").alias("tracked_minutes"))
-                _board_row(totals).write.mode("errorifexists").parquet(boards_path)
-            self.base_boards = self.spark.read.schema(BOARD_SCHEMA).parquet(boards_path)
-
-    # Current views ------------------------------------------------------------------------
-    def current_entries(self) -> DataFrame:
-        return _overlay(self.base, self.entries.latest(), ["id"], ENTRY_COLS)
-
-    def current_cells(self) -> DataFrame:
-        latest = self.cells.latest().withColumn("present", F.lit(True))
-        return _overlay(self.base_cells.all(), latest, ["card_id", "date"], CELL_COLS)
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark, self.state_dir, self.cells_path = spark, state_dir, os.path.join(state_dir, "cells")
+
+    def run(self, entries: DataFrame, changes: DataFrame) -> None:
+        """Process the streams of stored entries and of their changes up to now."""
+        steps = stored_steps(entries).unionByName(change_steps(changes)).withColumn("description", F.lit(None).cast("string"))
+        arrived = F.struct(log_step().alias("step"), F.current_timestamp().alias("arrived"))
+        histories = steps.select("id", arrived.alias("known")).groupBy("id").agg(F.collect_set("known").alias("known"))
+        run_until_caught_up(histories, self._write, self.state_dir)
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        def end(known: Column) -> Column:
+            steps = F.sort_array(F.array_distinct(F.transform(known, lambda k: k["step"])))
+            return replayed(steps)["row"]
+
+        newest = F.array_max(F.transform("known", lambda k: k["arrived"]))
+        ends = batch.withColumn("arrived", newest).select(
+            "arrived", F.explode(F.array(
+                F.struct(F.lit(1).alias("sign"), end(F.col("known")).alias("row")),
+                F.struct(F.lit(-1).alias("sign"), end(F.filter("known", lambda k: k["arrived"] < F.col("arrived"))).alias("row"))
+            )).alias("end")).select("arrived", "end.sign", "end.row.*").where(F.col("card_id").isNotNull() | F.col("date").isNotNull())
+        sums = {"n": F.lit(1), "hours": F.col("hours"), "minutes": F.col("minutes"), "total": entry_ops.entry_minutes()}
+        cells = ends.groupBy("arrived", "card_id", "date").agg(
+            *[F.sum(F.col("sign") * value.cast("bigint")).alias(name) for name, value in sums.items()])
+        cells.where(" or ".join(f"{c} != 0" for c in CELL_SUMS)).write.mode("append").parquet(self.cells_path)
 
     def current_summary(self) -> DataFrame:
-        return _overlay(self.base_summary, self.summary.latest(), ["card_id"], SUMMARY_COLS)
-
-    def current_board_totals(self, before: int | None = None) -> DataFrame:
-        return _overlay(self.base_boards, self.boards.latest(before), ["board_id"], BOARD_COLS)
-
-    def _cells_of(self, cards: DataFrame, buckets: list[int], before: int | None = None) -> DataFrame:
-        """Current cells of the card ids in ``cards`` (whose buckets are ``buckets``)."""
-        latest = (self.cells.latest(before, buckets).join(cards, "card_id", "left_semi")
-                  .withColumn("present", F.lit(True)))
-        return _overlay(self.base_cells.lookup(cards, buckets), latest, ["card_id", "date"], CELL_COLS)
-
-    # One micro-batch --------------------------------------------------------------------------
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        n = self.buckets
-        batch_buckets = buckets_of(batch.select("id"), "id", n)
-        if not batch_buckets:
-            return
-        seen = self.log.versions(before=batch_id, buckets=batch_buckets).select("seq")
-        self.log.write(entry_ops.distinct_changes(batch).join(seen, "seq", "left_anti"), batch_id)
-        logged = self.log.versions(buckets=batch_buckets).where(F.col("batch") <= batch_id)
-        touched = logged.where(F.col("batch") == batch_id).select("id").distinct()
-        touched_buckets = buckets_of(touched, "id", n)
-        if not touched_buckets:
-            return
-        history = logged.join(touched, "id", "left_semi").drop("batch")
-        start_rows = self.base_entries.lookup(touched, touched_buckets)
-        earlier = self.entries.latest(batch_id, touched_buckets).join(touched, "id", "left_semi")
-        old_rows = _overlay(start_rows, earlier, ["id"], ENTRY_COLS)
-        final = replay_touched(start_rows, history).where(F.col("kind") == "row").select(*ENTRY_COLS)
-        self.entries.write(touched.join(final, "id", "left").withColumn("present", F.col("card_id").isNotNull()),
-                           batch_id)
-        new_rows = (self.entries.versions(buckets=touched_buckets)
-                    .where((F.col("batch") == batch_id) & F.col("present")).select(*ENTRY_COLS))
-
-        delta = (_cells(new_rows).unionByName(_cells(old_rows, -1))
-                 .groupBy("card_id", "date").agg(*[F.sum(c).alias(c) for c in ("n", "hours", "minutes", "total")])
-                 .where((F.col("n") != 0) | (F.col("total") != 0) | (F.col("hours") != 0) | (F.col("minutes") != 0)))
-        delta = self._stage(delta, batch_id, "cell_delta")
-        affected = delta.select("card_id").distinct()
-        card_buckets = buckets_of(affected, "card_id", n)
-        if not card_buckets:
-            return
-        before_cells = self._cells_of(affected, card_buckets, before=batch_id).join(
-            delta.select("card_id", "date"), ["card_id", "date"], "left_semi")
-        cells = (before_cells.unionByName(delta).groupBy("card_id", "date")
-                 .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n", "hours", "minutes", "total")]))
-        self.cells.write(cells, batch_id)
-        sums = _summary_from_cells(self._cells_of(affected, card_buckets))
-        self.summary.write(affected.join(sums, "card_id", "left").withColumn(
-            "present", F.col("entries_count").isNotNull()), batch_id)
-
-        if self.cards is not None:
-            vis = card_ops.visible_cards(self.cards, ["board_id"]).withColumnRenamed("id", "card_id")
-            moved = (delta.groupBy("card_id").agg(F.sum("total").alias("_d")).join(vis, "card_id")
-                     .groupBy("board_id").agg(F.sum("_d").alias("_d")))
-            old = self.current_board_totals(before=batch_id).join(moved, "board_id")
-            totals = old.select("board_id", "source_minutes",
-                                (F.col("tracked_minutes") + F.col("_d")).cast("bigint").alias("tracked_minutes"))
-            self.boards.write(_board_row(totals).withColumn("present", F.lit(True)), batch_id)
-
-    def _stage(self, df: DataFrame, batch_id: int, name: str) -> DataFrame:
-        path = self._path("staging", name, f"batch={batch_id}")
-        write_once(df.write, path, self.spark)
-        return self.spark.read.parquet(path)
+        """Per card that has entries: their count, summed time and latest work date."""
+        cells = (self.spark.read.parquet(self.cells_path).dropDuplicates(["arrived", "card_id", "date"])
+                 .groupBy("card_id", "date").agg(*[F.sum(c).alias(c) for c in CELL_SUMS]).where("n > 0"))
+        return cells.groupBy("card_id").agg(
+            F.sum("n").alias("entries_count"), F.sum("hours").alias("total_hours"), F.sum("minutes").alias("total_minutes"),
+            F.sum("total").alias("total_minutes_all"), F.max("date").alias("last_entry_date"))
+
+    def current_board_totals(self, cards: DataFrame) -> DataFrame:
+        """Per board with visible cards: tracker minutes and logged minutes of those cards."""
+        logged = self.current_summary().select(F.col("card_id").alias("id"), "total_minutes_all")
+        sums = (card_ops.visible_cards(cards, ["board_id", "time_spent_sum"]).join(logged, "id", "left").groupBy("board_id")
+                .agg(F.sum(F.coalesce("time_spent_sum", F.lit(0))).cast("bigint").alias("source_minutes"),
+                     F.sum(F.coalesce("total_minutes_all", F.lit(0))).cast("bigint").alias("tracked_minutes")))
+        total = F.col("source_minutes") + F.col("tracked_minutes")
+        return sums.select("*", total.alias("total_minutes"), total_label(total).alias("total_label"),
+                           ((F.col("source_minutes") > 0) & (F.col("tracked_minutes") > 0)).alias("both_sources"))
 
 
 class StatusChangeStream:
-    """Keeps invoice statuses current and emits card commands under a stream of status changes."""
-
-    def __init__(self, spark: SparkSession, invoices: DataFrame, lines: DataFrame, state_dir: str):
-        self.spark, self.invoices, self.lines = spark, invoices, lines
-        n = self.buckets = bucket_count(spark, state_dir, lines)
-        self.log = VersionedTable(spark, os.path.join(state_dir, "log"), ["seq"],
-                                  _ddl(STATUS_CHANGES) + ", accepted boolean, reason string", "invoice_id", n)
-        self.status = VersionedTable(spark, os.path.join(state_dir, "status"), ["id"],
-                                     "id string, seq bigint, status string, updated_at timestamp", "id", n)
-        self.outbox = VersionedTable(spark, os.path.join(state_dir, "outbox"), ["card_id"],
-                                     "card_id bigint, seq bigint, invoice_id string, target_condition int",
-                                     "card_id", n)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch_buckets = buckets_of(batch.select("invoice_id"), "invoice_id", self.buckets)
-        if not batch_buckets:
-            return
-        seen = self.log.versions(before=batch_id, buckets=batch_buckets).select("seq")
-        new = batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
-        checked = status_ops.checked_changes(new, self.invoices)
-        self.log.write(checked.select("seq", "invoice_id", "status", "changed_at", "accepted", "reason"), batch_id)
-        logged = self.log.versions(buckets=batch_buckets).where((F.col("batch") <= batch_id) & F.col("accepted"))
-        fresh = logged.where(F.col("batch") == batch_id)
-        if fresh.isEmpty():
-            return
-        touched = fresh.select("invoice_id").distinct()
-        latest = status_ops.latest_change_per_invoice(logged.join(touched, "invoice_id", "left_semi"))
-        self.status.write(latest.select(F.col("invoice_id").alias("id"), "seq", "status",
-                                        F.col("changed_at").alias("updated_at")), batch_id)
-        commands = status_ops.commands_from_latest(status_ops.latest_change_per_invoice(fresh), self.lines)
-        self.outbox.write(commands, batch_id)
-
-    def current_invoices(self) -> DataFrame:
-        latest = self.status.latest().select(F.col("id").alias("_id"), F.col("status").alias("_s"),
-                                             F.col("updated_at").alias("_u"))
-        j = self.invoices.join(latest, self.invoices["id"] == latest["_id"], "left")
-        hit = F.col("_id").isNotNull()
-        return j.select("id", F.when(hit, F.col("_s")).otherwise(F.col("status")).alias("status"),
-                        F.when(hit, F.col("_u")).otherwise(F.col("updated_at")).alias("updated_at"))
+    """Keeps invoice statuses current and emits card commands while status changes arrive.
+
+    The state holds, for each invoice, whether it is stored, the cards on it and its status changes.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark, self.state_dir = spark, state_dir
+        self.invoices_path, self.outbox_path = (os.path.join(state_dir, name) for name in ("invoices", "outbox"))
+
+    def run(self, invoices: DataFrame, lines: DataFrame, changes: DataFrame) -> None:
+        """Process the streams of stored invoices, of their lines and of status changes up to now."""
+        change = F.struct("seq", "status", "changed_at").alias("change")
+        rows = (changes.select("invoice_id", change)
+                .unionByName(invoices.select(F.col("id").alias("invoice_id"), F.lit(True).alias("stored")), True)
+                .unionByName(lines.select("invoice_id", "card_id"), True))
+        known = rows.groupBy("invoice_id").agg(F.max("stored").alias("stored"), F.collect_set("card_id").alias("cards"),
+                                               F.collect_set("change").alias("changes"))
+        run_until_caught_up(known, self._write, self.state_dir)
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        changed = batch.where(F.size("changes") > 0)
+        changed.select("invoice_id", "stored", "changes").write.mode("append").parquet(self.invoices_path)
+        commands = _with_latest(changed).where("latest is not null").select(
+            F.explode("cards").alias("card_id"), "latest.seq", "invoice_id",
+            F.when(F.col("latest.status") == "paid", 2).otherwise(1).alias("target_condition"))
+        commands.write.mode("append").parquet(self.outbox_path)
+
+    def _known(self) -> DataFrame:
+        # What is known of an invoice only grows, so the row that knows most is the current one.
+        size = F.size("changes") + F.coalesce(F.col("stored").cast("int"), F.lit(0))
+        rows = self.spark.read.parquet(self.invoices_path)
+        return rows.groupBy("invoice_id").agg(F.max_by(F.struct("stored", "changes"), size).alias("k")).select("invoice_id", "k.*")
+
+    def current_invoices(self, invoices: DataFrame) -> DataFrame:
+        """``id``, ``status`` and ``updated_at`` of the stored ``invoices`` after all changes so far."""
+        latest = _with_latest(self._known()).where("latest is not null").select(F.col("invoice_id").alias("id"), "latest")
+        return invoices.join(latest, "id", "left").select(
+            "id", F.when(F.col("latest").isNull(), F.col("status")).otherwise(F.col("latest.status")).alias("status"),
+            F.when(F.col("latest").isNull(), F.col("updated_at")).otherwise(F.col("latest.changed_at")).alias("updated_at"))
 
     def current_commands(self) -> DataFrame:
         """Per card, the emitted command with the greatest seq."""
-        out = self.outbox.versions().groupBy("card_id").agg(
-            F.max_by(F.struct("seq", "invoice_id", "target_condition"), "seq").alias("_c"))
-        return out.select("card_id", "_c.seq", "_c.invoice_id", "_c.target_condition")
+        newest = F.max(F.struct("seq", "invoice_id", "target_condition")).alias("c")
+        return self.spark.read.parquet(self.outbox_path).groupBy("card_id").agg(newest).select("card_id", "c.*")
 
     def rejected(self) -> DataFrame:
-        return self.log.versions().where(~F.col("accepted")).select("seq", "invoice_id", "status", "reason")
+        """Changes of unknown invoices or to unknown statuses, with the reason."""
+        changes = self._known().select("invoice_id", "stored", F.explode("changes").alias("c"))
+        reason = F.when(F.col("stored").isNull(), "unknown_invoice").when(~_is_status(F.col("c.status")), "bad_status")
+        return changes.select("c.seq", "invoice_id", "c.status", reason.alias("reason")).where("reason is not null")
+
+
+def _is_status(status: Column) -> Column:
+    return F.coalesce(status.isin(list(STATUSES)), F.lit(False))
+
+
+def _with_latest(known: DataFrame) -> DataFrame:
+    """Adds the accepted change with the greatest seq; null for an invoice that is not stored."""
+    return known.withColumn("latest", F.when(F.col("stored"), F.array_max(F.filter("changes", lambda c: _is_status(c["status"])))))
 
 
 class SubmissionStream:
-    """Validates submissions as they arrive; stores accepted ones and quarantines the rest.
+    """Gathers submissions by id while they arrive.
 
-    A later row for an id that differs from an earlier one turns the id into a
-    duplicate, which also withdraws the entry if an earlier batch had stored it.
+    The state holds the smallest and the greatest row of each id: if they differ, the id is a duplicate.
     """
 
-    REPORT = ("id string, card_id bigint, hours_value bigint, minutes_value bigint, description string, "
-              "date date, submitted_at timestamp, errors array<string>, accepted boolean")
-
-    def __init__(self, spark: SparkSession, stored: DataFrame, state_dir: str):
-        self.spark, self.stored = spark, stored
-        n = self.buckets = bucket_count(spark, state_dir, stored)
-        self.log = VersionedTable(spark, os.path.join(state_dir, "log"), ["row_key"],
-                                  _ddl(ENTRY_SUBMISSIONS) + ", row_key string", "id", n)
-        self.reports = VersionedTable(spark, os.path.join(state_dir, "reports"), ["id"], self.REPORT, "id", n)
-        # The ids stored when the stream began, bucketed so a batch checks only its own ids' buckets.
-        self.stored_ids = BucketedTable(spark, os.path.join(state_dir, "initial", "stored_ids"), "id", n,
-                                        stored.select("id").distinct())
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        cols = ENTRY_SUBMISSIONS.fieldNames()
-        batch_buckets = buckets_of(batch.select("id"), "id", self.buckets)
-        if not batch_buckets:
-            return
-        keyed = batch.select(*cols).distinct().withColumn("row_key", F.sha2(F.to_json(F.struct(*cols)), 256))
-        seen = self.log.versions(before=batch_id, buckets=batch_buckets).select("row_key")
-        self.log.write(keyed.join(seen, "row_key", "left_anti"), batch_id)
-        logged = self.log.versions(buckets=batch_buckets).where(F.col("batch") <= batch_id)
-        touched = logged.where(F.col("batch") == batch_id).select("id").distinct()
-        touched_buckets = buckets_of(touched, "id", self.buckets)
-        if not touched_buckets:
-            return
-        rows = logged.join(touched, "id", "left_semi").select(*cols)
-        known = self.stored_ids.lookup(touched, touched_buckets)
-        self.reports.write(entry_ops.ingest_report(rows, known), batch_id)
-
-    def current_report(self) -> DataFrame:
-        return self.reports.latest().select("id", "card_id", "hours_value", "minutes_value", "description", "date",
-                                            "accepted", "errors")
-
-    def stored_entries(self) -> DataFrame:
-        """The entries stored so far: the starting table plus accepted submissions."""
-        return self.stored.unionByName(entry_ops.accepted_entries(self.reports.latest()))
-
-    def quarantine(self) -> DataFrame:
-        return self.reports.latest().where(~F.col("accepted"))
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark, self.state_dir, self.rows_path = spark, state_dir, os.path.join(state_dir, "submissions")
+
+    def run(self, submissions: DataFrame) -> None:
+        """Process the stream of submissions up to now."""
+        row = F.struct(*ENTRY_SUBMISSIONS.fieldNames())
+        ends = submissions.select("id", row.alias("row")).groupBy("id").agg(F.min("row").alias("least"), F.max("row").alias("greatest"))
+        run_until_caught_up(ends, lambda batch, _: batch.write.mode("append").parquet(self.rows_path), self.state_dir)
+
+    def submissions(self) -> DataFrame:
+        """The submissions so far: one row for each id, or two for an id with rows that differ."""
+        ends = self.spark.read.parquet(self.rows_path).groupBy("id").agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+        return ends.select(F.explode(F.array_distinct(F.array("least", "greatest"))).alias("row")).select("row.*")

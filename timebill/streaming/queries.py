@@ -11,10 +11,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..plans import jobs
 from ..session import new_run_dir
 from ..sources import Tables, schemas, table_path
 from .jobs import EntryChangeStream, StatusChangeStream, SubmissionStream
-from .state import run_until_caught_up
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -36,48 +36,48 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files: int | Non
 
 
 def run_entry_changes(spark: SparkSession, base: str, changes_path: str, state_dir: str,
-                      with_boards: bool = False, max_files: int | None = None) -> EntryChangeStream:
-    t = Tables(spark, base)
-    job = EntryChangeStream(spark, t.time_entries, state_dir, t.cards if with_boards else None)
-    run_until_caught_up(read_stream(spark, changes_path, "entry_changes", max_files), job.process,
-                        os.path.join(state_dir, "progress"))
+                      max_files: int | None = None) -> EntryChangeStream:
+    job = EntryChangeStream(spark, state_dir)
+    job.run(read_stream(spark, table_path(base, "time_entries"), "time_entries"),
+            read_stream(spark, changes_path, "entry_changes", max_files))
     return job
 
 
 def run_status_changes(spark: SparkSession, base: str, changes_path: str, state_dir: str,
                        max_files: int | None = None) -> StatusChangeStream:
-    t = Tables(spark, base)
-    job = StatusChangeStream(spark, t.invoices, t.invoice_cards, state_dir)
-    run_until_caught_up(read_stream(spark, changes_path, "status_changes", max_files), job.process,
-                        os.path.join(state_dir, "progress"))
+    job = StatusChangeStream(spark, state_dir)
+    job.run(*(read_stream(spark, table_path(base, name), name) for name in ("invoices", "invoice_cards")),
+            read_stream(spark, changes_path, "status_changes", max_files))
     return job
 
 
-def run_submissions(spark: SparkSession, base: str, submissions_path: str, state_dir: str,
+def run_submissions(spark: SparkSession, submissions_path: str, state_dir: str,
                     max_files: int | None = None) -> SubmissionStream:
-    t = Tables(spark, base)
-    job = SubmissionStream(spark, t.time_entries, state_dir)
-    run_until_caught_up(read_stream(spark, submissions_path, "entry_submissions", max_files), job.process,
-                        os.path.join(state_dir, "progress"))
+    job = SubmissionStream(spark, state_dir)
+    job.run(read_stream(spark, submissions_path, "entry_submissions", max_files))
     return job
 
 
 def stream_time_summary(spark: SparkSession, base: str) -> DataFrame:
-    job = run_entry_changes(spark, base, table_path(base, "entry_changes"), new_run_dir(spark, "stream-summary"))
-    return job.current_summary()
+    """Time per card, kept current while the entry write log streams in."""
+    return run_entry_changes(spark, base, table_path(base, "entry_changes"), new_run_dir(spark, "stream-summary")).current_summary()
 
 
 def stream_board_time_totals(spark: SparkSession, base: str) -> DataFrame:
-    job = run_entry_changes(spark, base, table_path(base, "entry_changes"), new_run_dir(spark, "stream-boards"),
-                            with_boards=True)
-    return job.current_board_totals()
+    """Time per board, kept current while the entry write log streams in."""
+    job = run_entry_changes(spark, base, table_path(base, "entry_changes"), new_run_dir(spark, "stream-boards"))
+    return job.current_board_totals(Tables(spark, base).cards)
 
 
 def stream_status_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Invoice statuses after the streamed changes; card commands go to an outbox table."""
     job = run_status_changes(spark, base, table_path(base, "status_changes"), new_run_dir(spark, "stream-status"))
-    return job.current_invoices()
+    return job.current_invoices(Tables(spark, base).invoices)
 
 
 def stream_entry_ingest(spark: SparkSession, base: str) -> DataFrame:
-    job = run_submissions(spark, base, table_path(base, "entry_submissions"), new_run_dir(spark, "stream-ingest"))
-    return job.current_report()
+    """Streamed submissions, checked; accepted ones are stored as entries and the rest quarantined."""
+    run = new_run_dir(spark, "stream-ingest")
+    job = run_submissions(spark, table_path(base, "entry_submissions"), run)
+    return jobs.ingest_time_entries(spark, job.submissions(), Tables(spark, base).time_entries,
+                                    os.path.join(run, "time_entries_added"), os.path.join(run, "quarantine"), run)
