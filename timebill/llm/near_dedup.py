@@ -23,6 +23,7 @@ SKETCH = 64
 # Of two similar documents' sketches at least half the hashes agree; at 75 % similarity, all but a few pairs in
 # a million do. Documents with few shingles are compared exactly, as their sketches hold their whole sets.
 AGREE = SKETCH // 2
+HUBS = 4  # nodes of a list that a later round compares with the others
 _STEPS = [pow(0x9E3779B97F4A7C15, i + 2, 1 << 64) for i in range(WORDS)]
 
 
@@ -70,10 +71,12 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def inverted_lists(sets: DataFrame) -> DataFrame:
-    """Rows (``value``, ``node``): the nodes that share a rare retained hash; ``sets`` has ``node`` and ``sketch``.
+    """Rows (``value``, ``node``, ``weight``): nodes that share a rare retained hash; ``sets`` has ``node`` and ``sketch``.
 
     Two sketches that agree in t of their s hashes share one of the s - t + 1 rarest of each, so only those are
     listed. Hashes of passages that many unlike documents quote are common and so are rarely among them.
+    ``weight`` counts how often other nodes hold the hashes of a node: in a group of copies that were each edited,
+    it is greatest for the one they are nearest to.
     """
     values = sets.select("node", F.size("sketch").alias("held"), F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("holders")).filter(F.col("holders") > 1)
@@ -82,8 +85,9 @@ def inverted_lists(sets: DataFrame) -> DataFrame:
               .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("common"))
               # Hashes that no other document holds are the rarest of all and take their places first.
               .withColumn("places", (F.size("common") - agree + 1).cast("int")).filter("places > 0")
-              .select("node", F.explode(F.slice("common", F.lit(1), F.col("places"))).alias("common")))
-    return rarest.select("common.value", "node")
+              .withColumn("weight", F.aggregate("common", F.lit(0).cast("long"), lambda total, c: total + c["holders"]))
+              .select("node", "weight", F.explode(F.slice("common", F.lit(1), F.col("places"))).alias("common")))
+    return rarest.select("common.value", "node", "weight")
 
 
 def _similar(left: Column, right: Column) -> Column:
@@ -115,8 +119,8 @@ def _links(docs: DataFrame, sets: DataFrame, star_rounds: int = 6) -> DataFrame:
     """Links between nodes, enough to connect all that similar pairs connect; ``sets`` has one row for each node.
 
     A list of n nodes has n * n / 2 pairs, which a large group of near copies would not survive. So each round
-    tests only the pairs of one node of a list with those not connected to it yet. When few unconnected pairs
-    are left, or a round no longer connects half of them, all that are left are tested, so that no link between
+    tests only the pairs of a few nodes of a list (at first the one with the greatest weight) with those not connected to it yet. When few unconnected pairs
+    are left, or a round connects less than a tenth of them, all that are left are tested, so that no link between
     two components is missed.
     """
     lists = staged(inverted_lists(sets), "lists")
@@ -142,13 +146,15 @@ def _links(docs: DataFrame, sets: DataFrame, star_rounds: int = 6) -> DataFrame:
             break
         placed = placed.join(lists_left.select("value"), "value")
         last = (turn == star_rounds or pairs_left <= 4 * rows_left
-                or (pairs_before is not None and 2 * pairs_left > pairs_before))
+                or (pairs_before is not None and pairs_left > 0.9 * pairs_before))
         pairs_before = pairs_left
         if last:
             hubs = placed.select("value", F.col("node").alias("hub"), F.col("component").alias("hub_component"))
         else:
-            hub = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn)))
-            hubs = placed.groupBy("value").agg(hub.alias("hub")).select(
+            order = F.struct(F.xxhash64("node", F.lit(turn))) if turn else F.struct(-F.col("weight"), "node")
+            hub = F.min_by(F.struct("node", "component"), order)
+            part = F.pmod(F.xxhash64("node"), F.lit(HUBS if turn else 1))
+            hubs = placed.groupBy("value", part.alias("part")).agg(hub.alias("hub")).select(
                 "value", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"))
         pairs = (placed.join(hubs, "value").filter(F.col("component") != F.col("hub_component"))
                  .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
