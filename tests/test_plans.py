@@ -1,4 +1,4 @@
-"""Plan checks: no Python UDFs (except the entry log replay), no cartesian products, scans pruned."""
+"""Plan checks: no Python UDFs, no cartesian products, scans pruned."""
 
 import pytest
 

@@ -1,3 +1 @@
-"""DataFrame-to-DataFrame operators. None of them collects data or runs Python per row,
-except the per-entry replay of the write log (``entry_log``), which folds each entry's
-history in order inside Arrow-batched pandas groups."""
+"""DataFrame-to-DataFrame operators. None of them collects data or runs Python per row."""

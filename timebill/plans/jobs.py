@@ -64,7 +64,11 @@ def create_invoices(spark: SparkSession, requests: DataFrame, selection: DataFra
     written_lines = read_or_empty(spark, store.lines_path, "invoice_cards").select("id")
     (inv_ops.lines_from_rows(staged).join(written_lines, "id", "left_anti")
      .write.mode("append").parquet(store.lines_path))
-    inv_ops.headers_from_rows(staged).write.mode("append").parquet(store.invoices_path)
+    # Totals come from the stored lines, which an earlier run may have written from older cards and entries.
+    headers = inv_ops.headers_from_rows(staged)
+    totals = inv_ops.header_totals(read_or_empty(spark, store.lines_path, "invoice_cards")).withColumnRenamed("invoice_id", "id")
+    (headers.drop("total_cards", "total_time_spent").join(totals, "id").select(*headers.columns)
+     .write.mode("append").parquet(store.invoices_path))
     made = staged.select("invoice_id").distinct()
     skipped = present.withColumnRenamed("id", "invoice_id").join(
         requests.select(F.col("request_id").alias("invoice_id")).distinct(), "invoice_id", "left_semi")

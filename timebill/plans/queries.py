@@ -264,6 +264,7 @@ def create_invoices(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFram
     store = jobs.InvoiceStore(os.path.join(run, "invoices"), os.path.join(run, "invoice_cards"), t.invoices)
     out = jobs.create_invoices(spark, t.invoice_requests, t.selection, t.cards, t.boards, t.spaces,
                                t.time_entries, store, now, run)
+    out["rejected"].write.parquet(os.path.join(run, "rejected_requests"))
     return out["rows"]
 
 
@@ -415,9 +416,10 @@ def update_invoice_status(spark: SparkSession, base: str) -> DataFrame:
 
 
 def card_commands(spark: SparkSession, base: str) -> DataFrame:
-    """One archive or restore command per invoiced card."""
+    """One archive or restore command per invoiced card, written to an outbox table."""
     t = Tables(spark, base)
-    return status_ops.card_commands(t.status_changes, t.invoices, t.invoice_cards)
+    return jobs.stage(status_ops.card_commands(t.status_changes, t.invoices, t.invoice_cards),
+                      os.path.join(new_run_dir(spark, "card-commands"), "outbox"))
 
 
 def apply_card_commands(spark: SparkSession, base: str) -> DataFrame:
