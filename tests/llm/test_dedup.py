@@ -107,6 +107,17 @@ def test_repeats(docs, monkeypatch, crowded):
     assert sorted((*r[:4], bytes(r[4])) for r in got) == sorted(without_repeats(rows, 50))
 
 
+@pytest.mark.parametrize("crowded", [1, 20_000])
+def test_repeats_at_every_place_of_a_document(docs, monkeypatch, crowded):
+    monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)
+    passage = random_text(random.Random(11), 30)
+    rows = [(1, "b " + "the " * 25), (2, "c " + "the " * 382), (3, passage[40:110]),
+            (4, f"{passage}\n{passage}\n{passage}"), (4, f"Once more: {passage}")]
+    got = [tuple(r) for r in suffix_dedup.drop_repeats(docs(rows)).collect()]
+    want = [row for part in (rows[:4], [*rows[:3], rows[4]]) for row in without_repeats(part, 50)]
+    assert sorted((*r[:4], bytes(r[4])) for r in got) == sorted(set(want))
+
+
 def test_repeats_without_ids_or_rows(docs):
     text = "This passage is long enough to count as a repeat of itself elsewhere."
     got = suffix_dedup.drop_repeats(docs([(None, text), (1, text), (None, text)])).collect()

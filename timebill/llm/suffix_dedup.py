@@ -87,7 +87,10 @@ def _unpacked(place: Column) -> list[Column]:
 
 
 def _with_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The bytes of ``wanted`` segments as ``piece``; for crowded ones a row for each passage, known by its hash."""
+    """The bytes of ``wanted`` segments as ``piece``; for crowded ones a row for each passage, known by its hash.
+
+    ``start`` is where the segment starts, and ``shift`` is where the passage starts in it.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_slices(batches, "text"):
             data, offsets = text_bytes(rows.column("text"))
@@ -103,11 +106,12 @@ def _with_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
             source = pa.array(np.concatenate([text[plain], text[each]]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([anchor[plain], single])), rows.column("doc_id").take(source),
-                 rows.column("mark").take(source), pa.array(np.concatenate([start[plain], start[each] + shift]).astype(np.int32)),
-                 pa.array(pieces + [None] * len(each), pa.binary())], ["anchor", "doc_id", "mark", "start", "piece"])
+                 rows.column("mark").take(source), pa.array(np.concatenate([start[plain], start[each]]).astype(np.int32)),
+                 pa.array(np.concatenate([np.zeros(len(plain), np.int32), shift]).astype(np.int32)),
+                 pa.array(pieces + [None] * len(each), pa.binary())], ["anchor", "doc_id", "mark", "start", "shift", "piece"])
 
     lists = wanted.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("anchor", "start", "size", "crowded")).alias("wanted"))
-    return docs.join(lists, ["doc_id", "mark"]).mapInArrow(read, "anchor long, doc_id long, mark long, start int, piece binary")
+    return docs.join(lists, ["doc_id", "mark"]).mapInArrow(read, "anchor long, doc_id long, mark long, start int, shift int, piece binary")
 
 
 def repeats_in_shard(pieces: list[bytes], doc_ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,8 +141,12 @@ def _repeats(docs: DataFrame, length: int) -> DataFrame:
     # Equal segments need no comparison: all but those of the smallest document are repeats as a whole.
     contents = staged(cut.groupBy("anchor", "content").agg(
         F.min(F.struct("doc_id", "place")).alias("first")), "contents")
-    copies = (cut.join(contents, ["anchor", "content"]).filter(F.col("doc_id") > F.col("first.doc_id"))
-              .select("doc_id", *_unpacked(F.col("place"))))
+    placed = cut.join(contents, ["anchor", "content"])
+    copies = placed.filter(F.col("doc_id") > F.col("first.doc_id")).select("doc_id", *_unpacked(F.col("place")))
+    # Only the first place of a content is compared; what is found there holds for its other places in that document.
+    mark, start, _ = _unpacked(F.col("first.place"))
+    again = (placed.filter((F.col("doc_id") == F.col("first.doc_id")) & (F.col("place") != F.col("first.place")))
+             .groupBy("doc_id", mark, start).agg(F.collect_set(F.struct(*_unpacked(F.col("place"))[:2])).alias("places")))
     rivals = contents.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
     wanted = contents.join(rivals, "anchor").select(
         "anchor", "first.doc_id", *_unpacked(F.col("first.place")), (F.col("n") > CROWDED).alias("crowded"))
@@ -152,17 +160,20 @@ def _repeats(docs: DataFrame, length: int) -> DataFrame:
         begins = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (at[1:] != at[:-1] + 1))[:len(at)])
         last = np.append(begins[1:], len(at))[:len(begins)] - 1
         rows = rows.select(["doc_id", "mark", "start"]).take(pa.array(piece[begins]))
-        start = rows.column("start").to_numpy() + at[begins]
-        return pa.table({"doc_id": rows.column("doc_id"), "mark": rows.column("mark"), "start": start.astype(np.int32),
-                         "size": (at[last] - at[begins] + length).astype(np.int32)})
+        return (rows.append_column("shift", pa.array(at[begins].astype(np.int32)))
+                .append_column("size", pa.array((at[last] - at[begins] + length).astype(np.int32))))
 
     in_shards = (pieces.filter("piece IS NOT NULL").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-                 .groupBy("shard").applyInArrow(compare, "doc_id long, mark long, start int, size int"))
+                 .groupBy("shard").applyInArrow(compare, "doc_id long, mark long, start int, shift int, size int"))
     single = pieces.filter("piece IS NULL").drop("piece")
     earliest = single.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     crowded = (single.join(earliest, "anchor").filter(F.col("doc_id") > F.col("low"))
-               .select("doc_id", "mark", "start", F.lit(length).alias("size")))
-    return copies.union(in_shards).union(crowded)
+               .select("doc_id", "mark", "start", "shift", F.lit(length).alias("size")))
+    places = F.concat(F.array(F.struct("mark", "start")), F.coalesce("places", F.array()))
+    found = (in_shards.union(crowded).join(again, ["doc_id", "mark", "start"], "left")
+             .select("doc_id", "shift", "size", F.explode(places).alias("at"))
+             .select("doc_id", "at.mark", (F.col("at.start") + F.col("shift")).alias("start"), "size"))
+    return copies.union(found)
 
 
 def _mark(text: Column) -> Column:
