@@ -15,15 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timebill.llm.first_names import FIRST_NAMES, NO_SURNAMES
 from timebill.llm.text_arrays import bounded_slices
 
-# First names by script and gender; a surrogate comes from the list that the name is in.
-FIRST_NAMES = {
-    ("latin", "female"): "Anna Clara Elena Emma Julia Laura Maria Martha Nora Sarah Sofia Victoria".split(),
-    ("latin", "male"): "Adam Daniel David James John Martin Michael Paul Peter Robert Thomas William".split(),
-    ("cyrillic", "female"): "Анна Вера Дарья Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("cyrillic", "male"): "Алексей Андрей Борис Виктор Дмитрий Иван Михаил Николай Павел Сергей".split(),
-}
 SYLLABLES = {"latin": "ba be bo da de do ka ke ko la le lo ma me mo na ne no ra re ro sa se so ta te to va ve vo za zo".split(),
              "cyrillic": "ба бе бо да де до ка ке ко ла ле ло ма ме мо на не но ра ре ро са се со та те то ва ве во за зо".split()}
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora Господин Госпожа".split()
@@ -34,15 +28,25 @@ _NUMBERS = re.compile(
     r"(?P<secret>(?<!\w)(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,}(?!\w)|(?<=[=:] [\"'])[\w+/-]{16,}(?=[\"'])"
     r"|(?<=[=:][\"'])[\w+/-]{16,}(?=[\"']))"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}"
-    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4})(?!\w))"
+    r"|(?P<social>(?<![\w.-])(?:\d{3}-\d\d-\d{4}|\d{3} \d\d \d{4})(?![\w-]))"
+    r"|(?P<phone>(?<![\w+])(?:(?:\+\d{1,3}[ .-]?|00\d{1,3}[ .-])(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}"
+    r"|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    # With the 0 of a trunk call: 9 to 12 digits that are no date.
+    r"|(?<![.,/-])(?!\d\d[./-]\d\d[./-](?:19|20)\d\d)(?=\(?0[1-9](?:[ )/.-]{0,2}\d){7,10}(?![ .-]?\d))"
+    r"(?:\(0\d{1,4}\)|0\d{1,4})[ /.-]?\d+(?:[ .-]\d+)*)(?!\w))"
     r"|(?P<card>(?<![\w.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w))", re.IGNORECASE)
-_CAPITALISED = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d_]+"
-_NAME = re.compile(rf"\b(?:(?P<title>(?:{'|'.join(TITLES)})\.? )(?P<given>{_CAPITALISED} )?"
-                   rf"|(?P<first>(?:{'|'.join(_LIST_OF)}) ))(?P<last>{_CAPITALISED})\b")
-# Cheap signs without which a text holds no name or no number.
-_NAME_SIGNS = [*(f"{name} " for name in _LIST_OF), *(title + end for title in TITLES for end in (" ", ". "))]
+_CAPITALISED = r"[A-ZÀ-ÖØ-ÞŁŚŠŽČА-ЯЁ][^\W\d_]+"
+_FIRST = "|".join(form for name in _LIST_OF for form in (name, name.upper()))
+_NO_SURNAME = "|".join(form for word in NO_SURNAMES for form in {word, word.upper()})
+_SURNAME = (rf"(?:(?:van|von|der|den|de|del|della|di|da|du|la|le|zu|ten) ){{0,3}}(?:[DLO]['’])?(?!(?:{_NO_SURNAME})\b)"
+            rf"{_CAPITALISED}(?:-{_CAPITALISED})*")
+_NAME = re.compile(rf"\b(?=[A-ZÀ-ÖØ-ÞА-ЯЁ])(?:(?P<title>(?:(?:{'|'.join(TITLES)})\.? )+)"
+                   rf"(?P<given>(?:(?:{_FIRST})[ -])*(?:[A-ZА-Я]\. ?)*(?:{_CAPITALISED} )?)"
+                   rf"|(?P<first>(?:(?:{_FIRST})[ -])+(?:[A-ZА-Я]\. ?)*))(?P<last>{_SURNAME})\b")
+_WORD = re.compile(_CAPITALISED)
 _DIGIT = re.compile("[0-9]")
+# Social security numbers that are never given out.
+_UNUSED = re.compile(r"000|666|9|...[ -]00|.*0000$")
 WIDTHS = (4, 6, 8, 12)
 
 
@@ -90,8 +94,13 @@ class Surrogates:
             a, b, c, d = map(int, text.split("."))
             return ".".join(map(str, self.permuted("ip", a << 24 | b << 16 | c << 8 | d, 1 << 16, 1 << 16).to_bytes(4)))
         if kind == "phone":
-            country = re.match(r"\+\d{1,3}(?=[ .(-])|", text)[0]
-            return country + self.digits("phone", text[len(country):])
+            prefix = re.match(r"(?:\+|00)\d{1,3}(?=[ .(-])|1(?=[ .-])|\(?0|", text)[0]
+            return prefix + self.digits("phone", text[len(prefix):])
+        if kind == "social":
+            new = self.digits("social", text)
+            while bool(_UNUSED.match(new)) != bool(_UNUSED.match(text)):
+                new = self.digits("social", new)
+            return new
         if kind == "card":
             return self.card(text)
         letters = "0123456789abcdef" if re.fullmatch("[0-9a-fA-F]+", text) else "0123456789abcdefghijklmnopqrstuvwxyz"
@@ -108,22 +117,47 @@ class Surrogates:
         old, new = re.sub(r"\D", "", text)[:-1], self.digits("card", text[:-1])
         return new + str((int(text[-1]) - check(old) + check(re.sub(r"\D", "", new))) % 10)
 
-    def name(self, match: re.Match) -> str:
-        """First names change within their script and gender; a surname has one surrogate with or without them."""
-        def surname(name: str) -> str:
-            script = "cyrillic" if name[0] >= "\u0400" else "latin"
-            return self.code("surname", name.lower(), script).capitalize()
-
-        given = (match["given"] or match["first"] or "").strip()
-        given = (self.first.get(given) or surname(given)) + " " if given else ""
-        return (match["title"] or "") + given + surname(match["last"])
+    def surname(self, name: str) -> str:
+        new = self.code("surname", name.lower(), "cyrillic" if name[0] >= "\u0400" else "latin")
+        return new.upper() if name.isupper() else new.capitalize()
+
+    def given(self, name: str) -> str:
+        """Another first name of the same script and gender."""
+        new = self.first.get(name) or self.first.get(name.capitalize())
+        return self.surname(name) if new is None else new.upper() if name.isupper() else new
+
+    def names(self, text: str) -> tuple[str, int]:
+        """Replaces full names, and the first names and surnames in them wherever else the text mentions them."""
+        people = list(_NAME.finditer(text))
+        if not people:
+            return text, 0
+        given, surnames = name_words(people)
+        new = {word: self.given(word) for word in given} | {word: self.surname(word) for word in surnames}
+        alone = re.compile(rf"\b(?:{'|'.join(new)})\b")
+        parts, end, n = [], 0, len(people)
+        for match in people:
+            between, found = alone.subn(lambda word: new[word[0]], text[end:match.start()])
+            first = _WORD.sub(lambda word: self.given(word[0]), match["given"] or match["first"] or "")
+            last = _WORD.sub(lambda word: self.surname(word[0]), match["last"])
+            parts += [between, match["title"] or "", first, last]
+            end, n = match.end(), n + found
+        rest, found = alone.subn(lambda word: new[word[0]], text[end:])
+        return "".join([*parts, rest]), n + found
 
     def replace(self, text: str) -> tuple[str, int]:
         """The text with every entity replaced, and how many there were."""
-        return _each(text, self.email, self.numeric, self.name)
+        text, n = _each(text, self.email, self.numeric)
+        text, people = self.names(text)
+        return text, n + people
+
+
+def name_words(people: list[re.Match]) -> tuple[set[str], set[str]]:
+    """The first names and the surnames in the full names of a text."""
+    return ({word for match in people for word in _WORD.findall(match["given"] or match["first"] or "")},
+            {word for match in people for word in _WORD.findall(match["last"])})
 
 
-def _each(text: str, email: Callable, numeric: Callable, name: Callable) -> tuple[str, int]:
+def _each(text: str, email: Callable, numeric: Callable) -> tuple[str, int]:
     n = 0
     if "@" in text:
         text, found = _EMAIL.subn(email, text)
@@ -131,9 +165,6 @@ def _each(text: str, email: Callable, numeric: Callable, name: Callable) -> tupl
     if _DIGIT.search(text):
         text, found = _NUMBERS.subn(numeric, text)
         n += found
-    if any(sign in text for sign in _NAME_SIGNS):
-        text, found = _NAME.subn(name, text)
-        n += found
     return text, n
 
 
@@ -145,12 +176,9 @@ def coded_entities(text: str) -> set[tuple[str, str]]:
         found.update({("email", match[0].lower()), ("domain", match[0].lower().partition("@")[2])})
         return " "
 
-    def name(match: re.Match) -> str:
-        names = [match["last"], *(match["given"] or "").split()]
-        found.update(("surname", name.lower()) for name in names if name not in _LIST_OF)
-        return match[0]
-
-    _each(text, email, lambda match: match[0], name)
+    text, _ = _each(text, email, lambda match: match[0])
+    given, surnames = name_words(list(_NAME.finditer(text)))
+    found.update(("surname", name.lower()) for name in surnames | {n for n in given if n.capitalize() not in _LIST_OF})
     return found
 
 
@@ -176,7 +204,8 @@ def distinct_width(docs: DataFrame, key: str) -> int:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the entities in ``text`` replaced, and their number as ``n_replaced``.
 
-    E-mail addresses, phone and card numbers, IP addresses, secrets and names are replaced. With one key, an
+    E-mail addresses, phone, card and social security numbers, IP addresses, secrets and names are replaced. A name
+    is known by a title or a first name before it, and then also where the text mentions a part of it alone. With one key, an
     entity has the same surrogate in all documents, whatever its letter case or (for numbers) its punctuation.
     Null texts stay null with 0 entities; all other columns and rows are kept as they are.
     """
