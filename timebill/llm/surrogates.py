@@ -85,7 +85,7 @@ class Surrogates:
 
     def email(self, match: re.Match) -> str:
         name, _, domain = match[0].lower().partition("@")
-        new = f"{self.code('email', match[0].lower())}@{self.code('domain', domain)[:8]}.example.org"
+        new = f"{self.code('email', match[0].lower())}@{self.code('domain', domain)}.example.org"
         return new.upper() if match[0].isupper() else new
 
     def numeric(self, match: re.Match) -> str:
