@@ -64,6 +64,16 @@ def test_near_duplicates(docs):
     assert near_duplicates(docs([])).count() == 0
 
 
+def test_near_duplicates_keep_rows_without_id(docs):
+    rng = random.Random(9)
+    copied, alone, other = (random_text(rng) for _ in range(3))
+    rows = [(1, copied), (2, copied), (None, copied), (None, alone), (None, None), (2, other)]
+    got = [(r.doc_id, r.text) for r in drop_near_duplicates(docs(rows)).collect()]
+    assert sorted(got, key=str) == sorted(rows, key=str)  # another text of document 2 is kept, and so all of its rows
+    got = [(r.doc_id, r.text) for r in drop_near_duplicates(docs(rows[:5])).collect()]
+    assert sorted(got, key=str) == sorted([rows[0], *rows[2:5]], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 101)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}

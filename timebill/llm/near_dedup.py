@@ -189,5 +189,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document, the one with the smallest id, of every group of near-duplicates."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """``docs`` with one document, the one with the smallest id, of every group of near-duplicates.
+
+    Rows without an id all stay, also copies, as no id tells which of them to keep.
+    """
+    copies = near_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).filter("NOT kept")
+    return docs.join(copies.filter("doc_id IS NOT NULL").select("doc_id"), "doc_id", "left_anti")
