@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD_TEXTS
 from timebill.llm import suffix_dedup
@@ -33,6 +34,30 @@ def test_lines(docs):
     assert drop_shared_lines(docs([])).count() == 0
 
 
+def same_hash_lines(rng):
+    """Two made-up lines of 64 characters with one 64-bit xxHash (seed 42): the second changes in one lane cancel the first."""
+    p1, p2, size = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 1 << 64
+
+    def lane(word):
+        value = (42 + p1 + p2 + int.from_bytes(word, "little") * p2) % size
+        return (value << 31 | value >> 33) * p1 % size
+
+    first, last, rest = b"abcdefgh", b"mnopqrst", b"-" * 24
+    while True:
+        other = bytes(rng.choices(b"abcdefghijklmnopqrstuvwxyz", k=8))
+        end = (int.from_bytes(last, "little") + (lane(first) - lane(other)) * pow(p2, -1, size)) % size
+        end = end.to_bytes(8, "little")
+        if other != first and all(32 < c < 127 and not 65 <= c <= 90 for c in end):
+            return [(a + rest + b + rest).decode() for a, b in ((first, last), (other, end))]
+
+
+def test_lines_with_one_hash_are_not_shared(docs):
+    line, other = same_hash_lines(random.Random(3))
+    rows = docs([line, line, other])
+    assert rows.select(F.xxhash64("text")).distinct().count() == 1
+    assert [r.n_dropped for r in drop_shared_lines(rows).collect()] == [0, 0, 0]
+
+
 def shingles(text):
     words = (text or "").translate({c: c + 32 for c in range(65, 91)})
     for char in SPACE:

@@ -23,13 +23,14 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     is one empty line and becomes the empty text. Rows that repeat a ``doc_id`` count as one document;
     a row without a ``doc_id`` neither counts nor loses lines.
 
-    Only 128-bit hashes of the lines that can count are shuffled, once for each document and line; a line
+    Only 128-bit hashes of the lines that can count are shuffled, once for each document and line (the second half
+    hashes a constant first: after the line, it would follow from the first half); a line
     that a large share of the documents holds is counted in parts before its counts meet.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     long_keys = F.array_distinct(F.filter(F.transform(lines, line_key), lambda key: F.char_length(key) >= min_chars))
     held = (docs.filter(F.col("doc_id").isNotNull()).select("doc_id", F.explode(long_keys).alias("key"))
-            .select("doc_id", F.xxhash64("key").alias("h1"), F.xxhash64("key", F.lit(1)).alias("h2"))
+            .select("doc_id", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
             .groupBy("h1", "h2", "doc_id").agg(F.lit(1).alias("one")))
     shared = (held.groupBy("h1", "h2").agg(F.count("*").alias("holders"), F.max("doc_id").alias("keeper"))
               .filter(F.col("holders") >= min_docs).drop("holders"))
@@ -40,7 +41,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     def stays(line: Column) -> Column:
         key = line_key(line)
         return (F.char_length(key) < min_chars) | ~F.array_contains(
-            F.col("_dropped"), F.struct(F.xxhash64(key).alias("h1"), F.xxhash64(key, F.lit(1)).alias("h2")))
+            F.col("_dropped"), F.struct(F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")))
 
     kept = F.when(F.col("_dropped").isNull(), F.col("_lines")).otherwise(F.filter("_lines", stays))
     return (docs.join(dropped, docs["doc_id"] == F.col("_holder"), "left")
