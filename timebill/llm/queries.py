@@ -16,10 +16,12 @@ from timebill.llm.line_dedup import drop_shared_lines
 from timebill.llm.near_dedup import near_duplicates
 from timebill.llm.packing import pack_documents
 from timebill.llm.quality import score_quality, train_quality
+from timebill.llm.staging import staged
 from timebill.llm.suffix_dedup import drop_repeats
 from timebill.llm.surrogates import replace_personal_data
 from timebill.llm.top_k import floor_scaled, top_k
 from timebill.llm.toxicity import score_toxicity, train_toxicity
+from timebill.llm.vector_codes import books_digest, compress_vectors, with_group_error
 from timebill.llm.word_bpe import encode_words, word_lexicon
 
 TOXIC_FROM = 0.5
@@ -100,3 +102,12 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
     return replace_personal_data(_table(spark, folder, "documents"), SURROGATE_KEY).select("doc_id", "text", "n_replaced")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as 8 codebook entries, with the error that this makes for the vector and for its label."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "label", floor_scaled(F.col("embedding"), 4096).alias("vec"))
+    codes, books = compress_vectors(vectors)
+    digits = F.transform("codes", lambda code: F.lower(F.lpad(F.hex(code), 2, "0")))
+    return with_group_error(staged(codes, "codes"), "label", "label_error").select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(books_digest(books)).alias("codebooks_sha256"))
