@@ -16,6 +16,7 @@ from timebill.llm.line_dedup import drop_shared_lines
 from timebill.llm.near_dedup import near_duplicates
 from timebill.llm.packing import pack_documents
 from timebill.llm.quality import score_quality, train_quality
+from timebill.llm.shingle_join import join_similar
 from timebill.llm.staging import staged
 from timebill.llm.suffix_dedup import drop_repeats
 from timebill.llm.surrogates import replace_personal_data
@@ -111,3 +112,8 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     digits = F.transform("codes", lambda code: F.lower(F.lpad(F.hex(code), 2, "0")))
     return with_group_error(staged(codes, "codes"), "label", "label_error").select(
         "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(books_digest(books)).alias("codebooks_sha256"))
+
+
+def joined_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents with nearly equal four-word shingles that each document belongs to."""
+    return join_similar(_table(spark, folder, "documents"))
