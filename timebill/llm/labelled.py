@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timebill.llm.text_arrays import bounded_slices
+
 
 def id_remainder(doc_id: Column, modulus: int) -> Column:
     """crc32 of the id as text, modulo ``modulus``: splits documents into folds that never change."""
@@ -25,6 +30,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     return rows.column("text").to_pylist(), rows.column("_label").to_numpy().astype(np.float64)
 
 
+def text_slices(texts: list[str]) -> Iterator[pa.Array]:
+    """The texts a few megabytes at a time, as what is worked out on the way to their features takes many times that."""
+    for rows in bounded_slices(iter([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])]), "text"):
+        yield rows.column("text")
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timebill.llm.labelled import labelled_sample, sigmoid
+from timebill.llm.labelled import labelled_sample, sigmoid, text_slices
 from timebill.llm.text_arrays import SPACE, SubstringHashes, bounded_slices, runs, text_bytes
 
 PASSAGE_WORDS = 64
@@ -111,7 +111,9 @@ class AttentionModel:
 def train_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 4000) -> AttentionModel:
     """A model learnt from at most ``max_docs`` documents that ``labels`` marks with ``quality`` 0 or 1."""
     texts, y = labelled_sample(docs, labels, "quality", max_docs)
-    x, first = passages(pa.array(texts, pa.string()))
+    parts = [passages(part) for part in text_slices(texts)] or [passages(pa.array([], pa.string()))]
+    before = np.cumsum([0, *(len(x) for x, _ in parts)])
+    x, first = np.concatenate([x for x, _ in parts]), np.concatenate([first + n for (_, first), n in zip(parts, before)])
     model = AttentionModel(x.shape[1])
     model.fit(x, first, y)
     return model

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timebill.llm.labelled import fit_logistic, labelled_sample, sigmoid
+from timebill.llm.labelled import fit_logistic, labelled_sample, sigmoid, text_slices
 from timebill.llm.text_arrays import LOWER, SubstringHashes, bounded_slices, mix, runs, text_bytes
 
 WORD = np.zeros(256, dtype=bool)
@@ -144,9 +144,21 @@ def label_tokens(tokens: Tokens, toxic: np.ndarray, least_docs: int = 4, least_o
     return marks & (toxic[tokens.text] == 1)
 
 
+def _sample_tokens(texts: list[str]) -> Tokens:
+    """The words and features of all texts, without their places, which learning does not need."""
+    parts, numbers, before = [np.zeros((0, 1 + len(PREFIXES)), np.int64)], [np.zeros(0, np.int64)], 0
+    for part in text_slices(texts):
+        tokens = tokenize(part)
+        parts.append(tokens.features)
+        numbers.append(tokens.text + before)
+        before += len(part)
+    none = np.zeros(0, np.int64)
+    return Tokens(none, none, np.concatenate(numbers), np.concatenate(parts), none, none)
+
+
 def fit_chain(texts: list[str], toxic: np.ndarray, steps: int = 25) -> Chain:
     """Learn a chain from documents labelled 0 or 1: first label their words, then fit by gradient steps."""
-    tokens, chain = tokenize(pa.array(texts, pa.string())), Chain()
+    tokens, chain = _sample_tokens(texts), Chain()
     labels = label_tokens(tokens, toxic)
     same = tokens.text[1:] == tokens.text[:-1]
     kept = float(np.mean((labels[1:] == labels[:-1])[same])) if same.any() else 0.5
