@@ -14,55 +14,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timebill.llm.components import connected_components
+from timebill.llm.shingles import TokenSets, links_in_lists, set_sums, shingle_sets
 from timebill.llm.staging import staged
-from timebill.llm.text_arrays import LOWER, SPACE, SubstringHashes, bounded_slices, mix, runs, text_bytes
+from timebill.llm.text_arrays import bounded_slices
 
 WORDS = 5
 SIMILARITY = 75  # percent
+_NONE = np.iinfo(np.int64).max
 SKETCH = 64
 # Of two similar documents' sketches at least half the hashes agree; at 75 % similarity, all but a few pairs in
 # a million do. Documents with few shingles are compared exactly, as their sketches hold their whole sets.
 AGREE = SKETCH // 2
-HUBS = 4  # nodes of a list that a later round compares with the others
-_STEPS = [pow(0x9E3779B97F4A7C15, i + 2, 1 << 64) for i in range(WORDS)]
-
-
-def shingle_sets(column: pa.Array) -> list[np.ndarray]:
-    """For each text the sorted distinct 63-bit hashes of its shingles of five lower-cased words.
-
-    A text with fewer words has one shingle of all of them; one without words has none.
-    """
-    data, offsets = text_bytes(column)
-    data = LOWER[data]
-    starts, ends = runs(~SPACE[data], offsets)
-    words = SubstringHashes(data).of(starts, ends)
-    borders = np.searchsorted(starts, offsets)
-    whole = max(0, len(words) - WORDS + 1)
-    shingles = np.zeros(whole, np.uint64)
-    for i, step in enumerate(_STEPS):
-        shingles += words[i:i + whole] * np.uint64(step)
-    shingles = (mix(shingles) >> np.uint64(1)).astype(np.int64)
-    sets = []
-    for start, stop in zip(borders[:-1].tolist(), borders[1:].tolist()):
-        if stop - start >= WORDS:
-            sets.append(np.unique(shingles[start:stop - WORDS + 1]))
-        elif stop > start:
-            few = sum(int(w) * step for w, step in zip(words[start:stop], _STEPS)) + stop - start
-            sets.append((mix(np.array([few % (1 << 64)], np.uint64)) >> np.uint64(1)).astype(np.int64))
-        else:
-            sets.append(np.zeros(0, np.int64))
-    return sets
 
 
 def sketches(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, a 128-bit hash of the shingle set (``h1``, ``h2``) and its ``sketch``."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_slices(batches, "text"):
-            sets = shingle_sets(rows.column("text"))
-            sums = [[int(mix(s.astype(np.uint64) + np.uint64(seed)).sum().astype(np.int64)) for s in sets] for seed in (1, 2)]
+            sets = shingle_sets(rows.column("text"), WORDS)
             kept = [s[:SKETCH] for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(s, pa.int64()) for s in sums),
+                [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *set_sums(sets),
                  pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, kept)]), pa.int32()), pa.array(np.concatenate(kept)))],
                 ["doc_id", "n_shingles", "h1", "h2", "sketch"])
 
@@ -71,100 +43,56 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def inverted_lists(sets: DataFrame) -> DataFrame:
-    """Rows (``value``, ``node``, ``weight``): nodes that share a rare retained hash; ``sets`` has ``node`` and ``sketch``.
+    """Rows (``value``, ``node``, ``n_shingles``): nodes that share a rare retained hash.
 
     Two sketches that agree in t of their s hashes share one of the s - t + 1 rarest of each, so only those are
     listed. Hashes of passages that many unlike documents quote are common and so are rarely among them.
-    ``weight`` counts how often other nodes hold the hashes of a node: in a group of copies that were each edited,
-    it is greatest for the one they are nearest to.
     """
-    values = sets.select("node", F.size("sketch").alias("held"), F.explode("sketch").alias("value"))
+    values = sets.select("node", "n_shingles", F.size("sketch").alias("held"), F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("holders")).filter(F.col("holders") > 1)
     agree = F.when(F.col("held") <= SKETCH * SIMILARITY // 100, F.ceil(F.col("held") * SIMILARITY / 100)).otherwise(AGREE)
-    rarest = (values.join(shared, "value").groupBy("node", "held")
+    rarest = (values.join(shared, "value").groupBy("node", "n_shingles", "held")
               .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("common"))
               # Hashes that no other document holds are the rarest of all and take their places first.
-              .withColumn("places", (F.size("common") - agree + 1).cast("int")).filter("places > 0")
-              .withColumn("weight", F.aggregate("common", F.lit(0).cast("long"), lambda total, c: total + c["holders"]))
-              .select("node", "weight", F.explode(F.slice("common", F.lit(1), F.col("places"))).alias("common")))
-    return rarest.select("common.value", "node", "weight")
-
-
-def _similar(left: Column, right: Column) -> Column:
-    """Whether the sketch of the union allows the similarity: five standard errors below it still do."""
-    union = F.slice(F.array_sort(F.array_union(left, right)), 1, SKETCH)
-    agree = F.size(F.array_intersect(F.array_intersect(left, right), union))
-    share = SIMILARITY / 100
-    return agree >= F.size(union) * share - 5 * F.sqrt(F.size(union) * share * (1 - share))
+              .withColumn("places", (F.size("common") - agree + 1).cast("int")).filter("places > 0"))
+    return (rarest.select("node", "n_shingles", F.explode(F.slice("common", F.lit(1), F.col("places"))).alias("common"))
+            .select("common.value", "node", "n_shingles"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in bounded_slices(batches, "left_set", 8 << 20):
-            similar = []
-            for left, right in zip(rows.column("left_set"), rows.column("right_set")):
-                left, right = np.frombuffer(left.as_buffer(), np.int64), np.frombuffer(right.as_buffer(), np.int64)
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                similar.append(100 * both >= SIMILARITY * (len(left) + len(right) - both))
-            yield rows.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+def _estimated(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether the sketch of each union allows the similarity: five standard errors below it still do.
 
-    left = sets.select(F.col("node").alias("a"), F.col("sketch").alias("left_sketch"), F.col("full").alias("left_set"))
-    right = sets.select(F.col("node").alias("b"), F.col("sketch").alias("right_sketch"), F.col("full").alias("right_set"))
-    return (pairs.join(left, "a").join(right, "b").filter(_similar(F.col("left_sketch"), F.col("right_sketch")))
-            .select("a", "b", "left_set", "right_set").mapInArrow(verify, "a long, b long"))
-
-
-def _links(docs: DataFrame, sets: DataFrame, star_rounds: int = 6) -> DataFrame:
-    """Links between nodes, enough to connect all that similar pairs connect; ``sets`` has one row for each node.
-
-    A list of n nodes has n * n / 2 pairs, which a large group of near copies would not survive. So each round
-    tests only the pairs of a few nodes of a list (at first the one with the greatest weight) with those not connected to it yet. When few unconnected pairs
-    are left, or a round connects less than a tenth of them, all that are left are tested, so that no link between
-    two components is missed.
+    ``others`` has a sketch in each row, filled up with the largest integer.
     """
-    lists = staged(inverted_lists(sets), "lists")
-    lists = staged(lists.join(lists.groupBy("value").count().filter("count > 1").select("value"), "value"), "lists")
-    members = lists.select("node").distinct()
-
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in bounded_slices(batches, "text"):
-            packed = pa.array([s.tobytes() for s in shingle_sets(rows.column("text"))], pa.binary())
-            yield pa.RecordBatch.from_arrays([rows.column("node"), packed], ["node", "full"])
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(members, "node", "left_semi")
-    full_sets = staged(texts.mapInArrow(full, "node long, full binary").join(sets.select("node", "sketch"), "node"), "sets")
-    links, pairs_before, component = None, None, members.select("node", F.col("node").alias("component"))
-    for turn in range(star_rounds + 1):
-        placed = lists.join(component, "node")
-        parts = placed.groupBy("value", "component").count()
-        lists_left = parts.groupBy("value").agg(F.count("*").alias("parts"), F.sum("count").alias("n"),
-                                                F.sum(F.col("count") * F.col("count")).alias("same")).filter("parts > 1")
-        lists_left = staged(lists_left, "lists")
-        pairs_left, rows_left = lists_left.agg(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2), F.sum("n")).first()
-        if not rows_left:
-            break
-        placed = placed.join(lists_left.select("value"), "value")
-        last = (turn == star_rounds or pairs_left <= 4 * rows_left
-                or (pairs_before is not None and pairs_left > 0.9 * pairs_before))
-        pairs_before = pairs_left
-        if last:
-            hubs = placed.select("value", F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-        else:
-            order = F.struct(F.xxhash64("node", F.lit(turn))) if turn else F.struct(-F.col("weight"), "node")
-            hub = F.min_by(F.struct("node", "component"), order)
-            part = F.pmod(F.xxhash64("node"), F.lit(HUBS if turn else 1))
-            hubs = placed.groupBy("value", part.alias("part")).agg(hub.alias("hub")).select(
-                "value", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"))
-        pairs = (placed.join(hubs, "value").filter(F.col("component") != F.col("hub_component"))
-                 .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-        found = staged(_verified(pairs, full_sets), "pairs")
-        links = found if links is None else links.union(found)
-        if last:
-            break
-        component = staged(members.join(connected_components(links), "node", "left")
-                           .select("node", F.coalesce("component", "node").alias("component")), "components")
-    return links if links is not None else members.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    real = others < _NONE
+    below = np.searchsorted(one, others, side="right")
+    shared = real & (one[below - 1] == others) & (below > 0)
+    common = np.cumsum(shared, axis=1)
+    place = np.arange(1, others.shape[1] + 1) + below - common  # in the sorted union
+    union = np.minimum(SKETCH, len(one) + real.sum(axis=1) - common[:, -1])
+    share = SIMILARITY / 100
+    return (shared & (place <= SKETCH)).sum(axis=1) >= union * share - 5 * np.sqrt(union * share * (1 - share))
+
+
+def _links(lists: np.ndarray, nodes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links between similar sets of the same list; what is connected already is not compared again."""
+    full, found = TokenSets(sets), []
+    sketches = np.full((len(sets), SKETCH), _NONE)
+    for row, s in zip(sketches, sets):
+        row[:len(s)] = s[:SKETCH]
+    component = np.arange(len(sets))
+    borders = np.append(np.unique(lists, return_index=True)[1], len(lists))
+    for start, stop in zip(borders[:-1], borders[1:]):
+        part = component[start:stop]
+        for one in range(start, stop - 1):
+            others = one + 1 + np.flatnonzero(part[one + 1 - start:] != component[one])
+            others = others[_estimated(sets[one][:SKETCH], sketches[others])]
+            others = full.similar(one, others, SIMILARITY)
+            joined, which = np.unique(component[others], return_index=True)
+            if len(joined):
+                found += [(int(nodes[one]), int(nodes[other])) for other in others[which]]
+                part[np.isin(part, joined)] = component[one]
+    return found
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -180,7 +108,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = marks.filter("n_shingles > 0").groupBy("h1", "h2", "n_shingles").agg(
         F.min("doc_id").alias("node"), F.min("sketch").alias("sketch")).filter(F.col("node").isNotNull())
     classes = staged(classes, "classes")
-    component = connected_components(_links(docs, classes.select("node", "sketch")))
+    lists = inverted_lists(classes.select("node", "n_shingles", "sketch"))
+    component = connected_components(staged(links_in_lists(docs, lists, WORDS, _links), "links"))
     placed = (classes.join(component, "node", "left")
               .select("h1", "h2", "n_shingles", F.coalesce("component", "node").alias("component_id")))
     return (marks.drop("sketch").join(placed, ["h1", "h2", "n_shingles"], "left")
