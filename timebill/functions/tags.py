@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .json_values import whole_json
+
 NO_TAGS = "No Tags"  # group of lines without tags; merges with a real tag of that name
 
 
@@ -17,15 +19,10 @@ def tag_names(tags) -> Column:
     gives its compact JSON text. Names are kept exactly (case, spaces, Unicode).
     """
     t = F.col(tags) if isinstance(tags, str) else tags
-    # The parsers ignore text after the value. Set before another element, only a whole value gives two elements.
-    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]"))), "$", "array<variant>")
-    t = F.when(F.size(pair) == 2, t)
-    # Raw compact text of each element (objects keep their key order).
+    # The elements as variants tell strings from objects and give typed names; their raw compact text keeps the
+    # order of an object's keys. Zipping the two gives null if the value is no whole array.
+    typed = F.try_variant_get(whole_json(t), "$", "array<variant>")
     texts = F.from_json(t, "array<string>")
-    # The same elements as variants, to tell strings from objects and read typed names. Zipping the two
-    # arrays evaluates each parse once per row rather than once per element.
-    typed = F.try_variant_get(F.try_parse_json(t), "$", "array<variant>")
-    typed = F.coalesce(typed, F.array_repeat(F.lit(None).cast("variant"), F.size(texts)))
     pairs = F.arrays_zip(texts.alias("text"), typed.alias("value"))
     return F.coalesce(F.transform(pairs, lambda p: _element_name(p["text"], p["value"])),
                       F.array().cast("array<string>"))

@@ -12,6 +12,16 @@ from ..functions import utc_timestamp
 from ..sources.schemas import REQUIRED, TABLES
 from .invoices import STATUSES
 
+
+def row_rules(table: str) -> list[tuple[str, str | None, Column]]:
+    """What each row of a billing table must not be, as (rule, column, condition)."""
+    h, m, st = F.col("hours"), F.col("minutes"), F.col("status")
+    more = {"invoices": [("bad_status", None, st.isNotNull() & ~st.isin(list(STATUSES)))],
+            "time_entries": [("bad_hours", None, (h < 0) | (h > 23)), ("bad_minutes", None, (m < 0) | (m > 59)),
+                             ("zero_time", None, (h == 0) & (m == 0))]}
+    return [("required_null", c, F.col(c).isNull()) for c in REQUIRED[table]] + more.get(table, [])
+
+
 def _row_rules(df: DataFrame, table: str, rules: list[tuple[str, str | None, Column]]) -> DataFrame:
     """Every (rule, column) whose condition holds on a row, from a single scan of the table."""
     hits = F.array_compact(F.array(*[
@@ -33,17 +43,10 @@ def constraint_violations(invoices: DataFrame, lines: DataFrame, entries: DataFr
     Row-level rules are evaluated together in one pass per table; duplicate keys
     need one aggregation per table and orphan lines one anti join.
     """
-    def required(name):
-        return [("required_null", c, F.col(c).isNull()) for c in REQUIRED[name]]
-
-    h, m, st = F.col("hours"), F.col("minutes"), F.col("status")
     parts = [
-        _row_rules(invoices, "invoices", required("invoices") + [
-            ("bad_status", None, st.isNotNull() & ~st.isin(list(STATUSES)))]),
-        _row_rules(lines, "invoice_cards", required("invoice_cards")),
-        _row_rules(entries, "time_entries", required("time_entries") + [
-            ("bad_hours", None, (h < 0) | (h > 23)), ("bad_minutes", None, (m < 0) | (m > 59)),
-            ("zero_time", None, (h == 0) & (m == 0))]),
+        _row_rules(invoices, "invoices", row_rules("invoices")),
+        _row_rules(lines, "invoice_cards", row_rules("invoice_cards")),
+        _row_rules(entries, "time_entries", row_rules("time_entries")),
         _duplicates(invoices, "invoices"), _duplicates(lines, "invoice_cards"), _duplicates(entries, "time_entries"),
     ]
     orphans = lines.join(invoices.select(F.col("id").alias("invoice_id")), "invoice_id", "left_anti")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cards as card_ops
 from ..operators import entries as entry_ops
-from ..operators import entry_log, invoices as inv_ops, reports, status as status_ops
+from ..operators import entry_log, invoices as inv_ops, posted_rows, reports, status as status_ops
 from ..sources import path_exists, schemas
 
 
@@ -157,3 +157,24 @@ def export_invoice_documents(spark: SparkSession, invoices: DataFrame, lines: Da
     docs = reports.invoice_documents(invoices, lines)
     docs.write.mode("errorifexists").json(out_path)
     return spark.read.schema("invoice_id string, document string").json(out_path)
+
+
+def store_posted_rows(spark: SparkSession, posts: DataFrame, invoices: DataFrame, store_dir: str, work_dir: str) -> DataFrame:
+    """Append accepted posts to the table of ``store_dir`` that they name, and quarantine the rest with the reason.
+
+    Ids follow from ``seq``, and ids or quarantined posts that are there already are skipped, so a rerun adds nothing.
+    """
+    posts = stage(posts.dropDuplicates(["seq"]), os.path.join(work_dir, "posts"))
+    typed = {target: stage(posted_rows.typed_posts(posts, target, invoices), os.path.join(work_dir, f"typed_{target}"))
+             for target in posted_rows.TARGETS}
+    for target, rows in typed.items():
+        path = os.path.join(store_dir, target)
+        stored = read_or_empty(spark, path, target).select("id")
+        (rows.where("reason is null").join(stored, "id", "left_anti").select(*schemas.TABLES[target].fieldNames())
+         .write.mode("append").parquet(path))
+    report = stage(posted_rows.posts_report(posts, typed), os.path.join(work_dir, "report"))
+    refused, path = report.where("not accepted").select("seq", "target", "body", "posted_at", "reason"), os.path.join(store_dir, "quarantine")
+    if path_exists(spark, path):
+        refused = refused.join(spark.read.schema(refused.schema).parquet(path).select("seq"), "seq", "left_anti")
+    refused.write.mode("append").parquet(path)
+    return report

@@ -18,6 +18,7 @@ from ..operators import cards as card_ops
 from ..operators import checks, reports, selection as sel_ops, status as status_ops
 from ..operators import entries as entry_ops
 from ..operators import invoices as inv_ops
+from ..operators.posted_rows import REPORT
 from ..session import new_run_dir
 from ..sources import Tables
 from ..sources.schemas import CARDS
@@ -389,6 +390,14 @@ def apply_defaults(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFrame
     return checks.apply_defaults(payload, "invoices", now)
 
 
+def store_posted_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Store invoices, lines and entries posted as JSON, with defaults filled; what is stored or refused, per post."""
+    t = Tables(spark, base)
+    run = new_run_dir(spark, "posted-rows")
+    report = jobs.store_posted_rows(spark, t.read("posted_rows"), t.invoices, os.path.join(run, "store"), run)
+    return report.select("seq", "target", "accepted", *REPORT)
+
+
 def migrate_invoice_cards(spark: SparkSession, base: str) -> DataFrame:
     """Lines in the current layout, written to a new table."""
     t = Tables(spark, base)

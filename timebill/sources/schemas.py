@@ -80,6 +80,11 @@ SELECTION = _fields(("request_id", StringType()), ("board_id", LongType()), ("ca
 SELECTION_TOGGLES = _fields(("seq", LongType()), ("request_id", StringType()), ("board_id", LongType()),
                             ("card_id", LongType()), ("toggled_at", TimestampType()))
 
+POSTED_ROWS = _fields(("seq", LongType()), ("target", StringType()), ("body", StringType()), ("posted_at", TimestampType()))
+
+TRACKER_PAGES = _fields(("page_id", LongType()), ("kind", StringType()), ("space_id", LongType()),
+                        ("fetched_at", TimestampType()), ("body", StringType()))
+
 TABLES = {
     "spaces": SPACES,
     "boards": BOARDS,
@@ -94,11 +99,19 @@ TABLES = {
     "invoice_requests": INVOICE_REQUESTS,
     "selection": SELECTION,
     "selection_toggles": SELECTION_TOGGLES,
+    "posted_rows": POSTED_ROWS,
+    "tracker_pages": TRACKER_PAGES,
 }
 
-# Columns the stored schema requires (NOT NULL), per billing table.
+# Columns that must not be null.
 REQUIRED = {
     "invoices": ["id", "space_id", "board_id"],
     "invoice_cards": ["id", "invoice_id", "card_id", "card_title"],
     "time_entries": ["id", "card_id", "hours", "minutes", "date"],
+    "spaces": ["id", "title", "created", "updated"],
+    "boards": ["id", "space_id", "title", "created", "updated"],
+    "cards": ["id", "title", "board_id", "column_id", "created", "updated", "state", "condition"],
 }
+
+# Columns that hold JSON text.
+JSON_COLUMNS = {"invoice_cards": ["tags"], "boards": ["columns", "lanes"], "cards": ["tags", "custom_fields"]}
