@@ -51,13 +51,15 @@ def test_create_invoices_completes_a_run_that_stopped_after_the_lines(spark, tab
     made = jobs.create_invoices(*args, first, "2026-03-01T00:00:00Z", os.path.join(run, "w1"))["rows"].count()
     # The same lines, but a header table that never got written: as if the first run stopped after the lines.
     resumed = jobs.InvoiceStore(os.path.join(run, "invoices-resumed"), lines_path, t.invoices)
-    # Meanwhile the logged time has changed.
-    later = (*args[:-1], t.time_entries.withColumn("minutes", F.lit(59)))
+    # Meanwhile the logged time has changed, and half of the cards cannot be billed any more.
+    cards = t.cards.withColumn("state", F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("state")))
+    later = (*args[:3], cards, *args[4:-1], t.time_entries.withColumn("minutes", F.lit(59)))
     jobs.create_invoices(*later, resumed, "2026-03-01T00:00:00Z", os.path.join(run, "w2"))
     lines = spark.read.parquet(lines_path)
     assert lines.count() == made == lines.select("id").distinct().count()
     headers = spark.read.parquet(resumed.invoices_path)
     assert inv_ops.invoice_total_mismatches(headers, lines).count() == 0
+    assert lines.join(headers.select(F.col("id").alias("invoice_id")), "invoice_id", "left_anti").count() == 0
 
 
 def test_ingest_rerun_appends_nothing(spark, tables):

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from timebill.operators import cards as card_ops
 from timebill.operators import entries as entry_ops
 from timebill.operators import status as status_ops
 from timebill.operators.entry_log import apply_entry_changes
-from timebill.sources import Tables, table_path
-from timebill.streaming.queries import run_entry_changes, run_status_changes, run_submissions
+from timebill.sources import Tables, schemas, table_path
+from timebill.streaming import jobs, pieces
+from timebill.streaming.queries import run_card_commands, run_entry_changes, run_status_changes, run_submissions
 
 from .compare import rows_of
 
@@ -34,12 +36,12 @@ def split_into_files(spark, base, table, order_col, parts=3, reverse=True):
     return folder, paths
 
 
-def run_in_two_goes(spark, run, base, parts, state, **kw):
+def run_in_two_goes(spark, run, base, parts, state, between=lambda job: None, **kw):
     """Stream the first two parts, stop, then add the last part and resume from the saved progress."""
     incoming = tempfile.mkdtemp(prefix="incoming-")
     for i, part in enumerate(parts):
         if i == len(parts) - 1:
-            run(spark, base, incoming, state, max_files=1, **kw)
+            between(run(spark, base, incoming, state, max_files=1, **kw))
         for f in os.listdir(part):
             if f.endswith(".parquet"):
                 os.link(os.path.join(part, f), os.path.join(incoming, f"{i}-{f}"))
@@ -51,10 +53,19 @@ def base(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
-def test_time_summary_stream_equals_batch(spark, base):
+@pytest.mark.parametrize("merge_every", [2, 16])
+def test_time_summary_stream_equals_batch(spark, base, monkeypatch, merge_every):
+    monkeypatch.setattr(pieces, "MERGE_EVERY", merge_every)
     t = Tables(spark, base)
     _, parts = split_into_files(spark, base, "entry_changes", "seq")
-    job = run_in_two_goes(spark, run_entry_changes, base, parts, tempfile.mkdtemp(prefix="state-"))
+
+    def between(job):
+        """Readers find the summary of what has arrived so far; the machine that goes on has a slow clock."""
+        nxt, _ = apply_entry_changes(t.time_entries, spark.read.schema(schemas.ENTRY_CHANGES).parquet(*parts[:-1]))
+        assert rows_of(job.current_summary()) == rows_of(entry_ops.time_tracking_summary(nxt))
+        monkeypatch.setattr(jobs, "batch_time", lambda: F.lit(datetime(2001, 1, 1)))
+
+    job = run_in_two_goes(spark, run_entry_changes, base, parts, tempfile.mkdtemp(prefix="state-"), between)
     nxt, _ = apply_entry_changes(t.time_entries, t.entry_changes)
     assert rows_of(job.current_summary()) == rows_of(entry_ops.time_tracking_summary(nxt))
     want_boards = card_ops.sum_card_time(
@@ -74,6 +85,18 @@ def test_status_stream_equals_batch(spark, base):
     assert rows_of(job.rejected()) == rows_of(refused.select("seq", "invoice_id", "status", "reason"))
 
 
+def test_card_commands_are_delivered_in_order(spark, base, monkeypatch):
+    t = Tables(spark, base)
+    _, parts = split_into_files(spark, base, "status_changes", "seq")
+    job = run_in_two_goes(spark, run_card_commands, base, parts, tempfile.mkdtemp(prefix="state-"),
+                          lambda job: monkeypatch.setattr(jobs, "batch_time", lambda: F.lit(datetime(2001, 1, 1))))
+    assert rows_of(job.final_commands()) == rows_of(status_ops.card_commands(t.status_changes, t.invoices, t.invoice_cards))
+    delivered = {}
+    for row in job.deliveries().orderBy("batch").collect():
+        assert row.seq > delivered.get(row.card_id, -1)  # only rises, and so none comes twice
+        delivered[row.card_id] = row.seq
+
+
 def test_ingest_stream_equals_batch(spark, base):
     t = Tables(spark, base)
     _, parts = split_into_files(spark, base, "entry_submissions", "submitted_at")

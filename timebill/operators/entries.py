@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import date_label, entry_time_label, leading_int, total_label, trim_unicode
 from .ordering import rank_within
+from .spread import spread_join
 
 SUMMARY_COLUMNS = ["card_id", "entries_count", "total_hours", "total_minutes", "total_minutes_all",
                    "last_entry_date"]
@@ -84,8 +85,8 @@ def entries_with_card_title(entries: DataFrame, cards: DataFrame) -> DataFrame:
     from .cards import latest_cards
 
     titles = (latest_cards(cards, ["title", "condition"]).where(F.col("condition") == 1)
-              .select(F.col("id").alias("_cid"), F.col("title").alias("_title")))
-    joined = entries.join(titles, entries["card_id"] == titles["_cid"], "left")
+              .select(F.col("id").alias("card_id"), F.col("title").alias("_title")))
+    joined = spread_join(entries.select("id", "card_id", "date"), titles, "card_id", "left")
     return joined.select("id", "card_id", "date",
                          F.coalesce(F.nullif(F.col("_title"), F.lit("")), F.lit("Unknown Card")).alias("card_title"))
 

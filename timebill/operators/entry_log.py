@@ -7,10 +7,16 @@ ids it touches are shuffled, and every untouched entry passes through an anti jo
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .entries import ENTRY_COLUMNS, distinct_changes, passes_entry_rules
+from .ordering import rank_within
+
+BLOCK = 1024  # changes of one entry that are replayed at once
 
 ROW = "struct<card_id: bigint, hours: int, minutes: int, description: string, date: date, created_at: timestamp, updated_at: timestamp>"
 REJECTED = "array<struct<seq: bigint, reason: string>>"
@@ -35,8 +41,11 @@ def change_steps(changes: DataFrame) -> DataFrame:
                           none.alias("created_at"), none.alias("updated_at"))
 
 
-def replayed(history: Column) -> Column:
-    """The entry that a sorted history ends with (``row``, null if there is none) and the changes it ``rejected``."""
+def replayed(history: Column, before: Column | None = None) -> Column:
+    """The entry that a sorted history ends with (``row``, null if there is none) and the changes it ``rejected``.
+
+    ``before`` is the entry that the history begins with, if it is not a step of the history itself.
+    """
     def step(state: Column, change: Column) -> Column:
         row, op = state["row"], F.coalesce(change["op"], F.lit(""))
         new = {c: change[c] for c in ("card_id", *PATCHED)} | {"created_at": change["changed_at"]}
@@ -62,17 +71,42 @@ def replayed(history: Column) -> Column:
             F.concat(state["rejected"], F.array(F.struct(change["seq"].alias("seq"), reason.alias("reason"))).cast(REJECTED)))
         return F.struct(after.alias("row"), refused.alias("rejected"))
 
-    start = F.struct(F.lit(None).cast(ROW).alias("row"), F.array().cast(REJECTED).alias("rejected"))
+    start = F.struct((F.lit(None) if before is None else before).cast(ROW).alias("row"), F.array().cast(REJECTED).alias("rejected"))
     return F.aggregate(history, start, step)
 
 
-def replay_touched(entries: DataFrame, changes: DataFrame) -> DataFrame:
-    """``id``, final ``row`` and ``rejected`` changes of every id named in ``changes``."""
+def replay_touched(entries: DataFrame, changes: DataFrame, save: Callable[[DataFrame, str], DataFrame],
+                   block: int = BLOCK) -> DataFrame:
+    """``id``, final ``row`` and ``rejected`` changes of every id named in ``changes``.
+
+    An id's changes are replayed ``block`` at a time, each block from the row that the last one left, so that no
+    history has to fit into one row. An id with several blocks has a row for each; the ``row`` of all but its last
+    one is null. ``save`` writes a table under a name and reads it back.
+    """
     log = distinct_changes(changes)
-    stored = entries.join(log.select("id").distinct(), "id", "left_semi")
-    steps = change_steps(log).unionByName(stored_steps(stored)).select("id", log_step().alias("step"))
-    histories = steps.groupBy("id").agg(F.sort_array(F.collect_list("step")).alias("history"))
-    return histories.select("id", replayed(F.col("history")).alias("end")).select("id", "end.row", "end.rejected")
+    counts = log.groupBy("id").agg(F.count("*").alias("n"))
+    rounds = -(-(counts.agg(F.max("n")).first()[0] or 0) // block)
+    if rounds > 1:
+        ranked = rank_within(log, ["id"], [F.col("seq").asc()], [[(F.floor(F.col("seq") / block), "asc")]])
+        log = save(ranked.join(counts, "id").select(*log.columns, F.floor((F.col("rank") - 1) / block).cast("int").alias("turn"),
+                                                    (F.ceil(F.col("n") / block) - 1).cast("int").alias("last")), "numbered")
+    else:
+        log = log.withColumns({"turn": F.lit(0), "last": F.lit(0)})
+    row = F.struct(*[c for c in ENTRY_COLUMNS if c != "id"]).cast(ROW)
+    left = entries.join(changes.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.max(row).alias("before"))
+    ends = []
+    for turn in range(max(1, rounds)):
+        steps = change_steps(log.where(F.col("turn") == turn)).select("id", log_step().alias("step"))
+        histories = steps.groupBy("id").agg(F.sort_array(F.collect_list("step")).alias("history"))
+        if rounds > 1:
+            histories = histories.join(log.where(F.col("turn") == turn).select("id", "last").distinct(), "id")
+        else:
+            histories = histories.withColumn("last", F.lit(0))
+        end = histories.join(left, "id", "left").select("id", "last", replayed(F.col("history"), F.col("before")).alias("end"))
+        end = save(end.select("id", "last", "end.row", "end.rejected"), f"replay{turn}")
+        left = end.where(F.col("last") > turn).select("id", F.col("row").alias("before"))
+        ends.append(end.select("id", F.when(F.col("last") == turn, F.col("row")).alias("row"), "rejected"))
+    return reduce(DataFrame.unionByName, ends)
 
 
 def next_entries(entries: DataFrame, changes: DataFrame, replay: DataFrame) -> DataFrame:
@@ -86,7 +120,8 @@ def rejected_changes(replay: DataFrame) -> DataFrame:
     return replay.select("id", F.explode("rejected").alias("r")).select("r.seq", "id", "r.reason")
 
 
-def apply_entry_changes(entries: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_entry_changes(entries: DataFrame, changes: DataFrame, save: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows,
+                        block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
     """Replay the write log; returns (next entries table, rejected changes with seq and reason)."""
-    replay = replay_touched(entries, changes)
+    replay = replay_touched(entries, changes, save, block)
     return next_entries(entries, changes, replay), rejected_changes(replay)

@@ -99,12 +99,12 @@ def request_outcomes(requests: DataFrame, selection: DataFrame, cards: DataFrame
     return joined.select("request_id", "board_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def headers_from_rows(rows: DataFrame) -> DataFrame:
-    """Invoice headers from ``create_invoice_rows`` output."""
-    return rows.select(
-        F.col("invoice_id").alias("id"), "space_id", "space_title", "board_id", "board_title",
-        "total_time_spent", "total_cards", "status", "notes", "created_at",
-        F.col("created_at").alias("updated_at")).dropDuplicates(["id"])
+def draft_headers(requests: DataFrame, boards: DataFrame, spaces: DataFrame, lines: DataFrame, now) -> DataFrame:
+    """Draft headers for the invoices of ``lines``, with totals over those lines, in the stored layout."""
+    made = resolve_space_board(requests, boards, spaces).withColumnRenamed("request_id", "id")
+    made = made.join(header_totals(lines).withColumnRenamed("invoice_id", "id"), "id")
+    return made.withColumns({"status": F.lit("draft"), "created_at": utc_timestamp(now), "updated_at": utc_timestamp(now)}).select(
+        *HEADER_COLUMNS)
 
 
 def lines_from_rows(rows: DataFrame) -> DataFrame:
@@ -285,6 +285,20 @@ def migrate_invoice_cards(lines: DataFrame) -> DataFrame:
     return out
 
 
+def deletion_report(requests: DataFrame, invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per deletion request (``seq``): whether it deletes its invoice, and how many lines go with it.
+
+    The first request that names a stored invoice deletes it. Requests for other ids, and later ones, delete nothing.
+    """
+    asked = requests.select("seq", "invoice_id").dropDuplicates(["seq"])
+    first = asked.groupBy("invoice_id").agg(F.min("seq").alias("first"))
+    counts = lines.join(first.select("invoice_id"), "invoice_id", "left_semi").groupBy("invoice_id").agg(F.count("*").alias("lines"))
+    stored = (invoices.select(F.col("id").alias("invoice_id")).distinct().join(first, "invoice_id")
+              .join(counts, "invoice_id", "left").select(F.col("first").alias("seq"), "lines", F.lit(True).alias("deleted")))
+    return asked.join(stored, "seq", "left").select(
+        "seq", "invoice_id", F.coalesce("deleted", F.lit(False)).alias("deleted"), F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines_deleted"))
+
+
 def delete_invoices(invoices: DataFrame, lines: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remove requested invoices (column ``invoice_id``) and their lines; returns (headers, lines) left.
 

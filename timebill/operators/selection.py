@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .cards import billable_cards, latest_cards, on_card_of_board, with_card_time
+from .spread import spread_join
 
 
 def distinct_selection(selection: DataFrame) -> DataFrame:
@@ -76,6 +77,7 @@ def toggle_select_all(selection: DataFrame, cards: DataFrame) -> DataFrame:
     """Per request: empty when all billable cards are selected, else exactly the board's billable cards."""
     cov = selection_coverage(selection, cards).where(~F.col("all_selected")).select("request_id", "board_id")
     billable = billable_cards(cards, ["board_id"]).select(F.col("id").alias("card_id"), "board_id")
-    return cov.join(billable, "board_id").select("request_id", "card_id")
+    # Both sides can be heavy on a busy board: its cards are dealt out, and its requests are copied to each part.
+    return spread_join(billable, cov, "board_id").select("request_id", "card_id")
 
 

@@ -64,11 +64,11 @@ def create_invoices(spark: SparkSession, requests: DataFrame, selection: DataFra
     written_lines = read_or_empty(spark, store.lines_path, "invoice_cards").select("id")
     (inv_ops.lines_from_rows(staged).join(written_lines, "id", "left_anti")
      .write.mode("append").parquet(store.lines_path))
-    # Totals come from the stored lines, which an earlier run may have written from older cards and entries.
-    headers = inv_ops.headers_from_rows(staged)
-    totals = inv_ops.header_totals(read_or_empty(spark, store.lines_path, "invoice_cards")).withColumnRenamed("invoice_id", "id")
-    (headers.drop("total_cards", "total_time_spent").join(totals, "id").select(*headers.columns)
-     .write.mode("append").parquet(store.invoices_path))
+    # Headers are made for all stored lines that have none, also those of an earlier run that stopped here, even if
+    # their cards cannot be billed any more. Totals come from the stored lines.
+    open_lines = read_or_empty(spark, store.lines_path, "invoice_cards").join(
+        present.withColumnRenamed("id", "invoice_id"), "invoice_id", "left_anti")
+    inv_ops.draft_headers(requests, boards, spaces, open_lines, now).write.mode("append").parquet(store.invoices_path)
     made = staged.select("invoice_id").distinct()
     skipped = present.withColumnRenamed("id", "invoice_id").join(
         requests.select(F.col("request_id").alias("invoice_id")).distinct(), "invoice_id", "left_semi")
@@ -101,9 +101,9 @@ def ingest_time_entries(spark: SparkSession, submissions: DataFrame, stored: Dat
 def apply_entry_changes(spark: SparkSession, entries: DataFrame, changes: DataFrame, next_path: str,
                         rejects_path: str, work_dir: str) -> DataFrame:
     """Replay the write log once and write the next entries table and the rejected changes."""
-    replay = stage(entry_log.replay_touched(entries, changes), os.path.join(work_dir, "replay"))
-    entry_log.next_entries(entries, changes, replay).write.mode("errorifexists").parquet(next_path)
-    entry_log.rejected_changes(replay).write.mode("errorifexists").parquet(rejects_path)
+    after, rejected = entry_log.apply_entry_changes(entries, changes, lambda df, name: stage(df, os.path.join(work_dir, name)))
+    after.write.mode("errorifexists").parquet(next_path)
+    rejected.write.mode("errorifexists").parquet(rejects_path)
     return spark.read.schema(schemas.TIME_ENTRIES).parquet(next_path)
 
 
@@ -152,6 +152,14 @@ def delete_invoices(spark: SparkSession, invoices: DataFrame, lines: DataFrame,
     return headers, kept
 
 
+def settle_invoice_deletions(spark: SparkSession, requests: DataFrame, invoices: DataFrame, lines: DataFrame,
+                             out_dir: str) -> DataFrame:
+    """Delete the invoices that the requests name, with their lines; what each request removed."""
+    report = stage(inv_ops.deletion_report(requests, invoices, lines), os.path.join(out_dir, "report"))
+    delete_invoices(spark, invoices, lines, report.where("deleted").select("invoice_id"), out_dir)
+    return report
+
+
 def export_invoice_documents(spark: SparkSession, invoices: DataFrame, lines: DataFrame, out_path: str) -> DataFrame:
     """Write one printable text document per invoice as JSON records (invoice_id, document)."""
     docs = reports.invoice_documents(invoices, lines)

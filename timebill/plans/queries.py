@@ -22,7 +22,7 @@ from ..operators.posted_rows import REPORT
 from ..session import new_run_dir
 from ..sources import Tables
 from ..sources.schemas import CARDS
-from . import jobs
+from . import jobs, nightly
 
 # Clock for jobs that stamp rows, fixed so reruns and checks give the same rows.
 DEFAULT_NOW = datetime(2026, 3, 1, 0, 0, 0)
@@ -79,22 +79,15 @@ def get_extended_cards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def get_board(spark: SparkSession, base: str, board_ids=None) -> DataFrame:
-    """Boards requested by the billing requests (or ``board_ids``), with their cards nested."""
+    """Boards requested by the billing requests (or ``board_ids``), with their cards nested; missing ids are written."""
     t = Tables(spark, base)
     ids = (t.invoice_requests.select("board_id") if board_ids is None
            else spark.createDataFrame([(int(b),) for b in board_ids], "board_id bigint"))
-    full, _missing = card_ops.boards_with_cards(t.boards, t.cards, ids)
+    full, missing = card_ops.boards_with_cards(t.boards, t.cards, ids)
+    jobs.stage(missing, os.path.join(new_run_dir(spark, "get-board"), "missing"))
     return full
 
 
-def get_board_missing(spark: SparkSession, base: str, board_ids=None) -> DataFrame:
-    """Requested board ids that do not exist."""
-    t = Tables(spark, base)
-    ids = (t.invoice_requests.select("board_id") if board_ids is None
-           else spark.createDataFrame([(int(b),) for b in board_ids], "board_id bigint"))
-    return card_ops.boards_with_cards(t.boards, t.cards, ids)[1]
-
-
 def scan_spaces(spark: SparkSession, base: str) -> DataFrame:
     """All spaces, read with their declared schema."""
     return Tables(spark, base).spaces
@@ -110,13 +103,14 @@ def scan_boards(spark: SparkSession, base: str, space_id: int | None = DEFAULT_S
 
 
 def scan_billing_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Row counts of the three billing tables, each read with its declared schema."""
+    """Rows of the three billing tables, each read with all columns of its declared schema, and how many values they hold."""
     t = Tables(spark, base)
-    parts = [t.invoices.select(F.lit("invoices").alias("table_name")),
-             t.invoice_cards.select(F.lit("invoice_cards").alias("table_name")),
-             t.time_entries.select(F.lit("time_entries").alias("table_name"))]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rows"))
+    parts = []
+    for name in ("invoices", "invoice_cards", "time_entries"):
+        rows = t.read(name)
+        values = sum((F.count(c) for c in rows.columns[1:]), F.count(rows.columns[0]))
+        parts.append(rows.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"), values.alias("values")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 # --- selections ------------------------------------------------------------------------------
@@ -197,8 +191,11 @@ def normalize_time_entries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_time_entries(spark: SparkSession, base: str) -> DataFrame:
-    """Submitted entries with every broken rule listed."""
-    return entry_ops.validate_submissions(Tables(spark, base).entry_submissions).drop("description")
+    """Submitted entries with every broken rule listed; accepted and rejected ones are written apart."""
+    checked = entry_ops.validate_submissions(Tables(spark, base).entry_submissions)
+    path = os.path.join(new_run_dir(spark, "validate"), "checked")
+    checked.write.partitionBy("accepted").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select(*checked.drop("description").columns)
 
 
 def ingest_time_entries(spark: SparkSession, base: str) -> DataFrame:
@@ -416,12 +413,27 @@ def delete_invoices(spark: SparkSession, base: str, invoice_ids=None) -> DataFra
     return lines.select("id", "invoice_id")
 
 
+def settle_invoice_deletions(spark: SparkSession, base: str) -> DataFrame:
+    """Delete the invoices that users asked to delete, with their lines; what each request removed."""
+    t = Tables(spark, base)
+    return jobs.settle_invoice_deletions(spark, t.invoice_deletions, t.invoices, t.invoice_cards, new_run_dir(spark, "deletions"))
+
+
+def nightly_billing_run(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFrame:
+    """One night of billing over all tables; every invoice that there is afterwards."""
+    return nightly.billed_invoices(spark, nightly.run_night(spark, Tables(spark, base), new_run_dir(spark, "night"), now))
+
+
 # --- status changes --------------------------------------------------------------------------
 
 def update_invoice_status(spark: SparkSession, base: str) -> DataFrame:
-    """Invoice statuses after the requested changes."""
+    """Invoice statuses after the requested changes; the next invoices and the refused changes are written."""
     t = Tables(spark, base)
-    return status_ops.next_invoices(t.invoices, t.status_changes).select("id", "status", "updated_at")
+    run = new_run_dir(spark, "invoice-status")
+    refused = status_ops.checked_changes(t.status_changes, t.invoices).where("not accepted")
+    jobs.stage(refused.select("seq", "invoice_id", "status", "changed_at", "reason"), os.path.join(run, "rejected"))
+    return jobs.stage(status_ops.next_invoices(t.invoices, t.status_changes), os.path.join(run, "invoices")).select(
+        "id", "status", "updated_at")
 
 
 def card_commands(spark: SparkSession, base: str) -> DataFrame:
@@ -432,10 +444,11 @@ def card_commands(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_card_commands(spark: SparkSession, base: str) -> DataFrame:
-    """The card table after the winning commands."""
+    """The card table after the winning commands, written as the next cards table."""
     t = Tables(spark, base)
     commands = status_ops.card_commands(t.status_changes, t.invoices, t.invoice_cards)
-    return card_ops.apply_card_commands(t.cards, commands).select("id", "condition", "archived")
+    after = jobs.stage(card_ops.apply_card_commands(t.cards, commands), os.path.join(new_run_dir(spark, "apply-commands"), "cards"))
+    return after.select("id", "condition", "archived")
 
 
 def preview_status_changes(spark: SparkSession, base: str) -> DataFrame:

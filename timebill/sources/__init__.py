@@ -1,6 +1,9 @@
 """Declared schemas, readers and writers."""
 
 from . import schemas
-from .tables import Tables, path_exists, read_json_table, read_table, table_path, write_json_table, write_table
+from .tables import (
+    Tables, folder_names, path_exists, read_json_table, read_table, table_path, write_json_table, write_table,
+)
 
-__all__ = ["schemas", "Tables", "path_exists", "read_json_table", "read_table", "table_path", "write_json_table", "write_table"]
+__all__ = ["schemas", "Tables", "folder_names", "path_exists", "read_json_table", "read_table", "table_path",
+           "write_json_table", "write_table"]

@@ -85,6 +85,9 @@ POSTED_ROWS = _fields(("seq", LongType()), ("target", StringType()), ("body", St
 TRACKER_PAGES = _fields(("page_id", LongType()), ("kind", StringType()), ("space_id", LongType()),
                         ("fetched_at", TimestampType()), ("body", StringType()))
 
+CARD_COMMANDS = _fields(("card_id", LongType()), ("seq", LongType()), ("invoice_id", StringType()),
+                        ("target_condition", IntegerType()))
+
 TABLES = {
     "spaces": SPACES,
     "boards": BOARDS,
@@ -101,6 +104,7 @@ TABLES = {
     "selection_toggles": SELECTION_TOGGLES,
     "posted_rows": POSTED_ROWS,
     "tracker_pages": TRACKER_PAGES,
+    "card_commands": CARD_COMMANDS,
 }
 
 # Columns that must not be null.

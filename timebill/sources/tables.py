@@ -22,6 +22,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in the folder ``path``, on whatever file system it names; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(jpath)
+    return [status.getPath().getName() for status in found]
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` inside a folder of tables (``<base>/<name>.parquet``)."""
     return os.path.join(base_dir, f"{name}.parquet")

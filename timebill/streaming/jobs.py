@@ -20,7 +20,9 @@ from ..operators import cards as card_ops
 from ..operators import entries as entry_ops
 from ..operators.entry_log import change_steps, log_step, replayed, stored_steps
 from ..operators.invoices import STATUSES
+from ..sources import folder_names
 from ..sources.schemas import ENTRY_SUBMISSIONS
+from .pieces import Pieces
 
 CELL_SUMS = ("n", "hours", "minutes", "total")
 
@@ -32,47 +34,73 @@ def run_until_caught_up(rows: DataFrame, write, state_dir: str) -> None:
     query.awaitTermination()
 
 
+def arrival(spark: SparkSession, state_dir: str) -> Column:
+    """When a row arrived, in an order that holds across restarts, also on a machine whose clock is behind.
+
+    ``run`` is the number of the first batch since the last start. ``at`` is the batch's time, which Spark keeps with
+    its progress.
+    """
+    committed = [int(name) for name in folder_names(spark, os.path.join(state_dir, "progress", "commits")) if name.isdigit()]
+    return F.struct(F.lit(max(committed, default=-1) + 1).cast("long").alias("run"), F.unix_micros(batch_time()).alias("at"))
+
+
+def batch_time() -> Column:
+    return F.current_timestamp()
+
+
 class EntryChangeStream:
-    """Keeps time per card and work date current while entries are inserted, updated and deleted.
+    """Keeps a summary of the time per card current while entries are inserted, updated and deleted.
 
     The state holds every entry's history. A batch replays the histories it touched with and without its own
-    changes and appends the difference per card and work date, so a card with very many entries costs a row for
-    each work date, and its last work date stays exact when entries are deleted.
+    changes and adds the difference per card and work date (``cells``), so a card with very many entries costs a row
+    for each work date, and its last work date stays exact when entries are deleted. Then it writes the new summary
+    of the cards it touched.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
-        self.spark, self.state_dir, self.cells_path = spark, state_dir, os.path.join(state_dir, "cells")
+        self.spark, self.state_dir = spark, state_dir
+        self.cells, self.summary = (Pieces(spark, os.path.join(state_dir, name)) for name in ("cells", "summary"))
 
     def run(self, entries: DataFrame, changes: DataFrame) -> None:
         """Process the streams of stored entries and of their changes up to now."""
         steps = stored_steps(entries).unionByName(change_steps(changes)).withColumn("description", F.lit(None).cast("string"))
-        arrived = F.struct(log_step().alias("step"), F.current_timestamp().alias("arrived"))
+        arrived = F.struct(log_step().alias("step"), arrival(self.spark, self.state_dir).alias("arrived"))
         histories = steps.select("id", arrived.alias("known")).groupBy("id").agg(F.collect_set("known").alias("known"))
         run_until_caught_up(histories, self._write, self.state_dir)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.cells.has(batch_id):
+            new = self._differences(batch)
+            if self.cells.whole(batch_id):
+                new = _summed(new.unionByName(self.cells.read().select(*new.columns)))
+            self.cells.add(batch_id, new)
+        if not self.summary.has(batch_id):
+            cells = self.cells.read()
+            if not self.summary.whole(batch_id):
+                cells = cells.join(self.cells.piece(batch_id).select("card_id").distinct(), "card_id", "left_semi")
+            self.summary.add(batch_id, _summed(cells).groupBy("card_id").agg(
+                F.sum("n").alias("entries_count"), F.sum("hours").alias("total_hours"), F.sum("minutes").alias("total_minutes"),
+                F.sum("total").alias("total_minutes_all"), F.max(F.when(F.col("n") > 0, F.col("date"))).alias("last_entry_date")))
+
+    def _differences(self, batch: DataFrame) -> DataFrame:
+        """What a batch changes, per card and work date."""
         def end(known: Column) -> Column:
             steps = F.sort_array(F.array_distinct(F.transform(known, lambda k: k["step"])))
             return replayed(steps)["row"]
 
         newest = F.array_max(F.transform("known", lambda k: k["arrived"]))
-        ends = batch.withColumn("arrived", newest).select(
-            "arrived", F.explode(F.array(
-                F.struct(F.lit(1).alias("sign"), end(F.col("known")).alias("row")),
-                F.struct(F.lit(-1).alias("sign"), end(F.filter("known", lambda k: k["arrived"] < F.col("arrived"))).alias("row"))
-            )).alias("end")).select("arrived", "end.sign", "end.row.*").where(F.col("card_id").isNotNull() | F.col("date").isNotNull())
+        ends = batch.withColumn("arrived", newest).select(F.explode(F.array(
+            F.struct(F.lit(1).alias("sign"), end(F.col("known")).alias("row")),
+            F.struct(F.lit(-1).alias("sign"), end(F.filter("known", lambda k: k["arrived"] < F.col("arrived"))).alias("row"))
+        )).alias("end")).select("end.sign", "end.row.*").where(F.col("card_id").isNotNull() | F.col("date").isNotNull())
         sums = {"n": F.lit(1), "hours": F.col("hours"), "minutes": F.col("minutes"), "total": entry_ops.entry_minutes()}
-        cells = ends.groupBy("arrived", "card_id", "date").agg(
-            *[F.sum(F.col("sign") * value.cast("bigint")).alias(name) for name, value in sums.items()])
-        cells.where(" or ".join(f"{c} != 0" for c in CELL_SUMS)).write.mode("append").parquet(self.cells_path)
+        cells = ends.select("card_id", "date", *[(F.col("sign") * value.cast("bigint")).alias(name) for name, value in sums.items()])
+        return _summed(cells).where(" or ".join(f"{c} != 0" for c in CELL_SUMS))
 
     def current_summary(self) -> DataFrame:
         """Per card that has entries: their count, summed time and latest work date."""
-        cells = (self.spark.read.parquet(self.cells_path).dropDuplicates(["arrived", "card_id", "date"])
-                 .groupBy("card_id", "date").agg(*[F.sum(c).alias(c) for c in CELL_SUMS]).where("n > 0"))
-        return cells.groupBy("card_id").agg(
-            F.sum("n").alias("entries_count"), F.sum("hours").alias("total_hours"), F.sum("minutes").alias("total_minutes"),
-            F.sum("total").alias("total_minutes_all"), F.max("date").alias("last_entry_date"))
+        newest = self.summary.read().groupBy("card_id").agg(F.max_by(F.struct("*"), "batch").alias("row"))
+        return newest.select("row.*").drop("batch").where("entries_count > 0")
 
     def current_board_totals(self, cards: DataFrame) -> DataFrame:
         """Per board with visible cards: tracker minutes and logged minutes of those cards."""
@@ -85,6 +113,10 @@ class EntryChangeStream:
                            ((F.col("source_minutes") > 0) & (F.col("tracked_minutes") > 0)).alias("both_sources"))
 
 
+def _summed(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("card_id", "date").agg(*[F.sum(c).alias(c) for c in CELL_SUMS])
+
+
 class StatusChangeStream:
     """Keeps invoice statuses current and emits card commands while status changes arrive.
 
@@ -147,6 +179,39 @@ def _with_latest(known: DataFrame) -> DataFrame:
     return known.withColumn("latest", F.when(F.col("stored"), F.array_max(F.filter("changes", lambda c: _is_status(c["status"])))))
 
 
+class CardCommandStream:
+    """Delivers card commands while they arrive, and never an older one after a newer one for the same card.
+
+    The state holds, for each card, the command with the greatest seq and when it first arrived. It is delivered by
+    the batch it arrived in, so commands that come late or again are left out.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark, self.state_dir = spark, state_dir
+        self.delivered = Pieces(spark, os.path.join(state_dir, "deliveries"))
+
+    def run(self, commands: DataFrame) -> None:
+        """Process the stream of commands up to now."""
+        came = commands.withColumn("arrived", arrival(self.spark, self.state_dir))
+        earliest_first = F.struct(-F.col("arrived.run"), -F.col("arrived.at"))  # of a repeated command, the first one counts
+        newest = came.groupBy("card_id").agg(F.max(F.struct(
+            "seq", "invoice_id", "target_condition", earliest_first.alias("order"), "arrived")).alias("command"), F.max("arrived").alias("now"))
+        run_until_caught_up(newest, self._write, self.state_dir)
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("command.arrived") == F.col("now"))
+        self.delivered.add(batch_id, new.select("card_id", "command.seq", "command.invoice_id", "command.target_condition"))
+
+    def deliveries(self) -> DataFrame:
+        """Every delivered command, with the number of the ``batch`` that delivered it."""
+        return self.delivered.read_all()
+
+    def final_commands(self) -> DataFrame:
+        """Per card, the command that was delivered last."""
+        last = self.deliveries().groupBy("card_id").agg(F.max_by(F.struct("seq", "invoice_id", "target_condition"), "batch").alias("c"))
+        return last.select("card_id", "c.*")
+
+
 class SubmissionStream:
     """Gathers submissions by id while they arrive.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..plans import jobs
 from ..session import new_run_dir
 from ..sources import Tables, schemas, table_path
-from .jobs import EntryChangeStream, StatusChangeStream, SubmissionStream
+from .jobs import CardCommandStream, EntryChangeStream, StatusChangeStream, SubmissionStream
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -69,9 +69,25 @@ def stream_board_time_totals(spark: SparkSession, base: str) -> DataFrame:
     return job.current_board_totals(Tables(spark, base).cards)
 
 
+def run_card_commands(spark: SparkSession, base: str, changes_path: str, state_dir: str,
+                      max_files: int | None = None) -> CardCommandStream:
+    """Stream status changes into an outbox of commands, and that outbox into deliveries."""
+    outbox = run_status_changes(spark, base, changes_path, os.path.join(state_dir, "status"), max_files).outbox_path
+    job = CardCommandStream(spark, os.path.join(state_dir, "delivery"))
+    job.run(read_stream(spark, outbox, "card_commands", max_files))
+    return job
+
+
+def stream_card_commands(spark: SparkSession, base: str) -> DataFrame:
+    """The command that each card ends with, delivered while status changes stream in."""
+    return run_card_commands(spark, base, table_path(base, "status_changes"), new_run_dir(spark, "stream-commands")).final_commands()
+
+
 def stream_status_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Invoice statuses after the streamed changes; card commands go to an outbox table."""
-    job = run_status_changes(spark, base, table_path(base, "status_changes"), new_run_dir(spark, "stream-status"))
+    """Invoice statuses after the streamed changes; card commands go to an outbox, rejected changes to a table."""
+    run = new_run_dir(spark, "stream-status")
+    job = run_status_changes(spark, base, table_path(base, "status_changes"), run)
+    jobs.stage(job.rejected(), os.path.join(run, "rejected_changes"))
     return job.current_invoices(Tables(spark, base).invoices)
 
 
