@@ -6,7 +6,8 @@ from timebill.plans import queries as q
 
 STREAMS_AND_JOBS = {"ingest_time_entries", "update_time_entries", "delete_time_entries", "apply_entry_changes",
                     "create_invoices", "export_invoice_documents", "migrate_invoice_cards", "delete_invoices",
-                    "settle_status_changes", "settle_invoice_deletions", "nightly_billing_run", "store_posted_rows"}
+                    "settle_status_changes", "settle_invoice_deletions", "nightly_billing_run", "store_posted_rows",
+                    "import_tracker_pages", "invoice_documents_layout"}
 NAMES = sorted(n for n in dir(q) if not n.startswith("_") and callable(getattr(q, n))
                and getattr(getattr(q, n), "__module__", "") == q.__name__ and n not in STREAMS_AND_JOBS)
 

@@ -21,3 +21,8 @@ def utc_timestamp(value) -> Column:
         text += "T00:00:00"
     has_zone = text.endswith("Z") or "+" in text[10:] or text[10:].count("-") > 0
     return F.lit(text if has_zone else text + "Z").cast("timestamp")
+
+
+def utc_date(timestamp: Column) -> Column:
+    """The date in UTC, whatever the session time zone."""
+    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), timestamp.cast("timestamp_ntz")))

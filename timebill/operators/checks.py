@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import utc_timestamp
+from ..functions.clock import utc_date
 from ..sources.schemas import REQUIRED, TABLES
 from .invoices import STATUSES
 
@@ -64,7 +65,7 @@ def column_defaults(table: str, now) -> dict:
         "invoice_cards": {"time_spent": F.lit(0).cast("bigint"), "source_time_spent": F.lit(0).cast("bigint"),
                           "tracked_time_spent": F.lit(0).cast("bigint"), "tags": F.lit("[]"),
                           "created_at_record": ts},
-        "time_entries": {"hours": F.lit(0), "minutes": F.lit(0), "date": F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))), "created_at": ts, "updated_at": ts},
+        "time_entries": {"hours": F.lit(0), "minutes": F.lit(0), "date": utc_date(ts), "created_at": ts, "updated_at": ts},
     }
     return common[table]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import RATE_RUB_PER_HOUR
@@ -10,8 +10,11 @@ from ..functions import (
     DASH, cost_rub, currency_label, duration_label, utc_date_label, group_tags, status_label, tags_label,
     title_fallback,
 )
-from .cards import billable_cards, with_card_time
+from ..functions.clock import utc_date
+from .cards import billable_cards, latest_cards, with_card_time
+from .entries import entry_minutes
 from .invoices import existing_lines, invoice_amount
+from .ordering import rank_within
 
 
 def invoice_line_report(invoices: DataFrame, lines: DataFrame, rate: int = RATE_RUB_PER_HOUR) -> DataFrame:
@@ -131,3 +134,64 @@ def invoice_documents(invoices: DataFrame, lines: DataFrame, rate: int = RATE_RU
         F.coalesce(F.array_join(F.transform("_groups", lambda g: g["text"]), "\n"), F.lit("Lines: none")),
     )
     return doc.select(F.col("id").alias("invoice_id"), text.alias("document"))
+
+
+def invoice_document_lines(invoices: DataFrame, lines: DataFrame, rate: int = RATE_RUB_PER_HOUR) -> DataFrame:
+    """Every printed line of every invoice document (``invoice_id``, ``line_no`` from 1, ``text``).
+
+    A document has a header, the notes if there are any, and a section for each tag with its cards. Lines are numbered
+    inside their section and moved by the size of the sections before it, so no invoice has to fit into one task.
+    """
+    rate_text = F.concat(currency_label(F.lit(rate)), F.lit("/h"))
+    updated = invoices.select("id", utc_date_label("updated_at", DASH).alias("updated_label"))
+    held = existing_lines(invoices, lines).groupBy("invoice_id").agg(F.count("*").alias("held"))
+    header = invoice_header_report(invoices, lines, rate).join(updated, "id").join(held.withColumnRenamed("invoice_id", "id"), "id", "left")
+
+    def labelled(label: str, column: str) -> Column:
+        return F.concat(F.lit(f"{label}: "), F.coalesce(F.col(column).cast("string"), F.lit("")))
+
+    top = header.select(F.col("id").alias("invoice_id"), F.array_compact(F.array(
+        "board_label", "space_label", labelled("Total Cards", "total_cards"), labelled("Total Time", "time_label"),
+        F.concat(F.lit("Hourly Rate: "), rate_text), labelled("Total Amount", "amount_label"), labelled("Created", "created_label"),
+        labelled("Updated", "updated_label"), F.when(F.col("notes") != "", labelled("Notes", "notes")),
+        F.concat(F.lit("Cards ("), F.coalesce("held", F.lit(0)).cast("string"), F.lit(")")))).alias("texts"))
+
+    printed = invoice_line_report(invoices, lines, rate).select("id", "card_description", F.concat_ws(
+        " | ", F.col("card_id").cast("string"), F.coalesce("card_title", F.lit("")), "time_label", rate_text, "amount_label").alias("text"))
+    rows = tag_occurrences(invoices, lines).join(printed, "id").select("invoice_id", "tag", "card_id", "id", "tag_pos", F.posexplode(
+        F.array_compact(F.array("text", F.when(F.col("card_description") != "", F.col("card_description"))))).alias("part", "text"))
+    # Within a section lines are numbered over runs of card ids, so a long one is spread over many tasks.
+    rows = rank_within(rows, ["invoice_id", "tag"], [F.col(c).asc() for c in ("card_id", "id", "tag_pos", "part")],
+                       [[(F.floor(F.col("card_id") / 1024), "asc")]])
+    sizes = rows.groupBy("invoice_id", "tag").agg(F.count("*").alias("size"), F.count_if(F.col("part") == 0).alias("line_count"))
+    before = Window.partitionBy("invoice_id").orderBy("group_rank").rowsBetween(Window.unboundedPreceding, -1)
+    sections = sizes.join(tag_group_order(invoices, lines), ["invoice_id", "tag"]).join(
+        top.select("invoice_id", F.size("texts").alias("top")), "invoice_id").select(
+        "invoice_id", "tag", "line_count", (F.col("top") + F.coalesce(F.sum(F.col("size") + 2).over(before), F.lit(0))).alias("offset"))
+    heads = sections.select("invoice_id", "offset", F.posexplode(F.array(
+        F.concat("tag", F.lit(" ("), F.col("line_count").cast("string"), F.lit(")")),
+        F.lit("Card ID | Title | Time Spent | Rate | Amount"))).alias("place", "text"))
+    parts = [top.select("invoice_id", F.posexplode("texts").alias("place", "text")).select("invoice_id", F.col("place") + 1, "text"),
+             heads.select("invoice_id", F.col("offset") + F.col("place") + 1, "text"),
+             rows.join(sections, ["invoice_id", "tag"]).select("invoice_id", F.col("offset") + 2 + F.col("rank"), "text")]
+    return parts[0].union(parts[1]).union(parts[2]).toDF("invoice_id", "line_no", "text").withColumn("line_no", F.col("line_no").cast("int"))
+
+
+def space_month_statement(entries: DataFrame, cards: DataFrame, boards: DataFrame, invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per space and month: minutes worked, and the invoices made with what they bill and what of it is paid.
+
+    Work belongs to the space of its card's board, or to none if the card or the board is unknown. Both sides are
+    summed first and then added up, so a space or month that only one of them knows, or that neither knows, is kept.
+    """
+    month = F.trunc("date", "month").alias("month")
+    per_card = entries.groupBy("card_id", month).agg(F.sum(entry_minutes()).cast("bigint").alias("worked_minutes"))
+    spaces = boards.select(F.col("id").alias("board_id"), "space_id")
+    card_spaces = latest_cards(cards, ["board_id"]).join(spaces, "board_id").select(F.col("id").alias("card_id"), "space_id")
+    worked = per_card.join(card_spaces, "card_id", "left").select("space_id", "month", "worked_minutes")
+    billed = invoices.select("id", "space_id", "status", F.trunc(utc_date(F.col("created_at")), "month").alias("month")).join(
+        invoice_amount(invoices, lines), "id").select(
+        "space_id", "month", F.lit(1).alias("invoice_count"), F.col("billed_minutes").alias("invoiced_minutes"),
+        F.col("amount_rub").alias("invoiced_rub"), F.when(F.col("status") == "paid", F.col("amount_rub")).alias("paid_rub"))
+    facts = ["worked_minutes", "invoice_count", "invoiced_minutes", "invoiced_rub", "paid_rub"]
+    return worked.unionByName(billed, True).groupBy("space_id", "month").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in facts])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cards as card_ops
 from ..operators import entries as entry_ops
-from ..operators import entry_log, invoices as inv_ops, posted_rows, reports, status as status_ops
+from ..operators import entry_log, invoices as inv_ops, posted_rows, reports, status as status_ops, tracker_pages
 from ..sources import path_exists, schemas
 
 
@@ -186,3 +186,29 @@ def store_posted_rows(spark: SparkSession, posts: DataFrame, invoices: DataFrame
         refused = refused.join(spark.read.schema(refused.schema).parquet(path).select("seq"), "seq", "left_anti")
     refused.write.mode("append").parquet(path)
     return report
+
+
+def import_tracker_pages(spark: SparkSession, pages: DataFrame, stored: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write the next spaces, boards and cards tables from saved responses; what became of each object's newest version.
+
+    ``stored`` has the tables as they are, with one row for each id. Broken pages and objects go to ``quarantine``.
+    """
+    elements = stage(tracker_pages.page_elements(pages), os.path.join(out_dir, "elements"))
+    broken = elements.where("reason is not null").select("page_id", "kind", "place", "text", "reason")
+    newest = {}
+    for kind in tracker_pages.KINDS:
+        typed = stage(tracker_pages.typed_objects(elements, kind), os.path.join(out_dir, "typed", kind))
+        broken = broken.unionByName(typed.where("reason is not null").select(
+            "page_id", F.lit(kind).alias("kind"), "place", "text", "reason"))
+        newest[kind] = stage(tracker_pages.newest_objects(typed, stored[kind]), os.path.join(out_dir, "newest", kind))
+        tracker_pages.next_table(stored[kind], newest[kind]).write.parquet(os.path.join(out_dir, kind))
+    broken.write.parquet(os.path.join(out_dir, "quarantine"))
+    return tracker_pages.import_report(newest)
+
+
+def write_invoice_documents(spark: SparkSession, invoices: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write one text file per invoice, in a folder named after it, and return all printed lines with their numbers."""
+    layout = stage(reports.invoice_document_lines(invoices, lines), os.path.join(out_dir, "lines"))
+    (layout.repartition("invoice_id").sortWithinPartitions("invoice_id", "line_no").select("invoice_id", "text")
+     .write.partitionBy("invoice_id").text(os.path.join(out_dir, "documents")))
+    return layout

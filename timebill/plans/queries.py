@@ -113,6 +113,13 @@ def scan_billing_tables(spark: SparkSession, base: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def import_tracker_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Import saved tracker responses into the spaces, boards and cards tables."""
+    t = Tables(spark, base)
+    stored = {"spaces": t.spaces, "boards": t.boards, "cards": card_ops.latest_cards(t.cards)}
+    return jobs.import_tracker_pages(spark, t.read("tracker_pages"), stored, new_run_dir(spark, "tracker-pages"))
+
+
 # --- selections ------------------------------------------------------------------------------
 
 def selected_cards(spark: SparkSession, base: str) -> DataFrame:
@@ -373,6 +380,18 @@ def export_invoice_documents(spark: SparkSession, base: str) -> DataFrame:
     return jobs.export_invoice_documents(spark, t.invoices, t.invoice_cards, os.path.join(run, "documents"))
 
 
+def invoice_documents_layout(spark: SparkSession, base: str) -> DataFrame:
+    """Every printed line of the invoice documents, which are written as one text file per invoice."""
+    t = Tables(spark, base)
+    return jobs.write_invoice_documents(spark, t.invoices, t.invoice_cards, new_run_dir(spark, "invoice-layout"))
+
+
+def space_month_statement(spark: SparkSession, base: str) -> DataFrame:
+    """Per space and month: time worked against what was invoiced and what of that is paid."""
+    t = Tables(spark, base)
+    return reports.space_month_statement(t.time_entries, t.cards, t.boards, t.invoices, t.invoice_cards)
+
+
 def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
     """Rows that break the stored schema's rules."""
     t = Tables(spark, base)
