@@ -23,13 +23,20 @@ SYLLABLES = {"latin": "ba be bo da de do ka ke ko la le lo ma me mo na ne no ra
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora Господин Госпожа".split()
 _LIST_OF = {name: key for key, names in FIRST_NAMES.items() for name in names}
 
-_EMAIL = re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
+# A match begins where a run of such characters does, or long texts without spaces would take ages.
+_EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 _NUMBERS = re.compile(
     r"(?P<secret>(?<!\w)(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,}(?!\w)|(?<=[=:] [\"'])[\w+/-]{16,}(?=[\"'])"
-    r"|(?<=[=:][\"'])[\w+/-]{16,}(?=[\"']))"
+    r"|(?<=[=:][\"'])[\w+/-]{16,}(?=[\"'])"
+    # Keys after their name, and those that known services begin in their own way.
+    r"|(?:(?<=key=)|(?<=token=)|(?<=secret=)|(?<=password=))[\w+/.~-]{8,}"
+    r"|(?<![\w-])(?-i:(?:sk|pk|rk|ghp|gho|xoxb|xoxp|glpat)[-_][\w-]{16,}|A[KS]IA[0-9A-Z]{16}(?!\w)))"
+    r"|(?P<ip6>(?<![\w:.])(?:(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}|(?=[0-9a-f:]*\d)(?:[0-9a-f]{1,4}:){1,6}(?::[0-9a-f]{1,4}){1,6})(?![\w:]))"
+    r"|(?P<iban>(?<!\w)(?-i:[A-Z]{2}\d\d(?: ?[A-Z]{4})?(?: ?\d{4}){2,6}(?: ?\d{1,3})?)(?!\w))"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d))"
     r"|(?P<social>(?<![\w.-])(?:\d{3}-\d\d-\d{4}|\d{3} \d\d \d{4})(?![\w-]))"
     r"|(?P<phone>(?<![\w+])(?:(?:\+\d{1,3}[ .-]?|00\d{1,3}[ .-])(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}"
+    r"|8[ -]?\(\d{3}\)[ -]?\d{3}[ -]\d\d[ -]\d\d"
     r"|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     # With the 0 of a trunk call: 9 to 12 digits that are no date.
     r"|(?<![.,/-])(?!\d\d[./-]\d\d[./-](?:19|20)\d\d)(?=\(?0[1-9](?:[ )/.-]{0,2}\d){7,10}(?![ .-]?\d))"
@@ -44,6 +51,7 @@ _NAME = re.compile(rf"\b(?=[A-ZÀ-ÖØ-ÞА-ЯЁ])(?:(?P<title>(?:(?:{'|'.join(T
                    rf"(?P<given>(?:(?:{_FIRST})[ -])*(?:[A-ZА-Я]\. ?)*(?:{_CAPITALISED} )?)"
                    rf"|(?P<first>(?:(?:{_FIRST})[ -])+(?:[A-ZА-Я]\. ?)*))(?P<last>{_SURNAME})\b")
 _WORD = re.compile(_CAPITALISED)
+_FAMILY = re.compile("(?:[оеё]в|[иы]н)$")
 _DIGIT = re.compile("[0-9]")
 # Social security numbers that are never given out.
 _UNUSED = re.compile(r"000|666|9|...[ -]00|.*0000$")
@@ -94,7 +102,7 @@ class Surrogates:
             a, b, c, d = map(int, text.split("."))
             return ".".join(map(str, self.permuted("ip", a << 24 | b << 16 | c << 8 | d, 1 << 16, 1 << 16).to_bytes(4)))
         if kind == "phone":
-            prefix = re.match(r"(?:\+|00)\d{1,3}(?=[ .(-])|1(?=[ .-])|\(?0|", text)[0]
+            prefix = re.match(r"(?:\+|00)\d{1,3}(?=[ .(-])|1(?=[ .-])|8(?=[ -]?\()|\(?0|", text)[0]
             return prefix + self.digits("phone", text[len(prefix):])
         if kind == "social":
             new = self.digits("social", text)
@@ -103,7 +111,9 @@ class Surrogates:
             return new
         if kind == "card":
             return self.card(text)
-        letters = "0123456789abcdef" if re.fullmatch("[0-9a-fA-F]+", text) else "0123456789abcdefghijklmnopqrstuvwxyz"
+        if kind == "iban":
+            return self.iban(text)
+        letters = "0123456789abcdef" if re.fullmatch("[0-9a-fA-F:]+", text) else "0123456789abcdefghijklmnopqrstuvwxyz"
         stream = hashlib.shake_256(self.key + text.lower().encode()).digest(len(text))
         new = "".join(letters[byte % len(letters)] if c.isalnum() else c for byte, c in zip(stream, text))
         return new.upper() if text.isupper() else new
@@ -117,8 +127,21 @@ class Surrogates:
         old, new = re.sub(r"\D", "", text)[:-1], self.digits("card", text[:-1])
         return new + str((int(text[-1]) - check(old) + check(re.sub(r"\D", "", new))) % 10)
 
+    def iban(self, text: str) -> str:
+        """Another account of the same country and bank letters; a valid check number stays valid."""
+        def rest(account: str) -> int:
+            account = re.sub(" ", "", account)
+            return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+        new = text[:2] + "00" + self.digits("iban", text[4:])
+        return f"{new[:2]}{(98 - rest(new) + rest(text) - 1) % 97:02d}{new[4:]}"
+
     def surname(self, name: str) -> str:
-        new = self.code("surname", name.lower(), "cyrillic" if name[0] >= "\u0400" else "latin")
+        """A code for the family, with the ending that Russian surnames have for men and women."""
+        family = family_name(name)
+        new = self.code("surname", family, "cyrillic" if name[0] >= "\u0400" else "latin")
+        if _FAMILY.search(family):
+            new += "в" + name.lower()[len(family):]
         return new.upper() if name.isupper() else new.capitalize()
 
     def given(self, name: str) -> str:
@@ -151,6 +174,12 @@ class Surrogates:
         return text, n + people
 
 
+def family_name(name: str) -> str:
+    """The surname in lower case, Russian ones in the form for men."""
+    name = name.lower()
+    return name[:-1] if name.endswith("а") and _FAMILY.search(name[:-1]) else name
+
+
 def name_words(people: list[re.Match]) -> tuple[set[str], set[str]]:
     """The first names and the surnames in the full names of a text."""
     return ({word for match in people for word in _WORD.findall(match["given"] or match["first"] or "")},
@@ -178,7 +207,7 @@ def coded_entities(text: str) -> set[tuple[str, str]]:
 
     text, _ = _each(text, email, lambda match: match[0])
     given, surnames = name_words(list(_NAME.finditer(text)))
-    found.update(("surname", name.lower()) for name in surnames | {n for n in given if n.capitalize() not in _LIST_OF})
+    found.update(("surname", family_name(name)) for name in surnames | {n for n in given if n.capitalize() not in _LIST_OF})
     return found
 
 
@@ -204,7 +233,7 @@ def distinct_width(docs: DataFrame, key: str) -> int:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the entities in ``text`` replaced, and their number as ``n_replaced``.
 
-    E-mail addresses, phone, card and social security numbers, IP addresses, secrets and names are replaced. A name
+    E-mail addresses, phone, card, account (IBAN) and social security numbers, IP addresses, secrets and names are replaced. A name
     is known by a title or a first name before it, and then also where the text mentions a part of it alone. With one key, an
     entity has the same surrogate in all documents, whatever its letter case or (for numbers) its punctuation.
     Null texts stay null with 0 entities; all other columns and rows are kept as they are.
