@@ -14,6 +14,7 @@ from timebill.llm.text_arrays import LOWER, SPACE, SubstringHashes, bounded_slic
 
 TILE = 1 << 20  # shingles that one call compares with each other; their hashes take 8 bytes each
 LINKS = "a long, b long"
+MARKS = 1 << 24
 
 
 def shingle_sets(column: pa.Array, size: int = 5) -> list[np.ndarray]:
@@ -76,6 +77,16 @@ class TokenSets:
         return others[(100 + percent) * shared >= percent * (self.sizes[one] + sizes)]
 
 
+def _marked(nodes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that marks every node, so that few texts without one are read for nothing."""
+    place = F.pmod("node", F.lit(MARKS))
+    words = nodes.select(F.floor(place / 64).alias("word"), F.expr(f"shiftleft(1L, int(pmod(node, {MARKS}) % 64))").alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()  # at most MARKS / 64 rows
+    marks = np.zeros(MARKS // 64, np.int64)
+    marks[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return marks.view(np.uint64)
+
+
 def links_in_lists(docs: DataFrame, lists: DataFrame, words: int,
                    find: Callable[[np.ndarray, np.ndarray, list[np.ndarray]], list[tuple[int, int]]]) -> DataFrame:
     """Links (``a``, ``b``) that ``find`` sees between nodes of the same list, enough to connect what is similar.
@@ -99,10 +110,15 @@ def links_in_lists(docs: DataFrame, lists: DataFrame, words: int,
                     .select("value", "node", F.when(F.col("shards") == 1, F.pmod(F.xxhash64("value"), F.lit(bins)))
                             .otherwise(F.xxhash64("value", *pair)).alias("bin")), "lists")
 
+    listed = _marked(placed)
+
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in bounded_slices(batches, "text"):
-            packed = pa.array([s.tobytes() for s in shingle_sets(rows.column("text"), words)], pa.binary())
-            yield pa.RecordBatch.from_arrays([rows.column("node"), packed], ["node", "full"])
+        for batch in batches:
+            place = batch.column("node").fill_null(0).to_numpy(zero_copy_only=False) % MARKS
+            rows = batch.filter(pa.array((listed[place // 64] >> (place % 64).astype(np.uint64) & np.uint64(1)).astype(bool)))
+            for some in bounded_slices(iter([rows]), "text"):
+                packed = pa.array([s.tobytes() for s in shingle_sets(some.column("text"), words)], pa.binary())
+                yield pa.RecordBatch.from_arrays([some.column("node"), packed], ["node", "full"])
 
     def link(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("value")
@@ -111,5 +127,5 @@ def links_in_lists(docs: DataFrame, lists: DataFrame, words: int,
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(placed.select("node").distinct(), "node", "left_semi")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     return placed.join(texts.mapInArrow(full, "node long, full binary"), "node").groupBy("bin").applyInArrow(link, LINKS)
