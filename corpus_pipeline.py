@@ -6,6 +6,8 @@ to the session's shared folder and hands what was written to the next stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,19 +16,20 @@ from timebill.llm.near_dedup import drop_near_duplicates
 from timebill.llm.packing import pack_documents
 from timebill.llm.quality import score_quality, train_quality
 from timebill.llm.queries import GOOD_FROM, SURROGATE_KEY, tokenizer_definition
-from timebill.llm.staging import staged
+from timebill.llm.staging import free_name, staged
 from timebill.llm.surrogates import replace_personal_data
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of low quality, judged by a model learnt from the labels."""
     model = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model, "_quality").filter(F.col("_quality") >= GOOD_FROM).select(*docs.columns)
+    score = free_name(docs, "quality_score")
+    return score_quality(docs, model, score).filter(F.col(score) >= GOOD_FROM).select(*docs.columns)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that at least 3 documents share from all but one of them."""
-    return _counted(drop_shared_lines(docs), docs)
+    return _changed(docs, drop_shared_lines)
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +39,7 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by surrogates."""
-    return _counted(replace_personal_data(docs, SURROGATE_KEY), docs)
+    return _changed(docs, lambda rows: replace_personal_data(rows, SURROGATE_KEY))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,11 +47,16 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs, tokenizer_definition("byte_bpe_50k.json"), with_ids=True)
 
 
-def _counted(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with the number of characters brought up to date."""
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+def _changed(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` with their texts changed and the number of characters brought up to date.
+
+    Other columns take neutral names meanwhile, as ``change`` may add columns of its own.
+    """
+    names = {name: name if name in ("doc_id", "text") else f"column{i}" for i, name in enumerate(docs.columns)}
+    changed = change(docs.select(*[F.col(f"`{name}`").alias(neutral) for name, neutral in names.items()]))
+    if "n_chars" in names:
+        changed = changed.withColumn(names["n_chars"], F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return changed.select(*[F.col(neutral).alias(name) for name, neutral in names.items()])
 
 
 STAGES = [

@@ -25,7 +25,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     chosen = (labels.select(F.col("doc_id").alias("_chosen"), F.col(label).cast("int").alias("_label")).dropna()
               .filter(F.col("_label").isin(0, 1)).dropDuplicates(["_chosen"])
               .orderBy(F.xxhash64("_chosen"), "_chosen").limit(limit))
-    rows = (docs.join(F.broadcast(chosen), docs["doc_id"] == F.col("_chosen"))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_chosen"))
             .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "_label").toArrow().sort_by("doc_id"))
     return rows.column("text").to_pylist(), rows.column("_label").to_numpy().astype(np.float64)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timebill.llm.staging import free_name
+
 SPACES = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -27,6 +29,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     hashes a constant first: after the line, it would follow from the first half); a line
     that a large share of the documents holds is counted in parts before its counts meet.
     """
+    holder, gone, before, after = (free_name(docs, name) for name in ("_holder", "_dropped", "_lines", "_kept"))
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     long_keys = F.array_distinct(F.filter(F.transform(lines, line_key), lambda key: F.char_length(key) >= min_chars))
     held = (docs.filter(F.col("doc_id").isNotNull()).select("doc_id", F.explode(long_keys).alias("key"))
@@ -35,17 +38,17 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     shared = (held.groupBy("h1", "h2").agg(F.count("*").alias("holders"), F.max("doc_id").alias("keeper"))
               .filter(F.col("holders") >= min_docs).drop("holders"))
     dropped = (held.join(shared, ["h1", "h2"]).filter(F.col("doc_id") < F.col("keeper"))
-               .groupBy(F.col("doc_id").alias("_holder"))
-               .agg(F.collect_list(F.struct("h1", "h2")).alias("_dropped")))
+               .groupBy(F.col("doc_id").alias(holder))
+               .agg(F.collect_list(F.struct("h1", "h2")).alias(gone)))
 
     def stays(line: Column) -> Column:
         key = line_key(line)
         return (F.char_length(key) < min_chars) | ~F.array_contains(
-            F.col("_dropped"), F.struct(F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")))
-
-    kept = F.when(F.col("_dropped").isNull(), F.col("_lines")).otherwise(F.filter("_lines", stays))
-    return (docs.join(dropped, docs["doc_id"] == F.col("_holder"), "left")
-            .withColumn("_lines", lines).withColumn("_kept", kept)
-            .withColumns({"text": F.array_join("_kept", "\n"), "n_lines": F.size("_lines").cast("long"),
-                          "n_dropped": (F.size("_lines") - F.size("_kept")).cast("long")})
-            .drop("_holder", "_dropped", "_lines", "_kept"))
+            F.col(gone), F.struct(F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")))
+
+    kept = F.when(F.col(gone).isNull(), F.col(before)).otherwise(F.filter(before, stays))
+    return (docs.join(dropped, docs["doc_id"] == F.col(holder), "left")
+            .withColumn(before, lines).withColumn(after, kept)
+            .withColumns({"text": F.array_join(after, "\n"), "n_lines": F.size(before).cast("long"),
+                          "n_dropped": (F.size(before) - F.size(after)).cast("long")})
+            .drop(holder, gone, before, after))
