@@ -2,7 +2,6 @@
 
 import os
 import tempfile
-from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +35,11 @@ def split_into_files(spark, base, table, order_col, parts=3, reverse=True):
     return folder, paths
 
 
+def slow_clock():
+    """The batch time on a machine whose clock is years behind."""
+    return F.current_timestamp() - F.expr("interval 9000 days")
+
+
 def run_in_two_goes(spark, run, base, parts, state, between=lambda job: None, **kw):
     """Stream the first two parts, stop, then add the last part and resume from the saved progress."""
     incoming = tempfile.mkdtemp(prefix="incoming-")
@@ -63,7 +67,7 @@ def test_time_summary_stream_equals_batch(spark, base, monkeypatch, merge_every)
         """Readers find the summary of what has arrived so far; the machine that goes on has a slow clock."""
         nxt, _ = apply_entry_changes(t.time_entries, spark.read.schema(schemas.ENTRY_CHANGES).parquet(*parts[:-1]))
         assert rows_of(job.current_summary()) == rows_of(entry_ops.time_tracking_summary(nxt))
-        monkeypatch.setattr(jobs, "batch_time", lambda: F.lit(datetime(2001, 1, 1)))
+        monkeypatch.setattr(jobs, "batch_time", slow_clock)
 
     job = run_in_two_goes(spark, run_entry_changes, base, parts, tempfile.mkdtemp(prefix="state-"), between)
     nxt, _ = apply_entry_changes(t.time_entries, t.entry_changes)
@@ -89,7 +93,7 @@ def test_card_commands_are_delivered_in_order(spark, base, monkeypatch):
     t = Tables(spark, base)
     _, parts = split_into_files(spark, base, "status_changes", "seq")
     job = run_in_two_goes(spark, run_card_commands, base, parts, tempfile.mkdtemp(prefix="state-"),
-                          lambda job: monkeypatch.setattr(jobs, "batch_time", lambda: F.lit(datetime(2001, 1, 1))))
+                          lambda job: monkeypatch.setattr(jobs, "batch_time", slow_clock))
     assert rows_of(job.final_commands()) == rows_of(status_ops.card_commands(t.status_changes, t.invoices, t.invoice_cards))
     delivered = {}
     for row in job.deliveries().orderBy("batch").collect():
