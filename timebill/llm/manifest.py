@@ -57,45 +57,49 @@ def _lower(slot: int, digests: list[Column]) -> Column:
     """The members below one slot, with the digests of the other slots added to their paths."""
     step = F.struct(F.concat(F.lit(""), *digests[:slot]).alias("before"), F.concat(F.lit(""), *digests[slot + 1:]).alias("after"))
     return F.transform(f"slot{slot}.members", lambda member: F.struct(
-        member["at"].alias("at"),
+        member["row"].alias("row"),
         F.when(F.col("n") > 1, F.concat(member["path"], F.array(step))).otherwise(member["path"]).alias("path")))
 
 
-def _raised(nodes: DataFrame, fanout: int, levels: int) -> DataFrame:
-    """The nodes ``levels`` levels higher, each with its ``members``: the nodes below it and their siblings so far.
+def _raised(nodes: DataFrame, fanout: int, levels: int, with_members: bool) -> DataFrame:
+    """The nodes ``levels`` levels higher, if asked with their ``members``: the ``row`` of each node below and its siblings.
 
     A tree that is down to one node (``n`` = 1) is complete and stays as it is.
     """
-    rows = nodes.select("tree", "n", "at", F.floor(F.col("at") / fanout ** levels).alias("block"), "digest",
-                        F.array(F.struct("at", F.array().cast(_PATH).alias("path"))).alias("members"))
+    start = F.array(F.struct("row", F.array().cast(_PATH).alias("path"))) if with_members else F.lit(None).cast("int")
+    rows = nodes.select("tree", "n", "at", F.floor(F.col("at") / fanout ** levels).alias("block"), "digest", start.alias("members"))
     rows = rows.repartition("tree", "block")
     for _ in range(levels):
         own_slot = F.col("at") % fanout
         rows = rows.groupBy("tree", "n", "block", F.floor(F.col("at") / fanout).alias("at")).agg(
-            *[F.max(F.when(own_slot == s, F.struct("digest", "members"))).alias(f"slot{s}") for s in range(fanout)])
+            *[F.first(F.when(own_slot == s, F.struct("digest", "members")), True).alias(f"slot{s}") for s in range(fanout)])
         digests = [F.coalesce(F.col(f"slot{s}.digest"), F.lit("")) for s in range(fanout)]
-        members = [_lower(s, digests) for s in range(fanout)]
-        rows = rows.select("tree", "n", "block", "at", F.flatten(F.array_compact(F.array(*members))).alias("members"),
+        members = F.flatten(F.array_compact(F.array(*[_lower(s, digests) for s in range(fanout)]))) if with_members else F.lit(None).cast("int")
+        rows = rows.select("tree", "n", "block", "at", members.alias("members"),
                            F.when(F.col("n") > 1, F.sha2(F.concat(*digests), 256)).otherwise(digests[0]).alias("digest"))
         rows = rows.withColumn("n", F.ceil(F.col("n") / fanout))
-    return rows.drop("block")
+    return rows
 
 
 def _trees(nodes: DataFrame, fanout: int) -> tuple[DataFrame, DataFrame]:
-    """Each tree's root digest (``tree``, ``digest``), and the path of every node to it (``tree``, ``at``, ``path``)."""
-    levels, heights = max(1, int(log(BLOCK, fanout))), []
-    while not heights or not heights[-1].filter("n > 1").isEmpty():
-        heights.append(staged(_raised(nodes, fanout, levels), "manifest-nodes"))
-        nodes = heights[-1].select("tree", "n", "at", "digest")
-    paths = None
-    for height in reversed(heights):
-        below = height.select("tree", F.col("at").alias("above"), F.explode("members").alias("m"))
-        path = F.col("m.path")
-        if paths is not None:
-            below = below.join(paths.withColumnsRenamed({"at": "above", "path": "onward"}), ["tree", "above"])
-            path = F.concat(path, "onward")
-        paths = below.select("tree", F.col("m.at").alias("at"), path.alias("path"))
-    return nodes.select("tree", "digest"), paths
+    """Each tree's root digest (``tree``, ``digest``), and the path of every node to it (``tree``, ``row``, ``path``).
+
+    First the digests are worked out upwards. Then, downwards, each block is worked out again with its members, next
+    to the path that its own top has: so the long paths of the many lowest nodes are never shuffled.
+    """
+    levels, heights = max(1, int(log(BLOCK, fanout))), [nodes]
+    while len(heights) == 1 or not heights[-1].filter("n > 1").isEmpty():
+        up = _raised(heights[-1], fanout, levels, False).select("tree", "n", "at", "digest")
+        heights.append(staged(up, "manifest-nodes").withColumn("row", F.struct("at")))
+    rows = None
+    for height in reversed(heights[:-1]):
+        blocks, path = _raised(height, fanout, levels, True), F.col("m.path")
+        if rows is not None:
+            above = rows.select("tree", F.col("row.at").alias("block"), F.col("path").alias("onward"))
+            blocks, path = blocks.join(above, ["tree", "block"]), F.concat("m.path", "onward")
+        columns = ["onward"] if rows is not None else []
+        rows = blocks.select("tree", *columns, F.explode("members").alias("m")).select("tree", "m.row", path.alias("path"))
+    return heights[-1].select("tree", "digest"), rows
 
 
 def manifest(rows: DataFrame, group: str, order: str, fanout: int = 2) -> DataFrame:
@@ -110,12 +114,12 @@ def manifest(rows: DataFrame, group: str, order: str, fanout: int = 2) -> DataFr
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     named = rows.select(tree.alias("tree"), *[F.col(f"`{name}`").alias(c) for name, c in columns.items()])
     leaves = _numbered(named, [columns[order], columns["leaf"]])
-    subroots, paths = _trees(leaves.select("tree", "n", "at", F.col(columns["leaf"]).alias("digest")), fanout)
+    own = F.struct(*columns.values()).alias("row")
+    subroots, paths = _trees(leaves.select("tree", "n", "at", F.col(columns["leaf"]).alias("digest"), own), fanout)
     tops = _numbered(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest"), ["group"])
-    top, onward = _trees(tops.select("tree", "n", "at", "digest"), fanout)
+    top, onward = _trees(tops.select("tree", "n", "at", "digest", F.struct("group", "digest").alias("row")), fanout)
     root = top.first()
-    onward = tops.join(onward, ["tree", "at"]).select(F.col("group").alias("tree"), F.col("digest").alias("subroot"),
-                                                     F.col("path").alias("onward"))
-    return leaves.join(paths, ["tree", "at"]).join(onward, "tree").select(
-        *[F.col(c).alias(n) for n, c in columns.items()], "subroot", F.lit(root and root["digest"]).alias("root"),
+    onward = onward.select(F.col("row.group").alias("tree"), F.col("row.digest").alias("subroot"), F.col("path").alias("onward"))
+    return paths.join(onward, "tree").select(
+        *[F.col(f"row.{c}").alias(n) for n, c in columns.items()], "subroot", F.lit(root and root["digest"]).alias("root"),
         F.concat("path", "onward").alias("path"))
