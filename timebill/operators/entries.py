@@ -39,6 +39,13 @@ def card_time_summary(entries: DataFrame, card_id: int) -> DataFrame:
     return time_tracking_summary(entries.where(F.col("card_id") == F.lit(card_id)))
 
 
+def card_time_summary_batch(entries: DataFrame, requests: DataFrame) -> DataFrame:
+    """The summary of every requested card (column ``card_id``), once; without entries ``found`` is false and the rest null."""
+    wanted = requests.select("card_id").where(F.col("card_id").isNotNull()).distinct()
+    return wanted.join(time_tracking_summary(entries).withColumn("_found", F.lit(True)), "card_id", "left").select(
+        "card_id", F.col("_found").isNotNull().alias("found"), *SUMMARY_COLUMNS[1:])
+
+
 def summaries_for_cards(entries: DataFrame, ids: DataFrame) -> DataFrame:
     """Summaries of the cards in ``ids`` (column ``card_id``). Entries are summed first, so a busy card is one row in the join."""
     wanted = ids.select("card_id").where(F.col("card_id").isNotNull()).distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import RATE_RUB_PER_HOUR
@@ -181,6 +181,12 @@ def list_order():
     return [F.col("created_at").desc_nulls_first(), F.col("id").asc()]
 
 
+def newest_first_key() -> Column:
+    """Listing order as an ascending key over ``created_at`` and ``invoice_id``: null times first, then newest, then smallest id."""
+    return F.struct(F.col("created_at").isNotNull().alias("k1"), (-F.unix_micros(F.col("created_at"))).alias("k2"),
+                    F.col("invoice_id").alias("k3"))
+
+
 def list_invoices(invoices: DataFrame) -> DataFrame:
     """All invoices with their rank in listing order.
 
@@ -225,13 +231,10 @@ def card_billing_history(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Per billed card: invoice count, billed minutes, and the first invoice in listing order."""
     inv = invoices.select(F.col("id").alias("invoice_id"), "status", "created_at")
     j = lines.select("invoice_id", "card_id", "time_spent").join(inv, "invoice_id")
-    # Listing order as an ascending key: null created_at first, then newest, then smallest id.
-    key = F.struct(F.col("created_at").isNotNull().alias("k1"),
-                   (-F.unix_micros(F.col("created_at"))).alias("k2"), F.col("invoice_id").alias("k3"))
     agg = j.groupBy("card_id").agg(
         F.count_distinct("invoice_id").alias("invoice_count"),
         F.sum(F.coalesce(F.col("time_spent"), F.lit(0))).cast("bigint").alias("billed_minutes"),
-        F.min_by(F.struct("invoice_id", "status"), key).alias("_last"))
+        F.min_by(F.struct("invoice_id", "status"), newest_first_key()).alias("_last"))
     return agg.select("card_id", "invoice_count", "billed_minutes",
                       F.col("_last.invoice_id").alias("last_invoice_id"), F.col("_last.status").alias("last_status"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cards as card_ops
-from ..operators import checks, reports, selection as sel_ops, status as status_ops
+from ..operators import billing_trail, checks, reports, selection as sel_ops, status as status_ops
 from ..operators import entries as entry_ops
 from ..operators import invoices as inv_ops
 from ..operators.posted_rows import REPORT
@@ -170,6 +170,12 @@ def card_time_summary(spark: SparkSession, base: str, card_id: int = DEFAULT_CAR
     return entry_ops.card_time_summary(Tables(spark, base).time_entries, card_id)
 
 
+def card_time_summary_batch(spark: SparkSession, base: str) -> DataFrame:
+    """The time summaries that were asked for, one per requested card, also for cards without entries."""
+    t = Tables(spark, base)
+    return entry_ops.card_time_summary_batch(t.time_entries, t.read("summary_requests"))
+
+
 def card_entry_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per card: logged minutes carried into hours and minutes, with a label."""
     return entry_ops.card_entry_totals(Tables(spark, base).time_entries)
@@ -250,6 +256,18 @@ def invoice_line_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return inv_ops.request_lines(t.invoice_requests, t.selection, t.cards, t.boards, t.spaces, t.time_entries)
 
 
+def invoice_request_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Per billing request: whether it makes an invoice, why not, and why picked cards are left out."""
+    t = Tables(spark, base)
+    return billing_trail.invoice_request_outcomes(t.invoice_requests, t.selection, t.cards, t.boards, t.spaces)
+
+
+def rebilled_lines(spark: SparkSession, base: str) -> DataFrame:
+    """New invoice lines whose card was invoiced before, with the minutes added since then."""
+    t = Tables(spark, base)
+    return billing_trail.rebilled_lines(invoice_line_snapshot(spark, base), t.invoices, t.invoice_cards)
+
+
 def invoice_header_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per request: the card count and minutes its header would store."""
     lines = invoice_line_snapshot(spark, base)
@@ -343,6 +361,12 @@ def snapshot_drift(spark: SparkSession, base: str) -> DataFrame:
     return inv_ops.snapshot_drift(t.invoices, t.invoice_cards, t.time_entries)
 
 
+def time_entry_billing(spark: SparkSession, base: str) -> DataFrame:
+    """Per time entry: how often it was invoiced, on which invoice first, and whether it is paid."""
+    t = Tables(spark, base)
+    return billing_trail.time_entry_billing(t.time_entries, t.invoices, t.invoice_cards)
+
+
 def invoice_line_report(spark: SparkSession, base: str) -> DataFrame:
     """One printable row per invoice line."""
     t = Tables(spark, base)
@@ -470,6 +494,12 @@ def apply_card_commands(spark: SparkSession, base: str) -> DataFrame:
     return after.select("id", "condition", "archived")
 
 
+def card_archive_repairs(spark: SparkSession, base: str) -> DataFrame:
+    """Commands for invoiced cards whose archive state does not follow their invoice."""
+    t = Tables(spark, base)
+    return billing_trail.card_archive_repairs(t.cards, t.invoices, t.invoice_cards)
+
+
 def preview_status_changes(spark: SparkSession, base: str) -> DataFrame:
     """Dry run of each accepted status change."""
     t = Tables(spark, base)

@@ -80,6 +80,8 @@ SELECTION = _fields(("request_id", StringType()), ("board_id", LongType()), ("ca
 SELECTION_TOGGLES = _fields(("seq", LongType()), ("request_id", StringType()), ("board_id", LongType()),
                             ("card_id", LongType()), ("toggled_at", TimestampType()))
 
+SUMMARY_REQUESTS = _fields(("seq", LongType()), ("card_id", LongType()), ("requested_at", TimestampType()))
+
 POSTED_ROWS = _fields(("seq", LongType()), ("target", StringType()), ("body", StringType()), ("posted_at", TimestampType()))
 
 TRACKER_PAGES = _fields(("page_id", LongType()), ("kind", StringType()), ("space_id", LongType()),
@@ -102,6 +104,7 @@ TABLES = {
     "invoice_requests": INVOICE_REQUESTS,
     "selection": SELECTION,
     "selection_toggles": SELECTION_TOGGLES,
+    "summary_requests": SUMMARY_REQUESTS,
     "posted_rows": POSTED_ROWS,
     "tracker_pages": TRACKER_PAGES,
     "card_commands": CARD_COMMANDS,
