@@ -70,6 +70,13 @@ def column_defaults(table: str, now) -> dict:
     return common[table]
 
 
+def defaults_report(filled: dict[str, DataFrame]) -> DataFrame:
+    """One row per new row of any table: its id and the columns that have defaults, null where its table has no such column."""
+    columns = {f.name: f.dataType for name in filled for f in TABLES[name].fields if f.name in column_defaults(name, F.current_timestamp())}
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias("target"), "id", *[
+        (F.col(c) if c in rows.columns else F.lit(None).cast(kind)).alias(c) for c, kind in columns.items()]) for name, rows in filled.items()])
+
+
 def apply_defaults(rows: DataFrame, table: str, now) -> DataFrame:
     """Add the columns of ``table`` that ``rows`` omits, with the schema's defaults.
 

@@ -423,11 +423,23 @@ def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_defaults(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFrame:
-    """Draft headers for the billing requests with every omitted invoice column defaulted."""
-    t = Tables(spark, base)
-    payload = inv_ops.distinct_requests(t.invoice_requests).select(
-        F.col("request_id").alias("id"), "board_id", "notes")
-    return checks.apply_defaults(payload, "invoices", now)
+    """New invoices, lines and entries with every omitted column defaulted; written as tables, reported as one.
+
+    The new rows say no more than a client has to: a request's board and notes, a picked card and its title, and
+    what was typed of a time entry that passes the entry rules.
+    """
+    t = Tables(spark, base)
+    picked = sel_ops.selected_cards(t.selection, t.cards, ["title"])
+    new = {
+        "invoices": inv_ops.distinct_requests(t.invoice_requests).select(F.col("request_id").alias("id"), "board_id", "notes"),
+        "invoice_cards": picked.select(F.concat_ws(":", "request_id", "card_id").alias("id"), F.col("request_id").alias("invoice_id"),
+                                       "card_id", F.col("title").alias("card_title")),
+        "time_entries": entry_ops.accepted_entries(entry_ops.ingest_report(t.entry_submissions, t.time_entries)).drop(
+            "created_at", "updated_at"),
+    }
+    run = new_run_dir(spark, "defaults")
+    filled = {name: jobs.stage(checks.apply_defaults(rows, name, now), os.path.join(run, name)) for name, rows in new.items()}
+    return checks.defaults_report(filled)
 
 
 def store_posted_rows(spark: SparkSession, base: str) -> DataFrame:
