@@ -71,6 +71,9 @@ def join_similar(docs: DataFrame) -> DataFrame:
                .agg(F.min("doc_id").alias("node"), F.min("keys").alias("keys")).filter(F.col("node").isNotNull()))
     classes = staged(classes, "classes")
     lists = classes.select(F.explode("keys").alias("value"), "node", "n_shingles")
+    # Most keys have one holder. Counting the keys alone first keeps the rest of those rows out of all later steps.
+    shared = lists.groupBy("value").count().filter("count > 1").select("value")
+    lists = lists.join(shared, "value", "left_semi")
     component = connected_components(staged(links_in_lists(docs, lists, WORDS, _similar), "links"))
     placed = (classes.join(component, "node", "left")
               .select("h1", "h2", "n_shingles", F.coalesce("component", "node").alias("component_id")))
