@@ -1,5 +1,6 @@
 """Tokenizing and packing against the tokenizers library and exact round trips."""
 
+import unicodedata
 import zlib
 from collections import defaultdict
 
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 from tests.llm.conftest import ODD_TEXTS
 from timebill.llm.lexicon import Lexicon, compile_lexicon
 from timebill.llm.packing import pack_documents
-from timebill.llm.word_bpe import encode_words, word_lexicon
+from timebill.llm.word_bpe import WordEncoder, encode_words, word_lexicon
 
 TEXTS = [*ODD_TEXTS, "Hello, world! It's 12:30.", "naïve café 東京 Привет", "a<|endoftext|>b <|startoftext|>", "é́ 1234567 don't",
          "line one\nline two\n\n  indented", "Antidisestablishmentarianism " * 40]
@@ -37,6 +38,15 @@ def test_word_ids_are_those_of_the_library(docs, tokenizer, size):
         assert row.decoded == whole.decode(ids, skip_special_tokens=False)
 
 
+def test_characters_that_no_unicode_table_knows(tokenizer):
+    definition = tokenizer("word_bpe_49k.json")
+    whole, encoder = Tokenizer.from_str(definition), WordEncoder(definition, compile_lexicon({}))
+    unknown = [chr(c) for c in range(0xA0, 0x30000) if unicodedata.category(chr(c)) == "Cn"]
+    texts = ["ab\u0558cd", *(f"Ab{c}cd 1{c} {c}" for c in unknown[::37])]
+    for text, (_, ids, _) in zip(texts, encoder.encode(texts)):
+        assert ids == " ".join(map(str, whole.encode(text, add_special_tokens=False).ids)), ascii(text)
+
+
 def test_pieces_put_together_give_the_ids(docs, tokenizer):
     definition = tokenizer("byte_bpe_50k.json")
     whole = Tokenizer.from_str(definition)

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from timebill.llm.byte_tokens import printable_bytes
 from timebill.llm.lexicon import Lexicon, compile_lexicon
+from timebill.llm.staging import staged
 from timebill.llm.text_arrays import bounded_slices
 
 # Unicode's white space, which is narrower than that of str.split.
@@ -46,7 +47,7 @@ class WordBpe:
         self.words_of = regex.compile(split).findall
         chars = {byte: char for char, byte in printable_bytes().items()}
         self._first = np.array([[self.vocab.get(chars[byte] + end, -1) for byte in range(256)] for end in ("", self.end)])
-        self._whole = Tokenizer.from_str(definition)
+        self.whole = Tokenizer.from_str(definition)
 
     def merge(self, words: list[bytes], longest: int = 48) -> list[list[int]]:
         """Token ids of each word: again and again, merge the first pair of neighbours that was learnt earliest.
@@ -56,7 +57,7 @@ class WordBpe:
         out: list[list[int]] = [[] for _ in words]
         lengths = np.array([len(word) for word in words], np.int64)
         for i in np.flatnonzero(lengths > longest):
-            out[i] = self._whole.encode(words[i].decode(), add_special_tokens=False).ids
+            out[i] = self.whole.encode(words[i].decode(), add_special_tokens=False).ids
         rows = np.flatnonzero((lengths > 0) & (lengths <= longest))
         for low in range(0, longest, 8):  # words of like length together, so that little room stays empty
             part = rows[(lengths[rows] > low) & (lengths[rows] <= low + 8)]
@@ -109,8 +110,16 @@ def chunks(text: str) -> list[str]:
     return _CHUNKS.findall(text) if _SEPARATORS.search(text) else text.split()
 
 
+def has_unassigned(chunk: str) -> bool:
+    """Whether Python's Unicode tables do not know some character of ``chunk``."""
+    return not chunk.isascii() and not chunk.isalpha() and any(unicodedata.category(c) == "Cn" for c in chunk)
+
+
 def frequent_words(docs: DataFrame, tokenizer_json: str, size: int = 100_000) -> list[bytes]:
-    """The ``size`` most frequent words of all texts (ties by the word), counted in every partition first."""
+    """The most frequent words of all texts, ``size`` at most, counted in every partition first.
+
+    Words of about equal frequency are taken together or not at all, so that no task sends words that others outdo.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_of = WordBpe(tokenizer_json).words_of
         for rows in bounded_slices(batches, "text", 16 << 20):
@@ -124,8 +133,15 @@ def frequent_words(docs: DataFrame, tokenizer_json: str, size: int = 100_000) ->
             yield pa.RecordBatch.from_pydict({"word": list(words), "n": list(words.values())},
                                              pa.schema([("word", pa.string()), ("n", pa.int64())]))
 
-    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word.encode() for row in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+    counts = staged(docs.select("text").mapInArrow(count, "word string, n long").groupBy("word")
+                    .agg(F.floor(16 * F.log2(F.sum("n"))).alias("level")), "words")
+    levels, total, least = counts.groupBy("level").count().orderBy(F.desc("level")).collect(), 0, None  # 1,024 at most
+    for level in levels:
+        total += level["count"]
+        if total > size:
+            break
+        least = level.level
+    return [row.word.encode() for row in counts.filter(F.col("level") >= F.lit(least)).select("word").collect()]
 
 
 def word_lexicon(docs: DataFrame, tokenizer_json: str, size: int = 100_000) -> bytes:
@@ -154,6 +170,11 @@ class WordEncoder:
     def _learn(self, new: list[str]) -> None:
         """Add the ids and tokens of new chunks to those known."""
         words_of, special = self.bpe.words_of, self.bpe.special
+        foreign = {c for c in new if c not in special and has_unassigned(c)}
+        for chunk in foreign:  # Python and the tokenizer disagree on what these characters are
+            ids = self.bpe.whole.encode(chunk, add_special_tokens=False).ids
+            self.ids[chunk], self.tokens[chunk] = " ".join(map(str, ids)), self.bpe.decode(ids)
+        new = [c for c in new if c not in foreign]
         split = {c: [c] if c.isalpha() or c in special else words_of(c) for c in new}
         words = list({word for found in split.values() for word in found})
         ids = dict(zip(words, self.lexicon.find(word.encode() for word in words)))
