@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from timebill.plans import queries
 from timebill.sources import Tables, read_json_table, read_table, schemas, write_json_table
 
 from .compare import rows_of
@@ -11,7 +12,13 @@ from .compare import rows_of
 def test_declared_schemas(spark, sf001):
     t = Tables(spark, sf001)
     for name, schema in schemas.TABLES.items():
-        assert t.read(name).schema == schema, name
+        if name != "card_commands":  # written by the library, not part of the given tables
+            assert t.read(name).schema == schema, name
+
+
+def test_written_card_commands_have_their_declared_columns(spark, sf001):
+    written = {f.name: f.dataType for f in queries.card_commands(spark, sf001).schema}
+    assert {f.name: f.dataType for f in schemas.CARD_COMMANDS}.items() <= written.items()
 
 
 def test_card_export_round_trips_through_json(spark, sf001):
