@@ -153,6 +153,14 @@ def test_repeats_at_every_place_of_a_document(docs, monkeypatch, crowded):
     assert sorted((*r[:4], bytes(r[4])) for r in got) == sorted(set(want))
 
 
+def test_segments_are_passed_on_in_blocks(docs):
+    rng = random.Random(13)
+    rows = docs([random_text(rng, 4000) for _ in range(10)]).withColumn("mark", F.lit(0).cast("long")).coalesce(1)
+    blocks = suffix_dedup.segments(rows, 50).collect()
+    assert len(blocks) == len({row.bucket for row in blocks}) <= 1 << suffix_dedup.BUCKET_BITS
+    assert sum(len(row.block) for row in blocks) > 32 * 3 * len(blocks)  # several segments of four numbers in each
+
+
 def test_repeats_without_ids_or_rows(docs):
     text = "This passage is long enough to count as a repeat of itself elsewhere."
     got = suffix_dedup.drop_repeats(docs([(None, text), (1, text), (None, text)])).collect()

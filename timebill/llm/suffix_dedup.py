@@ -16,7 +16,11 @@ from timebill.llm.text_arrays import SubstringHashes, bounded_slices, text_bytes
 ANCHOR = 16  # bytes; every passage of the least length holds one anchor, its substring with the smallest hash
 LONGEST_RUN = 256
 MARK_BITS = 20
-SHARD_BYTES = 4 << 20
+# What a task works on at a time: bytes of text, segments before they are passed on, and bytes of like passages.
+SLICE_BYTES = 1 << 19
+HELD_SEGMENTS = 1 << 19
+SHARD_BYTES = 1 << 20
+BUCKET_BITS = 11
 # Anchors with more unlike surroundings than this are split further, so that no shard outgrows a task.
 CROWDED = 20_000
 
@@ -44,40 +48,72 @@ def _passages(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return least[starts].view(np.int64), hashes.of(starts, ends).view(np.int64), starts, ends
 
 
-def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """The anchors that more than one document holds; each batch of documents is counted before it is shuffled."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in bounded_slices(batches, "text", 8 << 20):
-            data, offsets = text_bytes(rows.column("text"))
-            anchor, _, starts, _ = _passages(data, offsets, length)
-            text = np.searchsorted(offsets, starts, side="right") - 1
-            order = np.argsort(anchor, kind="stable")
-            anchor, text = anchor[order], text[order]
-            first = np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)]
-            last = np.append(first[1:], True)[:len(anchor)]
-            yield pa.RecordBatch.from_arrays([pa.array(anchor[first]), pa.array(1 + (text[first] != text[last]))],
-                                             ["anchor", "holders"])
+def _packed(columns: np.ndarray) -> bytes:
+    """Columns of 64-bit numbers byte by byte, so that bytes which all rows share vanish in compression."""
+    return columns.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).tobytes()
+
 
-    return (docs.select("text").mapInArrow(count, "anchor long, holders long").groupBy("anchor")
-            .agg(F.sum("holders").alias("holders")).filter("holders > 1").select("anchor"))
+def _columns(block: bytes, n: int) -> np.ndarray:
+    """The ``n`` columns that ``_packed`` made into one block."""
+    return np.ascontiguousarray(np.frombuffer(block, np.uint8).reshape(n, 8, -1).transpose(0, 2, 1)).view(np.int64)[:, :, 0]
 
 
 def segments(docs: DataFrame, length: int) -> DataFrame:
-    """``anchor``, ``content``, ``doc_id`` and ``place`` of every document's segments.
+    """Every document's segments, many to a row: a ``block`` holds anchor, content, doc_id and place of one ``bucket``.
 
-    ``place`` packs the start, the size and the document's mark into one number, as all segments are shuffled.
+    ``place`` packs the start, the size and the document's mark into one number. All segments of an anchor are in
+    the same bucket.
     """
+    def blocks(parts: list[np.ndarray]) -> pa.RecordBatch:
+        rows = np.concatenate(parts, axis=1)
+        rows = rows[:, np.argsort(rows[0])]
+        bucket = rows[0] >> 64 - BUCKET_BITS
+        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[:len(bucket)])
+        packed = [_packed(np.ascontiguousarray(rows[:, a:b])) for a, b in zip(starts, np.append(starts[1:], len(bucket)))]
+        return pa.RecordBatch.from_arrays([pa.array(bucket[starts]), pa.array(packed, pa.binary())], ["bucket", "block"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in bounded_slices(batches, "text"):
+        parts, held = [], 0
+        for rows in bounded_slices(batches, "text", SLICE_BYTES):
             data, offsets = text_bytes(rows.column("text"))
             anchor, content, starts, ends = _passages(data, offsets, length)
             text = np.searchsorted(offsets, starts, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(content), rows.column("doc_id").take(pa.array(text)),
-                 pa.array((starts - offsets[text]) << 32 | (ends - starts) << MARK_BITS | rows.column("mark").to_numpy()[text])],
-                ["anchor", "content", "doc_id", "place"])
+            place = (starts - offsets[text]) << 32 | (ends - starts) << MARK_BITS | rows.column("mark").to_numpy()[text]
+            parts.append(np.stack([anchor, content, rows.column("doc_id").to_numpy()[text], place]))
+            held += len(anchor)
+            if held >= HELD_SEGMENTS:
+                yield blocks(parts)
+                parts, held = [], 0
+        if held:
+            yield blocks(parts)
+
+    return docs.mapInArrow(cut, "bucket long, block binary")
+
 
-    return docs.mapInArrow(cut, "anchor long, content long, doc_id long, place long")
+def compared_segments(rows: pa.Table) -> pa.Table:
+    """What the segments of a bucket tell about each other; anchors that only one document holds are left out.
+
+    Equal segments need no comparison: all but those of the smallest document are repeats as a whole, and have no
+    ``first``. Of the smallest document's, only the first place is compared, if the anchor has ``rivals``, which are
+    its unlike segments. What is found there holds for the document's other places, which name it as their ``first``.
+    """
+    anchor, content, doc_id, place = np.concatenate([_columns(block, 4) for block in rows.column("block").to_pylist()], axis=1)
+    order = np.argsort(anchor)
+    groups = np.flatnonzero(np.append(True, np.diff(anchor[order]) != 0))
+    owner = doc_id[order]
+    shared = np.minimum.reduceat(owner, groups) < np.maximum.reduceat(owner, groups)
+    order = order[np.repeat(shared, np.diff(np.append(groups, len(order))))]
+    order = order[np.lexsort((place[order], doc_id[order], content[order], anchor[order]))]
+    anchor, content, doc_id, place = anchor[order], content[order], doc_id[order], place[order]
+    new_anchor = np.append(True, anchor[1:] != anchor[:-1])[:len(order)]
+    new = new_anchor | np.append(True, content[1:] != content[:-1])[:len(order)]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    group = np.cumsum(new_anchor) - 1
+    rivals = np.bincount(group[new])[group] if len(order) else group
+    copy = doc_id > doc_id[first]
+    kept = np.flatnonzero(copy | (rivals > 1) & (new | (place != place[first])))
+    return pa.table({"anchor": anchor[kept], "doc_id": doc_id[kept], "place": place[kept],
+                     "first": pa.array(place[first[kept]], mask=copy[kept]), "rivals": rivals[kept]})
 
 
 def _unpacked(place: Column) -> list[Column]:
@@ -137,20 +173,15 @@ def repeats_in_shard(pieces: list[bytes], doc_ids: np.ndarray, length: int) -> t
 
 def _repeats(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``mark``, ``start`` and ``size`` of stretches that repeat what a smaller document holds."""
-    cut = staged(segments(docs, length).join(shared_anchors(docs, length), "anchor"), "segments")
-    # Equal segments need no comparison: all but those of the smallest document are repeats as a whole.
-    contents = staged(cut.groupBy("anchor", "content").agg(
-        F.min(F.struct("doc_id", "place")).alias("first")), "contents")
-    placed = cut.join(contents, ["anchor", "content"])
-    copies = placed.filter(F.col("doc_id") > F.col("first.doc_id")).select("doc_id", *_unpacked(F.col("place")))
-    # Only the first place of a content is compared; what is found there holds for its other places in that document.
-    mark, start, _ = _unpacked(F.col("first.place"))
-    again = (placed.filter((F.col("doc_id") == F.col("first.doc_id")) & (F.col("place") != F.col("first.place")))
-             .groupBy("doc_id", mark, start).agg(F.collect_set(F.struct(*_unpacked(F.col("place"))[:2])).alias("places")))
-    rivals = contents.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
-    wanted = contents.join(rivals, "anchor").select(
-        "anchor", "first.doc_id", *_unpacked(F.col("first.place")), (F.col("n") > CROWDED).alias("crowded"))
-    pieces = staged(_with_texts(docs, wanted, length), "pieces")
+    placed = staged(segments(docs, length).groupBy("bucket").applyInArrow(
+        compared_segments, "anchor long, doc_id long, place long, first long, rivals long"), "segments", free_shuffles=True)
+    copies = placed.filter("first IS NULL").select("doc_id", *_unpacked(F.col("place")))
+    mark, start, _ = _unpacked(F.col("first"))
+    again = (placed.filter("place != first").groupBy("doc_id", mark, start)
+             .agg(F.collect_set(F.struct(*_unpacked(F.col("place"))[:2])).alias("places")))
+    wanted = placed.filter("place = first").select(
+        "anchor", "doc_id", *_unpacked(F.col("place")), (F.col("rivals") > CROWDED).alias("crowded"))
+    pieces = staged(_with_texts(docs, wanted, length), "pieces", free_shuffles=True)
 
     total = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
     shards = 1 + total // SHARD_BYTES
