@@ -161,6 +161,18 @@ def test_segments_are_passed_on_in_blocks(docs):
     assert sum(len(row.block) for row in blocks) > 32 * 3 * len(blocks)  # several segments of four numbers in each
 
 
+def test_only_pieces_that_agree_beside_their_anchor_are_sorted():
+    rng = random.Random(17)
+    anchor, (left, right, *others) = b"sixteen letters.", (bytes(rng.choices(b"abcdefgh", k=34)) for _ in range(6))
+    pieces = [left + anchor + others[0], left + anchor + right, others[1] + anchor + right, others[2] + anchor + others[3],
+              others[3] + anchor + others[2], others[3] + anchor + others[1]]
+    name = suffix_dedup.SubstringHashes(np.frombuffer(anchor, np.uint8)).of(np.array([0]), np.array([16])).view(np.int64)
+    got = suffix_dedup.likely_repeats(pieces, np.repeat(name, 6), np.array([1, 2, 3, 4, 5, 5]), 50)
+    assert got.tolist() == [0, 1, 2]
+    found, _ = suffix_dedup.repeats_in_shard(pieces, np.array([1, 2, 3, 4, 5, 5]), 50)
+    assert set(found.tolist()) == {1, 2}
+
+
 def test_repeats_without_ids_or_rows(docs):
     text = "This passage is long enough to count as a repeat of itself elsewhere."
     got = suffix_dedup.drop_repeats(docs([(None, text), (1, text), (None, text)])).collect()

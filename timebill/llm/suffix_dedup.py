@@ -150,10 +150,39 @@ def _with_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     return docs.join(lists, ["doc_id", "mark"]).mapInArrow(read, "anchor long, doc_id long, mark long, start int, shift int, piece binary")
 
 
+def likely_repeats(pieces: list[bytes], anchors: np.ndarray, doc_ids: np.ndarray, length: int) -> np.ndarray:
+    """Numbers of the pieces that agree with a piece of another document beside their common anchor.
+
+    A passage holds at least half of its other bytes on one side of its anchor, so the remaining pieces share none.
+    """
+    anchor = min(ANCHOR, length)
+    side = (length - anchor + 1) // 2
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    sizes = np.array([len(piece) for piece in pieces], np.int64)
+    ends = np.cumsum(sizes)
+    hashes = SubstringHashes(data)
+    at = np.arange(data.size - anchor + 1)
+    piece = np.repeat(np.arange(len(pieces)), sizes)[:len(at)]
+    at = np.flatnonzero(hashes.of(at, at + anchor).view(np.int64) == anchors[piece])
+    piece = piece[at]
+    left, right = at - side >= (ends - sizes)[piece], at + anchor + side <= ends[piece]
+    left &= at + anchor <= ends[piece]
+    beside = np.concatenate([hashes.of(at[left] - side, at[left] + anchor), ~hashes.of(at[right], at[right] + anchor + side)])
+    piece = np.concatenate([piece[left], piece[right]])
+    order = np.argsort(beside)
+    beside, piece = beside[order], piece[order]
+    if not order.size:
+        return order
+    groups = np.flatnonzero(np.append(True, beside[1:] != beside[:-1]))
+    owner = doc_ids[piece]
+    shared = np.minimum.reduceat(owner, groups) < np.maximum.reduceat(owner, groups)
+    return np.unique(piece[np.repeat(shared, np.diff(np.append(groups, len(piece))))])
+
+
 def repeats_in_shard(pieces: list[bytes], doc_ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Piece numbers and positions of all passages that also start in a piece of a smaller document."""
     data = np.frombuffer(b"\0".join([*pieces, b""]), np.uint8).astype(np.int16) + 2
-    sizes = np.array([len(piece) + 1 for piece in pieces])
+    sizes = np.array([len(piece) + 1 for piece in pieces], np.int64)
     ends = np.cumsum(sizes)
     data[ends - 1] = 1
     text = np.append(data, 0)
@@ -187,6 +216,8 @@ def _repeats(docs: DataFrame, length: int) -> DataFrame:
     shards = 1 + total // SHARD_BYTES
 
     def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.take(pa.array(likely_repeats(
+            rows.column("piece").to_pylist(), rows.column("anchor").to_numpy(), rows.column("doc_id").to_numpy(), length)))
         piece, at = repeats_in_shard(rows.column("piece").to_pylist(), rows.column("doc_id").to_numpy(), length)
         begins = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (at[1:] != at[:-1] + 1))[:len(at)])
         last = np.append(begins[1:], len(at))[:len(begins)] - 1
