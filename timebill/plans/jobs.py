@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..operators import cards as card_ops
 from ..operators import entries as entry_ops
 from ..operators import entry_log, invoices as inv_ops, posted_rows, reports, status as status_ops, tracker_pages
-from ..sources import path_exists, schemas
+from ..sources import path_exists, schemas, write_text_files
 
 
 def read_or_empty(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -209,6 +209,5 @@ def import_tracker_pages(spark: SparkSession, pages: DataFrame, stored: dict[str
 def write_invoice_documents(spark: SparkSession, invoices: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
     """Write one text file per invoice, in a folder named after it, and return all printed lines with their numbers."""
     layout = stage(reports.invoice_document_lines(invoices, lines), os.path.join(out_dir, "lines"))
-    (layout.repartition("invoice_id").sortWithinPartitions("invoice_id", "line_no").select("invoice_id", "text")
-     .write.partitionBy("invoice_id").text(os.path.join(out_dir, "documents")))
+    write_text_files(layout, "invoice_id", "line_no", os.path.join(out_dir, "documents"))
     return layout
